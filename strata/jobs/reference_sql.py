@@ -1,0 +1,172 @@
+"""Plain SQL statements of what several jobs return, used by the tests as an independent check.
+
+They run on DuckDB over the raw tables registered as views under their own names. Each
+statement spells out the NULL order and tie-breaks that the Spark jobs use, so both engines
+give the same rows.
+"""
+
+from __future__ import annotations
+
+LOAD_TIME = "TIMESTAMP '2026-01-01 00:00:00'"
+
+# Staged models and the enriched occurrences as common table expressions.
+STAGED_CTES = f"""
+stg_occurrences AS (
+  SELECT cid AS collection_id, oid AS occurrence_id, rid AS reference_id, idn AS identified_name,
+         tid AS taxon_id, tna AS taxon_name, tdf AS taxonomic_difference_flag,
+         rnk AS taxonomic_rank, eag AS early_age_ma, oei AS early_interval, iid AS interval_id,
+         lag AS latest_age_ma, oli AS late_interval, lng AS longitude, lat AS latitude,
+         pln AS paleo_longitude, pla AS paleo_latitude, pm1 AS paleo_model, gpl AS geoplate_id,
+         flg AS record_flags, {LOAD_TIME} AS _dbt_loaded_at
+  FROM occurrences),
+stg_collections AS (
+  SELECT oid AS collection_id, rid AS reference_id, nam AS collection_name,
+         oei AS early_interval, oli AS late_interval, eag AS early_age_ma, lag AS latest_age_ma,
+         lng AS longitude, lat AS latitude, pln AS paleo_longitude, pla AS paleo_latitude,
+         pm1 AS paleo_model, gpl AS geoplate_id, cc2 AS country_code, stp AS state_province,
+         cny AS county, sfm AS formation, sgr AS strat_group, smb AS strat_member,
+         env AS environment, {LOAD_TIME} AS _dbt_loaded_at
+  FROM collections),
+taxa_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY oid ORDER BY
+      noc DESC NULLS LAST, nam DESC NULLS LAST, rnk DESC NULLS LAST, par DESC NULLS LAST,
+      rid DESC NULLS LAST, fea DESC NULLS LAST, fla DESC NULLS LAST, lea DESC NULLS LAST,
+      lla DESC NULLS LAST, phl DESC NULLS LAST, cll DESC NULLS LAST, odl DESC NULLS LAST,
+      fml DESC NULLS LAST, gnl DESC NULLS LAST, flg DESC NULLS LAST) AS rn
+  FROM taxa),
+stg_taxa AS (
+  SELECT oid AS taxon_id, nam AS taxon_name, rnk AS taxon_rank_code, noc AS occurrence_count,
+         par AS parent_taxon_id, rid AS reference_id, fea AS first_appearance_early_ma,
+         fla AS first_appearance_late_ma, lea AS last_appearance_early_ma,
+         lla AS last_appearance_late_ma, phl AS phylum, cll AS taxon_class, odl AS taxon_order,
+         fml AS family, gnl AS genus, flg AS record_flags, {LOAD_TIME} AS _dbt_loaded_at
+  FROM taxa_ranked WHERE rn = 1),
+stg_taxonomic_opinions AS (
+  SELECT oid AS opinion_id, otp AS opinion_type_code, rnk AS taxonomic_rank_code,
+         nam AS taxon_name, tid AS taxon_id, vid AS name_variant_id, sta AS opinion_status,
+         prl AS parent_taxon_name, par AS parent_taxon_id, spl AS spelling_reason,
+         oat AS opinion_author, opy AS opinion_publication_year, rid AS reference_id,
+         {LOAD_TIME} AS _dbt_loaded_at
+  FROM taxonomic_opinions),
+stg_occurrence_opinions AS (
+  SELECT oid AS opinion_id, otp AS opinion_type_code, rnk AS taxonomic_rank_code,
+         nam AS taxon_name, tid AS taxon_id, vid AS name_variant_id, sta AS opinion_status,
+         prl AS parent_taxon_name, par AS parent_taxon_id, spl AS spelling_reason,
+         oat AS opinion_author, opy AS opinion_publication_year, rid AS reference_id,
+         {LOAD_TIME} AS _dbt_loaded_at
+  FROM occurrence_opinions),
+stg_references AS (
+  SELECT oid AS reference_id, pty AS publication_type, tit AS reference_title,
+         pby AS publication_year, ai1 AS author1_first_initial, al1 AS author1_last_name,
+         pbt AS publication_name, vol AS volume, pgf AS page_first, pgl AS page_last,
+         lan AS language, {LOAD_TIME} AS _dbt_loaded_at
+  FROM refs),
+intervals_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY oid ORDER BY tsc ASC NULLS FIRST) AS rn
+  FROM intervals),
+stg_intervals AS (
+  SELECT oid AS interval_id, tsc AS timescale_id, nam AS interval_name, itp AS interval_type,
+         pid AS parent_interval_id, abr AS abbreviation, col AS color_hex,
+         lag AS latest_age_ma, eag AS early_age_ma, rid AS reference_id,
+         {LOAD_TIME} AS _dbt_loaded_at
+  FROM intervals_ranked WHERE rn = 1),
+stg_timescales AS (
+  SELECT oid AS timescale_id, nam AS timescale_name, lag AS latest_age_ma, eag AS early_age_ma,
+         loc AS geographic_scope, rid AS reference_id, {LOAD_TIME} AS _dbt_loaded_at
+  FROM timescales),
+enriched AS (
+  SELECT md5(o.occurrence_id) AS occurrence_surrogate_key, o.occurrence_id, o.collection_id,
+         o.reference_id, o.identified_name, o.taxon_id, o.taxon_name,
+         o.taxonomic_difference_flag, o.taxonomic_rank, t.phylum, t.taxon_class, t.taxon_order,
+         t.family, t.genus, o.early_age_ma, o.early_interval, o.late_interval, o.latest_age_ma,
+         o.interval_id,
+         coalesce((o.early_age_ma + o.latest_age_ma) / 2.0, o.early_age_ma, o.latest_age_ma)
+           AS midpoint_age_ma,
+         CAST(floor(coalesce((o.early_age_ma + o.latest_age_ma) / 2.0, o.early_age_ma,
+                             o.latest_age_ma) / 10.0) * 10 AS BIGINT) AS time_bin_start,
+         t.first_appearance_early_ma, t.first_appearance_late_ma, t.last_appearance_early_ma,
+         t.last_appearance_late_ma,
+         coalesce(o.longitude, c.longitude) AS longitude,
+         coalesce(o.latitude, c.latitude) AS latitude,
+         coalesce(o.paleo_longitude, c.paleo_longitude) AS paleo_longitude,
+         coalesce(o.paleo_latitude, c.paleo_latitude) AS paleo_latitude,
+         coalesce(o.paleo_model, c.paleo_model) AS paleo_model,
+         coalesce(CAST(o.geoplate_id AS VARCHAR), c.geoplate_id) AS geoplate_id,
+         c.collection_name, c.country_code, c.state_province, c.county, c.formation,
+         c.strat_group, c.strat_member, c.environment, o.record_flags, o._dbt_loaded_at
+  FROM stg_occurrences o
+  LEFT JOIN stg_collections c ON o.collection_id = c.collection_id
+  LEFT JOIN stg_taxa t ON o.taxon_id = t.taxon_id),
+geologic_ranked AS (
+  SELECT i.interval_id, i.interval_name, i.interval_type, i.parent_interval_id, i.abbreviation,
+         i.color_hex, i.early_age_ma, i.latest_age_ma, i.reference_id AS interval_reference_id,
+         i.timescale_id, s.timescale_name, s.geographic_scope AS timescale_scope,
+         s.early_age_ma AS timescale_early_age_ma, s.latest_age_ma AS timescale_latest_age_ma,
+         s.reference_id AS timescale_reference_id, i._dbt_loaded_at,
+         row_number() OVER (PARTITION BY i.interval_id ORDER BY i.timescale_id ASC NULLS FIRST) AS rn
+  FROM stg_intervals i LEFT JOIN stg_timescales s ON i.timescale_id = s.timescale_id),
+geologic_time AS (SELECT * EXCLUDE (rn) FROM geologic_ranked WHERE rn = 1)
+"""
+
+
+def with_models(select: str) -> str:
+    """A statement over the staged and enriched models."""
+    return f"WITH {STAGED_CTES}\n{select}"
+
+
+STAGE_OCCURRENCES_SQL = with_models("SELECT * FROM stg_occurrences")
+STAGE_COLLECTIONS_SQL = with_models("SELECT * FROM stg_collections")
+STAGE_TAXA_SQL = with_models("SELECT * FROM stg_taxa")
+STAGE_TAXONOMIC_OPINIONS_SQL = with_models("SELECT * FROM stg_taxonomic_opinions")
+STAGE_OCCURRENCE_OPINIONS_SQL = with_models("SELECT * FROM stg_occurrence_opinions")
+STAGE_REFERENCES_SQL = with_models("SELECT * FROM stg_references")
+STAGE_INTERVALS_SQL = with_models("SELECT * FROM stg_intervals")
+STAGE_TIMESCALES_SQL = with_models("SELECT * FROM stg_timescales")
+OCCURRENCES_ENRICHED_SQL = with_models("SELECT * FROM enriched")
+MART_OCCURRENCES_SQL = OCCURRENCES_ENRICHED_SQL
+MART_REFERENCES_SQL = STAGE_REFERENCES_SQL
+MART_GEOLOGIC_TIME_SQL = with_models("SELECT * FROM geologic_time")
+
+MART_OCCURRENCES_EXTENDED_SQL = with_models("""
+SELECT e.*, r.publication_type, r.reference_title, r.publication_year, r.author1_first_initial,
+       r.author1_last_name, r.publication_name, r.volume AS reference_volume,
+       r.page_first AS reference_page_first, r.page_last AS reference_page_last,
+       r.language AS reference_language, g.interval_name, g.interval_type,
+       g.abbreviation AS interval_abbreviation, g.early_age_ma AS interval_early_age_ma,
+       g.latest_age_ma AS interval_latest_age_ma, g.timescale_name, g.timescale_scope
+FROM enriched e
+LEFT JOIN stg_references r ON e.reference_id = r.reference_id
+LEFT JOIN geologic_time g ON e.interval_id = g.interval_id
+""")
+
+_OPINION_MART = """
+SELECT o.opinion_id, o.opinion_type_code, o.taxonomic_rank_code AS opinion_subject_rank_code,
+       o.taxon_name AS opinion_subject_name, o.taxon_id, o.name_variant_id, o.opinion_status,
+       o.parent_taxon_name AS opinion_parent_name, o.parent_taxon_id, o.spelling_reason,
+       o.opinion_author, o.opinion_publication_year, o.reference_id,
+       s.taxon_rank_code AS accepted_subject_rank_code,
+       s.occurrence_count AS subject_taxon_occurrence_count, s.phylum AS subject_phylum,
+       s.taxon_class AS subject_class, s.taxon_order AS subject_order,
+       s.family AS subject_family, s.genus AS subject_genus,
+       p.taxon_name AS parent_accepted_name, p.taxon_rank_code AS parent_accepted_rank_code,
+       o._dbt_loaded_at
+FROM {source} o
+LEFT JOIN stg_taxa s ON o.taxon_id = s.taxon_id
+LEFT JOIN stg_taxa p ON o.parent_taxon_id = p.taxon_id
+"""
+MART_TAXONOMIC_OPINIONS_SQL = with_models(_OPINION_MART.format(source="stg_taxonomic_opinions"))
+MART_OCCURRENCE_OPINIONS_SQL = with_models(_OPINION_MART.format(source="stg_occurrence_opinions"))
+
+DIVERSITY_THROUGH_TIME_SQL = with_models("""
+SELECT time_bin_start AS bin_start, time_bin_start + 10 AS bin_end,
+       CAST(time_bin_start AS DOUBLE) + 5.0 AS bin_midpoint,
+       CAST(count(*) AS BIGINT) AS total_occurrences,
+       count(DISTINCT genus) AS genus_richness, count(DISTINCT family) AS family_richness,
+       count(DISTINCT taxon_order) AS order_richness, count(DISTINCT taxon_class) AS class_richness,
+       count(DISTINCT phylum) AS phylum_richness, count(DISTINCT taxon_name) AS species_name_count,
+       count(DISTINCT CASE WHEN environment LIKE '%marine%' THEN genus END) AS marine_genus_richness,
+       count(DISTINCT CASE WHEN environment IS NOT NULL AND environment NOT LIKE '%marine%'
+                           THEN genus END) AS non_marine_genus_richness
+FROM enriched WHERE time_bin_start IS NOT NULL
+GROUP BY time_bin_start ORDER BY bin_start
+""")
