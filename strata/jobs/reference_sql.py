@@ -170,3 +170,274 @@ SELECT time_bin_start AS bin_start, time_bin_start + 10 AS bin_end,
 FROM enriched WHERE time_bin_start IS NOT NULL
 GROUP BY time_bin_start ORDER BY bin_start
 """)
+
+CHECK_UNIQUE_OCCURRENCE_ID_SQL = """
+SELECT oid AS unique_field, count(*) AS n_records FROM occurrences
+WHERE oid IS NOT NULL GROUP BY oid HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_PARENT_SQL = with_models(
+    "SELECT * FROM stg_taxonomic_opinions WHERE parent_taxon_id IS NULL")
+
+CHECK_COLLECTION_LINKS_SQL = with_models("""
+SELECT e.collection_id AS from_field FROM enriched e
+WHERE e.collection_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_collections c WHERE c.collection_id = e.collection_id)
+""")
+
+CHECK_ACCEPTED_ENVIRONMENT_SQL = with_models("""
+SELECT environment AS value_field, count(*) AS n_records FROM stg_collections
+WHERE environment IS NOT NULL AND environment NOT IN (
+  'marine indet.', 'shallow subtidal indet.', 'offshore shelf', 'deep subtidal',
+  'reef, buildup', 'lagoonal', 'carbonate indet.', 'estuary', 'fluvial', 'lacustrine',
+  'terrestrial indet.', 'non-marine indet.', 'deltaic')
+GROUP BY environment
+""")
+
+CHECK_VALUE_RANGES_SQL = with_models("""
+SELECT 'early_age_ma' AS column_name, occurrence_id, early_age_ma AS value FROM enriched WHERE early_age_ma < 0
+UNION ALL SELECT 'latest_age_ma', occurrence_id, latest_age_ma FROM enriched WHERE latest_age_ma < 0
+UNION ALL SELECT 'longitude', occurrence_id, longitude FROM enriched WHERE longitude < -180 OR longitude > 180
+UNION ALL SELECT 'latitude', occurrence_id, latitude FROM enriched WHERE latitude < -90 OR latitude > 90
+""")
+
+CHECK_AGE_ORDER_SQL = with_models("""
+SELECT 'age_order' AS test, occurrence_id, early_age_ma, latest_age_ma, midpoint_age_ma
+FROM enriched WHERE early_age_ma < latest_age_ma
+UNION ALL
+SELECT 'midpoint_non_negative', occurrence_id, early_age_ma, latest_age_ma, midpoint_age_ma
+FROM enriched WHERE midpoint_age_ma < 0
+""")
+
+CHECK_COORDINATE_COVERAGE_SQL = with_models("""
+SELECT column_name, present, total,
+       CASE WHEN total > 0 THEN present / total END AS proportion,
+       total = 0 OR present / total >= 0.8 AS passed
+FROM (SELECT 'longitude' AS column_name, count(longitude) AS present, count(*) AS total FROM enriched
+      UNION ALL
+      SELECT 'latitude', count(latitude), count(*) FROM enriched) t
+""")
+
+CHECK_NOT_NULL_MANY_SQL = with_models("""
+SELECT 'county' AS column_name FROM stg_collections WHERE county IS NULL
+UNION ALL SELECT 'formation' FROM stg_collections WHERE formation IS NULL
+UNION ALL SELECT 'strat_group' FROM stg_collections WHERE strat_group IS NULL
+UNION ALL SELECT 'strat_member' FROM stg_collections WHERE strat_member IS NULL
+""")
+
+CHECK_UNIQUE_MANY_SQL = with_models("""
+SELECT 'collection_id' AS column_name, collection_id AS unique_field, count(*) AS n_records
+FROM stg_collections WHERE collection_id IS NOT NULL GROUP BY collection_id HAVING count(*) > 1
+UNION ALL
+SELECT 'collection_name', collection_name, count(*)
+FROM stg_collections WHERE collection_name IS NOT NULL GROUP BY collection_name HAVING count(*) > 1
+""")
+
+CHECK_SUMMARY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS failures, count(*) != 0 AS should_warn, count(*) != 0 AS should_error
+FROM (SELECT oid FROM taxa WHERE oid IS NOT NULL GROUP BY oid HAVING count(*) > 1) t
+"""
+
+CHECK_SUMMARY_BY_COLUMN_SQL = with_models("""
+SELECT column_name, count(*) AS failures FROM (
+  SELECT 'county' AS column_name FROM stg_collections WHERE county IS NULL
+  UNION ALL SELECT 'formation' FROM stg_collections WHERE formation IS NULL
+  UNION ALL SELECT 'strat_group' FROM stg_collections WHERE strat_group IS NULL
+  UNION ALL SELECT 'strat_member' FROM stg_collections WHERE strat_member IS NULL) v
+GROUP BY column_name
+""")
+
+STORE_FAILURES_SQL = with_models("""
+SELECT 'audit_collection_links' AS audit_table, CAST(count(*) AS BIGINT) AS failures,
+       count(*) != 0 AS should_warn, count(*) != 0 AS should_error
+FROM enriched e
+WHERE e.collection_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_collections c WHERE c.collection_id = e.collection_id)
+""")
+
+TABLE_DIFF_SQL = """
+SELECT CASE WHEN d > 0 THEN 'actual' ELSE 'expected' END AS side, oid, tid, par, sta,
+       CAST(abs(d) AS BIGINT) AS n
+FROM (SELECT oid, tid, par, sta, sum(s) AS d FROM (
+        SELECT oid, tid, par, sta, 1 AS s FROM occurrence_opinions
+        UNION ALL SELECT oid, tid, par, sta, -1 FROM taxonomic_opinions) u
+      GROUP BY oid, tid, par, sta) g
+WHERE d != 0
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT max(fetched_at) AS max_loaded_at, TIMESTAMP '2026-01-01 00:00:00' AS snapshotted_at,
+       CAST(trunc((epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(max(fetched_at))) / 1000000.0) AS BIGINT)
+         AS lag_seconds
+FROM occurrence_revisions
+"""
+
+GENUS_RANGES_SQL = with_models("""
+SELECT split_part(taxon_name, ' ', 1) AS genus, max(midpoint_age_ma) AS first_appearance_ma,
+       min(midpoint_age_ma) AS last_appearance_ma, count(*) AS n_occurrences,
+       count(DISTINCT collection_id) AS n_collections
+FROM enriched WHERE taxon_name IS NOT NULL GROUP BY 1
+""")
+
+RANGE_THROUGH_RICHNESS_SQL = with_models("""
+, g AS (SELECT max(midpoint_age_ma) AS fa, min(midpoint_age_ma) AS la
+        FROM enriched WHERE taxon_name IS NOT NULL GROUP BY split_part(taxon_name, ' ', 1)),
+d AS (SELECT * FROM g WHERE fa IS NOT NULL AND la IS NOT NULL),
+bins AS (SELECT unnest(range(CAST(floor(min(la) / 10) * 10 AS BIGINT),
+                             CAST(floor(max(fa) / 10) * 10 AS BIGINT) + 1, 10)) AS bin_start FROM d)
+SELECT b.bin_start,
+       (SELECT count(*) FROM d WHERE d.la < b.bin_start + 10 AND d.fa >= b.bin_start) AS range_through,
+       (SELECT count(*) FROM d WHERE d.la >= b.bin_start AND d.la < b.bin_start + 10
+                                 AND d.fa >= b.bin_start AND d.fa < b.bin_start + 10) AS singletons
+FROM bins b
+""")
+
+DIVERSITY_BY_ENVIRONMENT_SQL = with_models("""
+SELECT time_bin_start AS bin_start,
+       CASE WHEN environment LIKE '%marine%' THEN 'marine'
+            WHEN environment IS NOT NULL THEN 'non_marine' ELSE 'unknown' END AS env_class,
+       count(*) AS occurrences, count(DISTINCT split_part(taxon_name, ' ', 1)) AS genera
+FROM enriched WHERE time_bin_start IS NOT NULL GROUP BY 1, 2
+""")
+
+DIVERSITY_BY_COUNTRY_SQL = with_models("""
+SELECT country_code, time_bin_start AS bin_start, count(*) AS occurrences,
+       count(DISTINCT split_part(taxon_name, ' ', 1)) AS genera
+FROM enriched WHERE time_bin_start IS NOT NULL GROUP BY 1, 2
+""")
+
+TAXON_COUNT_AUDIT_SQL = with_models("""
+SELECT t.taxon_id, t.occurrence_count AS reported, coalesce(a.n, 0) AS actual,
+       coalesce(a.n, 0) - t.occurrence_count AS difference
+FROM stg_taxa t LEFT JOIN (SELECT taxon_id, count(*) AS n FROM stg_occurrences GROUP BY 1) a
+  ON t.taxon_id = a.taxon_id
+""")
+
+COLLECTION_AGE_AUDIT_SQL = with_models("""
+SELECT o.occurrence_id, o.collection_id, o.early_age_ma, o.latest_age_ma,
+       c.early_age_ma AS collection_early_age_ma, c.latest_age_ma AS collection_latest_age_ma
+FROM stg_occurrences o JOIN stg_collections c ON o.collection_id = c.collection_id
+WHERE o.early_age_ma > c.early_age_ma OR o.latest_age_ma < c.latest_age_ma
+""")
+
+INTERVAL_AGE_AUDIT_SQL = with_models("""
+SELECT e.occurrence_id, e.interval_id, e.midpoint_age_ma, g.early_age_ma AS interval_early_age_ma,
+       g.latest_age_ma AS interval_latest_age_ma
+FROM enriched e JOIN geologic_time g ON e.interval_id = g.interval_id
+WHERE e.midpoint_age_ma IS NOT NULL
+  AND (e.midpoint_age_ma < g.latest_age_ma OR e.midpoint_age_ma > g.early_age_ma)
+""")
+
+REFERENCE_CITATION_COUNTS_SQL = with_models("""
+SELECT r.reference_id, r.publication_year,
+       (SELECT count(*) FROM stg_occurrences o WHERE o.reference_id = r.reference_id) AS occurrences,
+       (SELECT count(*) FROM stg_collections c WHERE c.reference_id = r.reference_id) AS collections,
+       (SELECT count(*) FROM stg_taxonomic_opinions p WHERE p.reference_id = r.reference_id) AS opinions
+FROM stg_references r
+""")
+
+COLLECTION_TAXON_LIST_SQL = with_models("""
+, names AS (SELECT DISTINCT collection_id, taxon_name FROM enriched
+            WHERE collection_id IS NOT NULL AND taxon_name IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY collection_id ORDER BY taxon_name) AS rn FROM names),
+lists AS (SELECT collection_id, string_agg(taxon_name, ', ' ORDER BY taxon_name) AS names
+          FROM ranked WHERE rn <= 20 GROUP BY 1),
+counts AS (SELECT collection_id, count(*) AS n_names FROM names GROUP BY 1),
+sites AS (SELECT DISTINCT collection_id FROM enriched WHERE collection_id IS NOT NULL)
+SELECT s.collection_id, l.names, coalesce(c.n_names, 0) AS n_names
+FROM sites s LEFT JOIN lists l USING (collection_id) LEFT JOIN counts c USING (collection_id)
+""")
+
+COUNTRY_MARINE_FLAG_SQL = with_models("""
+SELECT country_code, bool_or(environment LIKE '%marine%') AS any_marine, count(*) AS n_sites
+FROM stg_collections WHERE country_code IS NOT NULL GROUP BY 1
+""")
+
+TOP_COLLECTIONS_SQL = with_models("""
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, collection_id) AS INTEGER) AS rank,
+       collection_id, collection_name, occurrences
+FROM (SELECT collection_id, max(collection_name) AS collection_name, count(*) AS occurrences
+      FROM enriched WHERE collection_id IS NOT NULL GROUP BY 1) t
+ORDER BY occurrences DESC, collection_id LIMIT 100
+""")
+
+RAREFIED_GENUS_RICHNESS_SQL = with_models("""
+, pg AS (SELECT time_bin_start AS bin_start, split_part(taxon_name, ' ', 1) AS genus, count(*) AS n_g
+         FROM enriched WHERE time_bin_start IS NOT NULL AND taxon_name IS NOT NULL GROUP BY 1, 2),
+pb AS (SELECT bin_start, CAST(sum(n_g) AS BIGINT) AS n, count(*) AS genera FROM pg GROUP BY 1),
+terms AS (SELECT pg.bin_start,
+                 sum(CASE WHEN pb.n - pg.n_g >= 100
+                          THEN 1 - exp(lgamma(pb.n - pg.n_g + 1) - lgamma(pb.n - pg.n_g - 100 + 1)
+                                       - lgamma(pb.n + 1) + lgamma(pb.n - 100 + 1))
+                          ELSE 1 END) AS e
+          FROM pg JOIN pb USING (bin_start) WHERE pb.n >= 100 GROUP BY 1)
+SELECT pb.bin_start, pb.n, pb.genera, terms.e AS expected_genera_100
+FROM pb LEFT JOIN terms USING (bin_start)
+""")
+
+LATEST_OCCURRENCE_STATE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY oid ORDER BY dmd DESC, fetched_at DESC) AS rn
+  FROM occurrence_revisions) WHERE rn = 1
+"""
+
+DAILY_REVISION_COUNTS_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day
+              FROM range(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+c AS (SELECT CAST(dmd AS DATE) AS day, count(*) AS edits, count(DISTINCT oid) AS occurrences,
+             count(*) FILTER (WHERE fetched_at > dmd + INTERVAL 24 HOUR) AS late_rows
+      FROM occurrence_revisions GROUP BY 1)
+SELECT days.day, coalesce(edits, 0) AS edits, coalesce(occurrences, 0) AS occurrences,
+       coalesce(late_rows, 0) AS late_rows
+FROM days LEFT JOIN c USING (day)
+"""
+
+REVISION_CALENDAR_SQL = """
+SELECT oid, dmd, CAST(dmd AS DATE) AS modified_date, date_trunc('month', dmd) AS month_start,
+       CAST(CAST(dmd AS DATE) - CAST(dayofweek(dmd) AS INTEGER) AS DATE) AS week_start,
+       last_day(CAST(dmd AS DATE)) AS month_end,
+       CAST(CAST(fetched_at AS DATE) - CAST(dmd AS DATE) AS BIGINT) AS landing_days
+FROM occurrence_revisions
+"""
+
+OCCURRENCE_EDIT_DAYS_SQL = """
+SELECT DISTINCT oid, strftime(d, '%Y%m%d') AS day
+FROM occurrence_revisions,
+     LATERAL (SELECT unnest(range(CAST(dcr AS DATE), CAST(dmd AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d)
+WHERE dcr IS NOT NULL
+"""
+
+UNION_OPINIONS_SQL = """
+SELECT 'taxonomic' AS feed, * FROM taxonomic_opinions
+UNION ALL SELECT 'occurrence', * FROM occurrence_opinions
+"""
+
+OPINIONS_IN_BOTH_SQL = "SELECT * FROM taxonomic_opinions INTERSECT SELECT * FROM occurrence_opinions"
+
+OPINIONS_ONLY_IN_TAXONOMIC_FEED_SQL = "SELECT * FROM taxonomic_opinions EXCEPT SELECT * FROM occurrence_opinions"
+
+PARSE_IDENTIFIED_NAMES_SQL = """
+SELECT oid AS occurrence_id,
+       CASE WHEN idn IS NOT NULL THEN string_split(idn, ' ')[1] END AS first_word,
+       CASE WHEN len(string_split(idn, ' ')) >= 2 THEN string_split(idn, ' ')[2] END AS second_word,
+       CASE WHEN idn IS NOT NULL THEN string_split(idn, ' ')[-1] END AS last_word,
+       CAST(length(idn) AS BIGINT) AS name_length, CAST(strpos(idn, 'cf.') AS BIGINT) AS cf_position,
+       md5(idn) AS name_md5
+FROM occurrences
+"""
+
+OCCURRENCE_NAME_ARRAYS_SQL = """
+SELECT oid AS occurrence_id, [idn, tna] AS names, [oei, oli] AS intervals,
+       [idn, tna, oei, oli] AS all_labels
+FROM occurrences
+"""
+
+APPLY_SQL_FUNCTION_SQL = with_models("""
+SELECT occurrence_id, midpoint_age_ma, CAST(floor(midpoint_age_ma / 25) * 25 AS BIGINT) AS bin25
+FROM enriched
+""")
+
+APPLY_AGGREGATE_FUNCTION_SQL = """
+SELECT cid AS collection_id, max(eag) - min(lag) AS age_span, count(*) AS n_rows
+FROM occurrences WHERE cid IS NOT NULL GROUP BY cid
+"""
