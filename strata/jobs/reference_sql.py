@@ -441,3 +441,59 @@ APPLY_AGGREGATE_FUNCTION_SQL = """
 SELECT cid AS collection_id, max(eag) - min(lag) AS age_span, count(*) AS n_rows
 FROM occurrences WHERE cid IS NOT NULL GROUP BY cid
 """
+
+_OCC_CODES = "oid, cid, rid, idn, tid, tna, tdf, rnk, eag, oei, iid, lag, oli, lng, lat, pln, pla, pm1, gpl, flg"
+
+INCREMENTAL_APPEND_SQL = f"""
+SELECT {_OCC_CODES} FROM occurrences UNION ALL SELECT {_OCC_CODES} FROM occurrence_revisions
+"""
+
+INCREMENTAL_MERGE_SQL = f"""
+WITH last AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY oid ORDER BY CAST(fetched_at AS DATE) DESC, dmd DESC,
+                                 fetched_at DESC) AS rn
+    FROM occurrence_revisions) WHERE rn = 1)
+SELECT t.oid, {', '.join(f'CASE WHEN l.oid IS NOT NULL THEN l.{c} ELSE t.{c} END AS {c}' for c in _OCC_CODES.split(', ')[1:])}
+FROM occurrences t LEFT JOIN last l ON t.oid = l.oid
+UNION ALL
+SELECT {_OCC_CODES} FROM last WHERE oid NOT IN (SELECT oid FROM occurrences)
+"""
+
+INCREMENTAL_DELETE_INSERT_SQL = f"""
+WITH d AS (SELECT *, CAST(fetched_at AS DATE) AS land_date FROM occurrence_revisions),
+last AS (SELECT oid, max(land_date) AS land_date FROM d GROUP BY oid)
+SELECT {_OCC_CODES} FROM occurrences WHERE oid NOT IN (SELECT oid FROM last)
+UNION ALL
+SELECT {', '.join('d.' + c for c in _OCC_CODES.split(', '))} FROM d JOIN last USING (oid, land_date)
+"""
+
+_SLICE = "oid, dmd, fetched_at, cid, tid, tna, eag, lag, flg"
+
+OVERWRITE_PARTITIONS_DYNAMIC_SQL = f"""
+WITH d AS (SELECT {_SLICE}, CAST(dmd AS DATE) AS event_day, CAST(fetched_at AS DATE) AS land_date
+           FROM occurrence_revisions),
+last AS (SELECT event_day, max(land_date) AS land_date FROM d GROUP BY event_day)
+SELECT {_SLICE}, event_day FROM d JOIN last USING (event_day, land_date)
+"""
+
+OVERWRITE_PARTITIONS_STATIC_SQL = f"""
+WITH d AS (SELECT {_SLICE}, strftime(dmd, '%Y-%m') AS event_month FROM occurrence_revisions)
+SELECT * FROM d WHERE fetched_at < TIMESTAMP '2025-07-01' AND event_month NOT IN ('2025-05', '2025-06')
+UNION ALL
+SELECT * FROM d WHERE fetched_at >= TIMESTAMP '2025-07-01'
+"""
+
+INCREMENTAL_HIGH_WATERMARK_SQL = f"""
+SELECT {_SLICE} FROM occurrence_revisions
+WHERE fetched_at >= (SELECT max(fetched_at) FROM occurrence_revisions
+                     WHERE fetched_at < TIMESTAMP '2025-01-01')
+"""
+
+MICROBATCH_BACKFILL_SQL = f"""
+WITH d AS (SELECT {_SLICE}, CAST(dmd AS DATE) AS event_day, fetched_at AS landed FROM occurrence_revisions)
+SELECT {_SLICE}, event_day FROM d
+WHERE landed < TIMESTAMP '2024-06-01' AND NOT (event_day >= DATE '2024-05-01' AND event_day < DATE '2024-06-01')
+UNION ALL
+SELECT {_SLICE}, event_day FROM d WHERE event_day >= DATE '2024-05-01' AND event_day < DATE '2024-06-01'
+"""
