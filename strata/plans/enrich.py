@@ -53,8 +53,11 @@ ENRICHED_COLUMNS = [
 
 
 def occurrences_enriched(occurrences: DataFrame, collections: DataFrame, taxa: DataFrame,
-                         bin_width: int = 10) -> DataFrame:
-    """Join staged occurrences to staged sites and kept taxa; derive ages, bins and coordinates."""
+                         bin_width: int = 10, carry: Sequence[str] = ()) -> DataFrame:
+    """Join staged occurrences to staged sites and kept taxa; derive ages, bins and coordinates.
+
+    Columns named in `carry` are passed through from the occurrence rows after the others.
+    """
     o = occurrences.alias("o")
     c = collections.select(
         F.col("collection_id").alias("c_collection_id"),
@@ -95,4 +98,5 @@ def occurrences_enriched(occurrences: DataFrame, collections: DataFrame, taxa: D
             "strat_group", "strat_member", "environment")],
         F.col("o.record_flags"),
         F.col(f"o.{LOADED_AT}"),
+        *[F.col(f"o.{c}") for c in carry],
     )
