@@ -56,7 +56,7 @@ def incremental_merge_with_predicate(spark: SparkSession, folder: str,
     batches = daily_batches(read_raw(spark, folder, "occurrence_revisions"))
     per_day = keep_first(batches, ["oid", "land_date"], ["dmd", "fetched_at"], descending=True)
     return W.merge_with_predicate(target, per_day.drop("dmd", "fetched_at"), "oid", "land_date",
-                                  lambda rows: rows["eag"].astype(float) >= min_early_age)
+                                  lambda col: col("eag") >= F.lit(min_early_age))
 
 
 def incremental_delete_insert(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,35 +94,47 @@ def incremental_delete_insert(target: DataFrame, batch: DataFrame, key: str,
 
 
 def merge_with_predicate(target: DataFrame, batch: DataFrame, key: str, batch_order: str,
-                         matches: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
+                         matches: Callable[[Callable[[str], Column]], Column]) -> DataFrame:
     """Sequential upserts where a target row matches only if `matches` holds for it.
 
-    Updated rows can stop matching later batches, so each key's batches are folded in order.
-    Only keys present in the batch are regrouped (co-grouped with their target rows); the rest
-    of the target passes through unchanged.
+    `batch` holds at most one row per key and batch; `matches(col)` builds the predicate from
+    a column getter. Applied batch after batch, every matching row of a key takes the batch
+    row's values, and a batch row with no matching row is inserted. Rows that stop matching
+    never change again, so at most one group of identical rows per key is still "live", and
+    the outcome follows from one ordered scan of each key's batch rows:
+
+    - a batch row updates the live group when the previous batch row of its key matched (or,
+      for the first, when some target row of the key matched), and starts a new group
+      otherwise;
+    - every group ends with the values of its last batch row; target rows that did not match
+      at the start are kept as they are.
+
+    This is one window over the batch rows (a key has at most one row per batch) and two joins.
     """
     cols = target.columns
-    schema = target.schema
-    hit = target.join(batch.select(key).distinct(), key, "left_semi")
-    untouched = target.join(batch.select(key).distinct(), key, "left_anti")
-    b = batch.select(*cols, batch_order)
-
-    def fold(state: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        current = state[cols].reset_index(drop=True)
-        for _, row in rows.sort_values(batch_order, kind="stable").iterrows():
-            values = row[cols]
-            mask = matches(current) if len(current) else pd.Series([], dtype=bool)
-            mask = mask.fillna(False).astype(bool)
-            if mask.any():
-                for c in cols:
-                    current[c] = current[c].astype(object)
-                    current.loc[mask.values, c] = values[c]
-            else:
-                current = pd.concat([current, values.to_frame().T], ignore_index=True)
-        return current[cols]
-
-    folded = hit.groupBy(key).cogroup(b.groupBy(key)).applyInPandas(fold, schema=schema)
-    return untouched.unionByName(folded)
+
+    def live() -> Column:
+        return F.coalesce(matches(F.col), F.lit(False))
+
+    touched = batch.select(key).distinct()
+    t = target.withColumn("_live", live())
+    live0 = t.where("_live").groupBy(key).agg(F.lit(True).alias("_live0"))
+    w = Window.partitionBy(key).orderBy(batch_order)
+    b = batch.select(*cols, batch_order).withColumn("_live", live()) \
+        .join(live0, key, "left")
+    before = F.when(F.row_number().over(w) == 1, F.coalesce(F.col("_live0"), F.lit(False))) \
+        .otherwise(F.lag("_live").over(w))
+    b = b.withColumn("_start", (~before).cast("int"))
+    b = b.withColumn("_group", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    finals = keep_first(b.select(*cols, batch_order, "_group"), [key, "_group"], [batch_order],
+                        descending=True)
+    frozen = t.where(~F.col("_live")).select(*cols)
+    idle = t.where("_live").join(touched, key, "left_anti").select(*cols)
+    first = finals.where(F.col("_group") == 0).select(*[F.col(c).alias(f"_f_{c}") for c in cols])
+    updated = t.where("_live").join(first, t[key] == first[f"_f_{key}"], "inner") \
+        .select(*[F.col(f"_f_{c}").alias(c) for c in cols])
+    inserted = finals.where(F.col("_group") > 0).select(*cols)
+    return frozen.unionByName(idle).unionByName(updated).unionByName(inserted)
 
 
 def overwrite_partitions_dynamic(target: DataFrame, batch: DataFrame, partition_by: Sequence[str],
