@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.schemas import ENDPOINT_TABLES, RAW_SCHEMAS, WINDOWED_ENDPOINTS
+from strata.session import fresh_path
 from strata.sinks.warehouse import Warehouse
 from strata.sources import api_pages as P
 from strata.sources.tables import read_raw
@@ -38,7 +39,8 @@ def load_run(spark: SparkSession, parsed: DataFrame, endpoint: str, run_id: str
     table = P.TABLE_OF_ENDPOINT[endpoint]
     scoped = parsed.where(F.col("endpoint") == endpoint)
     windows = {endpoint: window} if window else None
-    bounds = P.run_bounds(scoped, windows)
+    bounds = P.run_bounds(scoped.select("endpoint", "run_id", "offset", "page_size", "status",
+                                        "fetched_at", "n_records"), windows)
     chosen = pick_run(bounds, endpoint, run_id)
     empty = spark.createDataFrame([], "position long").select(
         "position", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[table].fields])
@@ -67,36 +69,59 @@ def ingest_collection_window(spark: SparkSession, folder: str, run_id: str | Non
 def refresh_raw_tables(spark: SparkSession, pages: DataFrame, warehouse: Warehouse):
     """Load the latest run of every endpoint in order; stop at the first failed one.
 
+    Bodies are parsed twice at most: once for a page index (sizes and statuses, staged in the
+    shared folder) from which every run's end and failures are found, and once more only for
+    the pages of the runs being loaded, whose records are staged per endpoint in one job.
     Returns the outcome rows and the raw tables that were replaced.
     """
-    parsed = P.parse_pages(pages)
+    staged_index = fresh_path(spark, "page-index")
+    P.page_index(pages).write.parquet(staged_index)
+    index = spark.read.parquet(staged_index)
     windows = {e: (0, n) for e, n in WINDOWED_ENDPOINTS.items()}
-    bounds = P.run_bounds(parsed, windows)
-    latest = {r["endpoint"]: r["run_id"] for r in P.latest_runs(bounds).collect()}
-    status = {(r["endpoint"], r["run_id"]): r["failed"]
-              for r in bounds.join(P.latest_runs(bounds), P.RUN_KEYS, "left_semi").collect()}
-    outcomes, loaded = [], {}
-    stopped = False
+    bounds = P.run_bounds(index, windows)
+    runs = bounds.collect()
+    latest = {}
+    for r in runs:
+        if r["started_at"] is not None:
+            best = latest.get(r["endpoint"])
+            if best is None or (r["started_at"], r["run_id"]) > (best["started_at"], best["run_id"]):
+                latest[r["endpoint"]] = r
+    plan, stopped = [], False
     for endpoint, table in ENDPOINT_TABLES:
-        run_id = latest.get(endpoint)
+        run = latest.get(endpoint)
         if stopped:
-            outcomes.append((endpoint, table, run_id, "skipped", 0))
-            continue
-        if run_id is None:
-            outcomes.append((endpoint, table, None, "empty", 0))
-            continue
-        if status.get((endpoint, run_id)):
-            outcomes.append((endpoint, table, run_id, "failed", 0))
+            plan.append((endpoint, table, run["run_id"] if run else None, "skipped"))
+        elif run is None:
+            plan.append((endpoint, table, None, "empty"))
+        elif run["failed"]:
+            plan.append((endpoint, table, run["run_id"], "failed"))
             stopped = True
-            continue
-        run_bounds = bounds.where((F.col("endpoint") == endpoint) & (F.col("run_id") == run_id))
-        run_pages = parsed.where((F.col("endpoint") == endpoint) & (F.col("run_id") == run_id))
-        rows = P.table_rows(P.run_records(run_pages, run_bounds), table).drop("position")
-        if rows.isEmpty():
-            outcomes.append((endpoint, table, run_id, "empty", 0))
-            continue
-        loaded[table] = warehouse.replace_table(rows, table)
-        outcomes.append((endpoint, table, run_id, "loaded", loaded[table].count()))
+        else:
+            plan.append((endpoint, table, run["run_id"], "load"))
+    chosen = [(e, r) for e, _, r, what in plan if what == "load"]
+    loaded: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
+    if chosen:
+        keys = spark.createDataFrame(chosen, "endpoint string, run_id string")
+        run_pages = pages.join(F.broadcast(keys), P.RUN_KEYS, "left_semi")
+        run_bounds = bounds.join(F.broadcast(keys), P.RUN_KEYS, "left_semi")
+        staged_records = fresh_path(spark, "run-records")
+        P.run_records(P.parse_pages(run_pages), run_bounds).write.partitionBy("endpoint") \
+            .parquet(staged_records)
+        records = spark.read.parquet(staged_records)
+        for endpoint, table, _, what in plan:
+            if what != "load":
+                continue
+            rows = P.table_rows(records.where(F.col("endpoint") == endpoint), table).drop("position")
+            if rows.isEmpty():
+                continue
+            loaded[table] = warehouse.replace_table(rows, table)
+            counts[table] = loaded[table].count()
+    outcomes = []
+    for endpoint, table, run_id, what in plan:
+        if what == "load":
+            what = "loaded" if table in loaded else "empty"
+        outcomes.append((endpoint, table, run_id, what, counts.get(table, 0)))
     report = spark.createDataFrame(
         outcomes, "endpoint string, raw_table string, run_id string, outcome string, rows_loaded long")
     return report, loaded

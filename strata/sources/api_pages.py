@@ -43,10 +43,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                            "body", doc.alias("doc"), records.alias("records"), n.alias("n_records"))
 
 
+def page_index(pages: DataFrame) -> DataFrame:
+    """One row per distinct page without its body: run, offset, size, status and record count."""
+    return parse_pages(pages).select("endpoint", "run_id", "offset", "page_size", "status",
+                                     "fetched_at", "n_records").distinct()
+
+
 def run_bounds(parsed: DataFrame, windows: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
     """Per run: where its walk stops and how it ends.
 
-    Columns: endpoint, run_id, page_size, started_at (fetch time of the offset-0 page),
+    `parsed` is `parse_pages` or `page_index` output. Columns: endpoint, run_id, page_size,
+    started_at (fetch time of the offset-0 page),
     stop_k (last page index walked), complete (the walk reached an end page or covered the
     window), failed (a page walked has a status other than 200), window_lo, window_hi.
     """
