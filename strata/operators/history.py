@@ -103,3 +103,60 @@ def history_by_check(snapshots: DataFrame, key: str, tracked: Sequence[str],
                        F.when(F.col("_next_run").isNotNull(), run_time(F.col("_next_run"))).alias(VALID_TO),
                        F.lit("True").alias(IS_DELETED))
     return _finish(live.unionByName(dead), key, tracked, True)
+
+
+def merge_run(history: DataFrame | None, snapshot: DataFrame, key: str, tracked: Sequence[str],
+              run_ts, strategy: str = "check", updated_at: str | None = None,
+              invalidate_deletes: bool = False, tombstones: bool = False) -> DataFrame:
+    """Apply one run's snapshot (one row per key) to a history table, as a daily job would.
+
+    Strategies: 'timestamp' (a version opens when `updated_at` is strictly later than the open
+    version's start, dated by it) and 'check' (a version opens when the tracked values differ,
+    NULL equal to NULL, dated by `run_ts`). With `invalidate_deletes` or `tombstones`, open
+    versions of keys absent from the snapshot close at `run_ts`; tombstones also open a
+    deletion version with the last values. Applying the runs in order gives the same table as
+    `history_by_check` / `history_by_timestamp` over all of them.
+    """
+    deleted = tombstones
+    run = F.lit(run_ts).cast("timestamp_ntz")
+    src = snapshot.select(key, *tracked, *([updated_at] if updated_at else []))
+    if strategy == "timestamp":
+        src = src.withColumn("_ts", F.col(updated_at).cast("timestamp_ntz"))
+    else:
+        src = src.withColumn("_ts", run)
+    fresh = src.select(key, *tracked, F.col("_ts").alias(UPDATED_AT), F.col("_ts").alias(VALID_FROM),
+                       F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
+                       *([F.lit("False").alias(IS_DELETED)] if deleted else []))
+    if history is None:
+        return _finish(fresh, key, tracked, deleted)
+    cols = [key, *tracked, UPDATED_AT, VALID_FROM, VALID_TO, *([IS_DELETED] if deleted else [])]
+    hist = history.select(*cols)
+    closed = hist.where(F.col(VALID_TO).isNotNull())
+    open_ = hist.where(F.col(VALID_TO).isNull())
+    o = open_.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
+    j = fresh.join(o, fresh[key] == o[f"_o_{key}"], "full_outer")
+    has_src, has_open = F.col(key).isNotNull(), F.col(f"_o_{key}").isNotNull()
+    tomb = (F.col(f"_o_{IS_DELETED}") == "True") if deleted else F.lit(False)
+    if strategy == "timestamp":
+        change = F.col(VALID_FROM) > F.col(f"_o_{VALID_FROM}")
+        new_from = F.col(VALID_FROM)
+    else:
+        same = F.struct(*[F.col(c) for c in tracked]).eqNullSafe(
+            F.struct(*[F.col(f"_o_{c}").alias(c) for c in tracked]))
+        change = tomb | ~same
+        new_from = run
+    opens = has_src & (~has_open | change)
+    absent = has_open & ~has_src & ~tomb & F.lit(invalidate_deletes or tombstones)
+    close_at = F.when(has_src & has_open & change, new_from).when(absent, run)
+    kept_open = j.where(has_open).select(
+        *[F.col(f"_o_{c}").alias(c) for c in cols if c != VALID_TO], close_at.alias(VALID_TO))
+    kept_open = kept_open.select(*cols)
+    inserted = j.where(opens).select(*[F.col(c) for c in cols])
+    parts = closed.unionByName(kept_open).unionByName(inserted)
+    if tombstones:
+        dead = j.where(absent).select(
+            F.col(f"_o_{key}").alias(key), *[F.col(f"_o_{c}").alias(c) for c in tracked],
+            run.alias(UPDATED_AT), run.alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
+            F.lit("True").alias(IS_DELETED))
+        parts = parts.unionByName(dead)
+    return _finish(parts, key, tracked, deleted)

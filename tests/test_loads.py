@@ -182,3 +182,26 @@ def test_merge_rejects_both_column_lists(spark):
     assert sorted(tuple(r) for r in merged.collect()) == [(1, "b"), (2, "c")]
     again = W.incremental_merge(merged, spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"), "k")
     assert sorted(tuple(r) for r in again.collect()) == [(1, "b"), (2, "c")]
+
+
+@pytest.mark.parametrize("strategy,deletes", [("timestamp", None), ("check", None),
+                                              ("check", "invalidate"), ("check", "tombstones")])
+def test_run_by_run_merge_equals_one_pass(spark, sf_small, strategy, deletes):
+    from pyspark.sql import functions as F
+    from strata.operators import history as H
+    from strata.sources.tables import read_raw
+
+    snaps = jobs.monthly_snapshots(read_raw(spark, sf_small, "occurrence_revisions")).cache()
+    runs = _month_runs()
+    history = None
+    for i, ts in enumerate(runs):
+        snap = snaps.where(F.col("run") == i)
+        history = H.merge_run(history, snap, "oid", jobs.TRACKED, ts, strategy,
+                              updated_at="dmd", invalidate_deletes=deletes == "invalidate",
+                              tombstones=deletes == "tombstones")
+        history = spark.createDataFrame(history.collect(), history.schema)
+    one_pass = {
+        ("timestamp", None): jobs.scd2_timestamp, ("check", None): jobs.scd2_check,
+        ("check", "invalidate"): jobs.scd2_invalidate_deletes, ("check", "tombstones"): jobs.scd2_tombstones,
+    }[(strategy, deletes)](spark, sf_small)
+    assert rows_of(history.toPandas()) == rows_of(one_pass.toPandas())
