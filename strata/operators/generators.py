@@ -29,3 +29,24 @@ def expand_date_ranges(start: Column, end: Column | None = None, fmt: str = "yyy
     e = s if end is None else F.to_date(end)
     checked = F.when(e < s, F.raise_error(F.lit("date range ends before it starts"))).otherwise(e)
     return F.transform(F.sequence(s, checked), lambda d: F.date_format(d, fmt))
+
+
+_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+_SECONDS = {"week": 604800, "day": 86400, "hour": 3600, "minute": 60, "second": 1}
+
+
+def date_spine(spark: SparkSession, part: str, start: dt.datetime, end: dt.datetime,
+               name: str = "date_period") -> DataFrame:
+    """One row per `part` from `start`; the count is the number of `part` boundaries between
+    start and end, so `end` itself is excluded. Rows are generated by `spark.range`."""
+    if part in _MONTHS:
+        months = (end.year - start.year) * 12 + end.month - start.month
+        n = months // _MONTHS[part]
+        first = F.lit(start).cast("timestamp_ntz")
+        return spark.range(max(n, 0)).select(
+            F.timestamp_add("MONTH", (F.col("id") * _MONTHS[part]).cast("int"), first).alias(name))
+    step = _SECONDS[part]
+    n = int((end - start).total_seconds() // step)
+    first = F.lit(start).cast("timestamp_ntz")
+    return spark.range(max(n, 0)).select(
+        (first + F.make_dt_interval(secs=(F.col("id") * step).cast("decimal(18,6)"))).alias(name))

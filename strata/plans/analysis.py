@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.aggregates import listagg, ordered_preview
 from strata.plans.marts import DIVERSITY_COLUMNS, MARINE_PATTERN, environment_class
 
 
@@ -148,21 +149,18 @@ def collection_taxon_list(enriched: DataFrame, first: int = 20, sep: str = ", ")
     Names are made distinct first; the per-site limit is a ranked filter that Spark applies on
     the map side too, so a site with very many names never gathers them all in one task.
     """
-    names = (enriched.where(F.col("collection_id").isNotNull() & F.col("taxon_name").isNotNull())
-             .select("collection_id", "taxon_name").distinct())
+    rows = enriched.where(F.col("collection_id").isNotNull())
+    names = rows.where(F.col("taxon_name").isNotNull()).select("collection_id", "taxon_name").distinct()
     counts = names.groupBy("collection_id").agg(F.count(F.lit(1)).alias("n_names"))
-    w = Window.partitionBy("collection_id").orderBy("taxon_name")
-    top = (names.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= first)
-           .groupBy("collection_id")
-           .agg(F.array_join(F.array_sort(F.collect_list("taxon_name")), sep).alias("names")))
-    sites = enriched.where(F.col("collection_id").isNotNull()).select("collection_id").distinct()
+    top = listagg(names, ["collection_id"], "taxon_name", sep, limit=first, name="names")
+    sites = rows.select("collection_id").distinct()
     return (sites.join(top, "collection_id", "left").join(counts, "collection_id", "left")
             .select("collection_id", "names",
                     F.coalesce("n_names", F.lit(0)).cast("long").alias("n_names")))
 
 
 def formation_any_country(collections: DataFrame) -> DataFrame:
-    """One representative non-NULL country per formation, and its site rows."""
+    """One representative non-NULL country per formation, and its site rows (one aggregate)."""
     return (collections.where(F.col("formation").isNotNull()).groupBy("formation")
             .agg(F.any_value("country_code", ignoreNulls=True).alias("country_code"),
                  F.count(F.lit(1)).alias("n_sites")))
@@ -180,7 +178,7 @@ def top_collections(enriched: DataFrame, k: int = 100) -> DataFrame:
     counts = (enriched.where(F.col("collection_id").isNotNull()).groupBy("collection_id")
               .agg(F.count(F.lit(1)).alias("occurrences"),
                    F.max("collection_name").alias("collection_name")))
-    top = counts.orderBy(F.col("occurrences").desc(), F.col("collection_id").asc()).limit(k)
+    top = ordered_preview(counts, [F.col("occurrences").desc(), F.col("collection_id").asc()], k)
     w = Window.orderBy(F.col("occurrences").desc(), F.col("collection_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "collection_id",
                       "collection_name", "occurrences").orderBy("rank")

@@ -110,3 +110,22 @@ class Warehouse:
         df.write.format("parquet").mode("append").save(self.location(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
+
+
+DISPOSITIONS = ("append", "replace", "if_empty")
+
+
+def load_raw(warehouse: Warehouse, df: DataFrame, table: str, disposition: str = "append") -> bool:
+    """Load rows into a raw table: append, replace, or write only when the target is missing or
+    empty. An empty input changes nothing, even on replace. Returns whether anything was written."""
+    if disposition not in DISPOSITIONS:
+        raise ValueError(disposition)
+    if df.isEmpty():
+        return False
+    if disposition == "if_empty" and warehouse.exists(table) and not warehouse.read(table).isEmpty():
+        return False
+    if disposition == "append":
+        warehouse.append(df, table)
+    else:
+        warehouse.replace_table(df, table)
+    return True
