@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import revision_calendar_columns
 from strata.operators.dedup import keep_first
-from strata.operators.generators import day_spine, expand_date_ranges
+from strata.operators.generators import day_spine
 
 
 def latest_occurrence_state(revisions: DataFrame) -> DataFrame:
@@ -36,8 +36,22 @@ def revision_calendar(revisions: DataFrame) -> DataFrame:
     return revisions.select("oid", "dmd", *[c.alias(n) for n, c in cols.items()])
 
 
-def occurrence_edit_days(revisions: DataFrame) -> DataFrame:
-    """Each distinct (oid, day) between a record's creation and modification dates."""
+def occurrence_edit_days(revisions: DataFrame, fmt: str = "yyyyMMdd") -> DataFrame:
+    """Each distinct (oid, day) between a record's creation and modification dates.
+
+    The date ranges of an occurrence's records are merged first (one ordered pass per
+    occurrence over its records), so the expansion into days emits every (oid, day) once and
+    needs no shuffle of the expanded rows. A record created after it was modified fails the job.
+    """
+    start, end = F.to_date("dcr"), F.to_date("dmd")
     spans = revisions.where(F.col("dcr").isNotNull()).select(
-        "oid", F.explode(expand_date_ranges(F.col("dcr"), F.col("dmd"))).alias("day"))
-    return spans.distinct()
+        "oid", start.alias("s"),
+        F.when(end < start, F.raise_error(F.lit("a record is created after it was modified")))
+        .otherwise(end).alias("e"))
+    w = Window.partitionBy("oid").orderBy("s", "e")
+    reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    grouped = spans.withColumn("_new", (reach.isNull() | (F.col("s") > reach)).cast("int")) \
+        .withColumn("_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = grouped.groupBy("oid", "_span").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    return merged.select("oid", F.explode(F.sequence("s", "e")).alias("_d")) \
+        .select("oid", F.date_format("_d", fmt).alias("day"))
