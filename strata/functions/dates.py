@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def ntz(value) -> Column:
+    """A timestamp-without-zone literal that keeps its wall-clock value whatever the time zones
+    of the Python process and the session are."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, dt.date):
+        return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 _DAY_NUMBER = {"sunday": 1, "monday": 2, "tuesday": 3, "wednesday": 4, "thursday": 5,
                "friday": 6, "saturday": 7}
 

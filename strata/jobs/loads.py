@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz
 from strata.operators import history as H
 from strata.operators import incremental as W
 from strata.operators.dedup import keep_first
@@ -79,14 +80,14 @@ def overwrite_partitions_static(spark: SparkSession, folder: str) -> DataFrame:
     cut = dt.datetime(2025, 7, 1)
     rows = read_raw(spark, folder, "occurrence_revisions").select(
         *SLICE_COLUMNS, F.date_format("dmd", "yyyy-MM").alias("event_month"))
-    target = rows.where(F.col("fetched_at") < F.lit(cut))
-    batch = rows.where(F.col("fetched_at") >= F.lit(cut))
+    target = rows.where(F.col("fetched_at") < ntz(cut))
+    batch = rows.where(F.col("fetched_at") >= ntz(cut))
     return W.overwrite_partitions_static(target, batch, "event_month", ["2025-05", "2025-06"])
 
 
 def incremental_high_watermark(spark: SparkSession, folder: str, full_refresh: bool = False) -> DataFrame:
     source = read_raw(spark, folder, "occurrence_revisions").select(*SLICE_COLUMNS)
-    target = source.where(F.col("fetched_at") < F.lit(dt.datetime(2025, 1, 1)))
+    target = source.where(F.col("fetched_at") < ntz(dt.datetime(2025, 1, 1)))
     return W.incremental_high_watermark(source, target, "fetched_at", full_refresh)
 
 
@@ -100,7 +101,7 @@ def evolve_schema(spark: SparkSession, folder: str, policy: str = "append_new_co
 
 def microbatch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     source = read_raw(spark, folder, "occurrence_revisions").select(*SLICE_COLUMNS)
-    target = _slices(source.where(F.col("fetched_at") < F.lit(dt.datetime(2024, 6, 1))))
+    target = _slices(source.where(F.col("fetched_at") < ntz(dt.datetime(2024, 6, 1))))
     return backfill_slices(target, source, "dmd", "event_day", dt.date(2024, 5, 1), dt.date(2024, 6, 1))
 
 

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz
+
 
 def generate_series(spark: SparkSession, n: int) -> DataFrame:
     """`generated_number` from 1 to n."""
@@ -42,11 +44,11 @@ def date_spine(spark: SparkSession, part: str, start: dt.datetime, end: dt.datet
     if part in _MONTHS:
         months = (end.year - start.year) * 12 + end.month - start.month
         n = months // _MONTHS[part]
-        first = F.lit(start).cast("timestamp_ntz")
+        first = ntz(start)
         return spark.range(max(n, 0)).select(
             F.timestamp_add("MONTH", (F.col("id") * _MONTHS[part]).cast("int"), first).alias(name))
     step = _SECONDS[part]
     n = int((end - start).total_seconds() // step)
-    first = F.lit(start).cast("timestamp_ntz")
+    first = ntz(start)
     return spark.range(max(n, 0)).select(
         (first + F.make_dt_interval(secs=(F.col("id") * step).cast("decimal(18,6)"))).alias(name))

@@ -18,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz
+
 SCD_ID, UPDATED_AT, VALID_FROM, VALID_TO, IS_DELETED = (
     "dbt_scd_id", "dbt_updated_at", "dbt_valid_from", "dbt_valid_to", "dbt_is_deleted")
 
@@ -39,7 +41,7 @@ def _finish(df: DataFrame, key: str, tracked: Sequence[str], deleted: bool) -> D
 def scd2_initial(snapshot: DataFrame, key: str, tracked: Sequence[str], updated_at: str,
                  valid_to_current=None) -> DataFrame:
     """One open version per source row, valid from its update time."""
-    end = F.lit(valid_to_current).cast("timestamp_ntz")
+    end = ntz(valid_to_current)
     out = snapshot.select(key, *tracked, F.col(updated_at).cast("timestamp_ntz").alias(UPDATED_AT),
                           F.col(updated_at).cast("timestamp_ntz").alias(VALID_FROM), end.alias(VALID_TO))
     return _finish(out, key, tracked, False)
@@ -118,7 +120,7 @@ def merge_run(history: DataFrame | None, snapshot: DataFrame, key: str, tracked:
     `history_by_check` / `history_by_timestamp` over all of them.
     """
     deleted = tombstones
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = ntz(run_ts)
     src = snapshot.select(key, *tracked, *([updated_at] if updated_at else []))
     if strategy == "timestamp":
         src = src.withColumn("_ts", F.col(updated_at).cast("timestamp_ntz"))

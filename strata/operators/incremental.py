@@ -9,12 +9,14 @@ aggregates and joins instead of one job per batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import ntz
 from strata.operators.dedup import keep_first
 
 
@@ -187,7 +189,7 @@ def incremental_high_watermark(source: DataFrame, target: DataFrame | None, colu
     mark = high_watermark(target, column)
     if mark is None:
         return source
-    return source.where(F.col(column) >= F.lit(mark))
+    return source.where(F.col(column) >= (ntz(mark) if isinstance(mark, dt.datetime) else F.lit(mark)))
 
 
 POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_columns")

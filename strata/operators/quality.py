@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz
+
 
 def scoped(df: DataFrame, where: str | Column | None) -> DataFrame:
     """The rows a check applies to."""
@@ -152,7 +154,7 @@ def table_diff(actual: DataFrame, expected: DataFrame, columns: Sequence[str] |
 
 def source_freshness(df: DataFrame, loaded_at: str, check_time, where=None) -> DataFrame:
     """(max_loaded_at, snapshotted_at, lag_seconds) in one row."""
-    snap = F.lit(check_time).cast("timestamp_ntz")
+    snap = ntz(check_time)
     out = scoped(df, where).agg(F.max(F.col(loaded_at).cast("timestamp_ntz")).alias("max_loaded_at"))
     lag = (F.unix_micros(snap.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
     return out.select(

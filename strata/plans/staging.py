@@ -24,6 +24,9 @@ def load_stamp(loaded_at: dt.datetime | Column | None) -> Column:
         return F.current_timestamp()
     if isinstance(loaded_at, Column):
         return loaded_at.cast("timestamp")
+    if isinstance(loaded_at, dt.datetime):
+        # Wall-clock time in the session's time zone, whatever the Python process's zone is.
+        return F.lit(loaded_at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp")
     return F.lit(loaded_at).cast("timestamp")
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import ntz
+
 _UNITS = {"day", "hour", "month", "year"}
 
 
@@ -38,7 +40,7 @@ def microbatch_backfill(target: DataFrame, source: DataFrame, event_time: str, s
     """
     lo, hi = F.lit(start), F.lit(end)
     if batch_size != "day":
-        lo, hi = lo.cast("timestamp_ntz"), hi.cast("timestamp_ntz")
+        lo, hi = ntz(start), ntz(end)
     in_range = (F.col(slice_col) >= lo) & (F.col(slice_col) < hi)
     fresh = source.withColumn(slice_col, slice_of(F.col(event_time), batch_size)).where(in_range)
     kept = target.where(~F.coalesce(in_range, F.lit(False)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import ntz
 from strata.operators.dedup import keep_first
 from strata.schemas import RAW_SCHEMAS
 from strata.session import fresh_path
@@ -37,7 +38,7 @@ class EventTimeBound:
         high = self.current()
         if high is None:
             return batch
-        return batch.where(F.col(event_time) >= F.lit(high - self.lateness))
+        return batch.where(F.col(event_time) >= ntz(high - self.lateness))
 
     def advance(self, batch: DataFrame, event_time: str) -> None:
         seen = batch.agg(F.max(event_time).alias("m")).first()["m"]
