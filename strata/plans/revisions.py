@@ -39,15 +39,19 @@ def revision_calendar(revisions: DataFrame) -> DataFrame:
 def occurrence_edit_days(revisions: DataFrame, fmt: str = "yyyyMMdd") -> DataFrame:
     """Each distinct (oid, day) between a record's creation and modification dates.
 
-    The date ranges of an occurrence's records are merged first (one ordered pass per
-    occurrence over its records), so the expansion into days emits every (oid, day) once and
-    needs no shuffle of the expanded rows. A record created after it was modified fails the job.
+    The date ranges of an occurrence's records are merged first (an ordered pass per
+    occurrence over its distinct start dates), so the expansion into days emits every
+    (oid, day) once and needs no shuffle of the expanded rows. A record created after it was
+    modified fails the job.
     """
     start, end = F.to_date("dcr"), F.to_date("dmd")
     spans = revisions.where(F.col("dcr").isNotNull()).select(
         "oid", start.alias("s"),
         F.when(end < start, F.raise_error(F.lit("a record is created after it was modified")))
         .otherwise(end).alias("e"))
+    # Ranges sharing a start merge trivially; this bounds each occurrence's window by the
+    # number of distinct start dates, however many records the occurrence has.
+    spans = spans.groupBy("oid", "s").agg(F.max("e").alias("e"))
     w = Window.partitionBy("oid").orderBy("s", "e")
     reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     grouped = spans.withColumn("_new", (reach.isNull() | (F.col("s") > reach)).cast("int")) \

@@ -66,7 +66,7 @@ def microbatch_stream(spark: SparkSession, landing: str, schema: T.StructType, o
         touched = batch.select(slice_of(F.col(event_time), batch_size).alias(slice_col)).distinct()
         landed = spark.read.schema(schema).parquet(landing)
         rows = (landed.withColumn(slice_col, slice_of(F.col(event_time), batch_size))
-                .join(F.broadcast(touched), slice_col, "left_semi")
+                .join(touched, slice_col, "left_semi")
                 .select(*keep, slice_col))
         (rows.repartition(slice_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(slice_col).parquet(output))

@@ -111,15 +111,34 @@ def daily_windows(table: DataFrame) -> DataFrame:
 
 
 def sessions(rows: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
-    """Editing sessions per oid: a row within `gap` after the previous one joins its session."""
-    w = Window.partitionBy("oid").orderBy("dmd")
-    gap_expr = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
-    starts = F.lag("dmd").over(w).isNull() | (F.col("dmd") > F.lag("dmd").over(w) + gap_expr)
-    marked = rows.withColumn("_new", starts.cast("int"))
-    marked = marked.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy("oid", "_session").agg(
-        F.min("dmd").alias("session_start"), (F.max("dmd") + gap_expr).alias("session_end"),
-        F.count(F.lit(1)).alias("edits")).drop("_session")
+    """Editing sessions per oid: a row within `gap` after the previous one joins its session.
+
+    Sessions are first found inside each (oid, calendar day) bucket, so one occurrence's edits
+    are spread over as many tasks as it has edit days. Only the first and last session of a
+    bucket can continue across midnight; those (at most two per bucket) are then stitched in
+    order per oid, and sessions in the middle of a bucket are final as found.
+    """
+    g = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    w = Window.partitionBy("oid", "_day").orderBy("dmd")
+    prev = F.lag("dmd").over(w)
+    local = (rows.select("oid", "dmd").withColumn("_day", F.to_date("dmd"))
+             .withColumn("_new", (prev.isNull() | (F.col("dmd") > prev + g)).cast("int")))
+    local = local.withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    found = local.groupBy("oid", "_day", "_local").agg(
+        F.min("dmd").alias("first"), F.max("dmd").alias("last"), F.count(F.lit(1)).alias("edits"))
+    found = found.withColumn("_count", F.max("_local").over(Window.partitionBy("oid", "_day")))
+    edge = (F.col("_local") == 1) | (F.col("_local") == F.col("_count"))
+    middle = found.where(~edge).select("oid", "first", "last", "edits")
+    ends = found.where(edge)
+    wo = Window.partitionBy("oid").orderBy("first")
+    before = F.lag("last").over(wo)
+    ends = ends.withColumn("_new", (before.isNull() | (F.col("first") > before + g)).cast("int"))
+    ends = ends.withColumn("_session", F.sum("_new").over(wo.rowsBetween(Window.unboundedPreceding, 0)))
+    stitched = ends.groupBy("oid", "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("edits").alias("edits"))
+    out = middle.unionByName(stitched.select("oid", "first", "last", "edits"))
+    return out.select("oid", F.col("first").alias("session_start"), (F.col("last") + g).alias("session_end"),
+                      F.col("edits").cast("long").alias("edits"))
 
 
 def stream_edit_sessions(spark: SparkSession, landing_glob: str, output: str, store: str,

@@ -166,3 +166,39 @@ def test_publish_rules(spark, tmp_dir):
     again = P.refresh_table(wh, "snap", lambda: df.limit(1))
     assert kept.count() == again.count() == 2
     assert P.refresh_table(wh, "snap", lambda: df.limit(1), full_refresh=True).count() == 1
+
+
+def _brute_sessions(rows, gap):
+    out = []
+    by = {}
+    for oid, t in rows:
+        by.setdefault(oid, []).append(t)
+    for oid, ts in by.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - prev <= gap:
+                n += 1
+            else:
+                out.append((oid, start, prev + gap, n))
+                start, n = t, 1
+            prev = t
+        out.append((oid, start, prev + gap, n))
+    return sorted(out)
+
+
+def test_sessions_stitch_across_midnight(spark):
+    from strata.streaming.revisions import sessions
+
+    gap = dt.timedelta(minutes=30)
+    base = dt.datetime(2024, 3, 1, 22, 0)
+    # Made-up edits: a run every 20 minutes across two midnights, repeats, and isolated edits.
+    rows = [("a", base + dt.timedelta(minutes=20 * i)) for i in range(160)]
+    rows += [("a", base), ("a", base + dt.timedelta(days=5)), ("a", base + dt.timedelta(days=5, minutes=30)),
+             ("b", dt.datetime(2024, 3, 1, 23, 59)), ("b", dt.datetime(2024, 3, 2, 0, 1)),
+             ("b", dt.datetime(2024, 3, 2, 12, 0)), ("b", dt.datetime(2024, 3, 2, 23, 45)),
+             ("b", dt.datetime(2024, 3, 3, 0, 20)), ("c", dt.datetime(2024, 3, 3, 0, 0))]
+    df = spark.createDataFrame(rows, "oid string, dmd timestamp_ntz")
+    got = sorted(tuple(r) for r in sessions(df, gap).collect())
+    assert got == _brute_sessions(rows, gap)
