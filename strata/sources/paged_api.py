@@ -1,15 +1,17 @@
 """Fetching a paged JSON API on the executors, landing one row per page.
 
 `PagedApiSource` is a Spark Python data source: each input partition is one page request
-(an offset), fetched on an executor through a transport. `fetch_run` reads an endpoint from an
-offset in waves of page requests, appends each wave to a landing folder, and stops after the
-first wave holding a short, empty or failed page; the run walk in `api_pages` then discards
-pages beyond the end. Landing first means later steps never fetch a page again.
+(endpoint, run and offset), fetched on an executor through a transport. `fetch_runs` reads
+several runs side by side in waves of page requests, appends each wave to a landing folder,
+and closes a run after the first wave holding a short, empty or failed page of it; the run
+walk in `api_pages` then discards pages beyond the end. Landing first means later steps never
+fetch a page again.
 
 Transports:
-- `files`: pages stored as `<root>/<endpoint with '/' as '__'>/<offset>.json`, with an
-  optional `<offset>.status` file holding the HTTP status (200 when absent); a missing page
-  answers 404. Useful for replaying captured pages and for tests.
+- `files`: pages stored as `<root>/<run id, URL-quoted>/<endpoint with '/' as '__'>/<offset>.json`
+  (without the run folder when `by_run` is 'false'), with an optional `<offset>.status` file
+  holding the HTTP status (200 when absent); a missing page answers 404. Useful for replaying
+  captured runs and for tests.
 - `http`: GET `<base_url>/<endpoint>?offset=..&limit=..&<params>`, with a timeout and bounded
   retries on connection errors and 5xx answers.
 """
@@ -37,12 +39,14 @@ SOURCE_NAME = "strata_api_pages"
 PAGE_SCHEMA = RAW_SCHEMAS["api_pages"]
 
 
-def page_file(root: str, endpoint: str, offset: int) -> str:
-    return os.path.join(root, endpoint.replace("/", "__"), f"{offset}.json")
+def page_file(root: str, endpoint: str, offset: int, run_id: str | None = None) -> str:
+    """Where the file transport keeps a page: `<root>/[<run>/]<endpoint>/<offset>.json`."""
+    parts = [root] + ([urllib.parse.quote(run_id, safe="")] if run_id else [])
+    return os.path.join(*parts, endpoint.replace("/", "__"), f"{offset}.json")
 
 
-def fetch_file(root: str, endpoint: str, offset: int) -> tuple[int, str]:
-    path = page_file(root, endpoint, offset)
+def fetch_file(root: str, endpoint: str, offset: int, run_id: str | None = None) -> tuple[int, str]:
+    path = page_file(root, endpoint, offset, run_id)
     if not os.path.exists(path):
         return 404, ""
     status_path = path[: -len(".json")] + ".status"
@@ -74,8 +78,8 @@ def fetch_http(base_url: str, endpoint: str, offset: int, page_size: int, params
 
 
 class PageRequest(InputPartition):
-    def __init__(self, offset: int):
-        self.offset = offset
+    def __init__(self, endpoint: str, run_id: str, page_size: int, offset: int):
+        self.endpoint, self.run_id, self.page_size, self.offset = endpoint, run_id, page_size, offset
 
 
 class PagedApiReader(DataSourceReader):
@@ -83,23 +87,24 @@ class PagedApiReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        offsets = [int(x) for x in self.options["offsets"].split(",") if x]
-        return [PageRequest(o) for o in offsets]
+        return [PageRequest(r["endpoint"], r["run_id"], int(r["page_size"]), int(r["offset"]))
+                for r in json.loads(self.options["requests"])]
 
     def read(self, partition: PageRequest):
         o = self.options
-        endpoint, page_size = o["endpoint"], int(o["page_size"])
         if o.get("transport", "files") == "files":
-            status, body = fetch_file(o["root"], endpoint, partition.offset)
+            status, body = fetch_file(o["root"], partition.endpoint, partition.offset,
+                                      partition.run_id if o.get("by_run", "true") == "true" else None)
         else:
-            status, body = fetch_http(o["base_url"], endpoint, partition.offset, page_size,
-                                      json.loads(o.get("params", "{}")))
-        yield (o["run_id"], endpoint, partition.offset, page_size, status, body,
+            status, body = fetch_http(o["base_url"], partition.endpoint, partition.offset,
+                                      partition.page_size, json.loads(o.get("params", "{}")))
+        yield (partition.run_id, partition.endpoint, partition.offset, partition.page_size, status, body,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 class PagedApiSource(DataSource):
-    """Spark data source: one row per requested page of one endpoint."""
+    """Spark data source: one row per requested page (option `requests`, a JSON list of
+    endpoint, run_id, page_size and offset)."""
 
     @classmethod
     def name(cls):
@@ -116,36 +121,55 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedApiSource)
 
 
-def fetch_run(spark: SparkSession, endpoint: str, page_size: int, transport: dict,
-              wave: int = 16, start: int = 0, limit: int | None = None,
-              run_id: str | None = None, landing: str | None = None) -> DataFrame:
-    """Fetch one run of `endpoint` from offset `start` and return its landed pages.
+def fetch_runs(spark: SparkSession, runs: list[dict], transport: dict, wave: int = 16,
+               landing: str | None = None) -> DataFrame:
+    """Fetch several runs side by side and return their landed pages.
 
-    With `limit`, only the pages covering [start, start + limit) are requested (a bounded
-    window); otherwise waves continue until a wave holds a short, empty or failed page.
+    Each run is a dict with endpoint, page_size and optionally run_id, start (default 0) and
+    limit (a bounded window of records from start). Every wave requests the next `wave` pages
+    of each run still open, all in one read; a run closes after a wave holding one of its
+    short, empty or failed pages, or when its window is covered.
     """
     register(spark)
-    run_id = run_id or f"run:{uuid.uuid4().hex[:12]}"
     landing = landing or fresh_path(spark, "landed-pages")
-    end = None if limit is None else start + limit
-    offset = start
-    while True:
-        offsets = [offset + i * page_size for i in range(wave)]
-        if end is not None:
-            offsets = [x for x in offsets if x < end]
-        if not offsets:
+    todo = []
+    for r in runs:
+        start = int(r.get("start", 0))
+        limit = r.get("limit")
+        todo.append({"endpoint": r["endpoint"], "run_id": r.get("run_id") or f"run:{uuid.uuid4().hex[:12]}",
+                     "page_size": int(r["page_size"]), "next": start,
+                     "end": None if limit is None else start + int(limit)})
+    options = {k: (v if isinstance(v, str) else json.dumps(v)) for k, v in transport.items()}
+    while todo:
+        requests = []
+        for r in todo:
+            offsets = [r["next"] + i * r["page_size"] for i in range(wave)]
+            if r["end"] is not None:
+                offsets = [x for x in offsets if x < r["end"]]
+            requests += [{"endpoint": r["endpoint"], "run_id": r["run_id"], "page_size": r["page_size"],
+                          "offset": x} for x in offsets]
+            r["next"] = offsets[-1] + r["page_size"] if offsets else r["next"]
+        if not requests:
             break
-        reader = (spark.read.format(SOURCE_NAME).option("endpoint", endpoint)
-                  .option("page_size", str(page_size)).option("run_id", run_id)
-                  .option("offsets", ",".join(str(x) for x in offsets)))
-        for k, v in transport.items():
-            reader = reader.option(k, v if isinstance(v, str) else json.dumps(v))
+        reader = spark.read.format(SOURCE_NAME).option("requests", json.dumps(requests))
+        for k, v in options.items():
+            reader = reader.option(k, v)
         reader.load().write.mode("append").parquet(landing)
-        this_wave = spark.read.schema(PAGE_SCHEMA).parquet(landing).where(
-            (F.col("run_id") == run_id) & F.col("offset").isin(offsets))
-        ended = page_index(this_wave).where(
-            (F.col("status") != 200) | (F.col("n_records") < F.col("page_size"))).limit(1).count()
-        if ended:
-            break
-        offset = offsets[-1] + page_size
-    return spark.read.schema(PAGE_SCHEMA).parquet(landing).where(F.col("run_id") == run_id)
+        keys = spark.createDataFrame([(q["endpoint"], q["run_id"], q["offset"]) for q in requests],
+                                     "endpoint string, run_id string, offset long")
+        this_wave = spark.read.schema(PAGE_SCHEMA).parquet(landing).join(
+            keys, ["endpoint", "run_id", "offset"], "left_semi")
+        terminal = (F.col("status") != 200) | (F.col("n_records") < F.col("page_size"))
+        ended = {(r["endpoint"], r["run_id"]) for r in page_index(this_wave).where(terminal)
+                 .select("endpoint", "run_id").distinct().collect()}
+        todo = [r for r in todo if (r["endpoint"], r["run_id"]) not in ended
+                and (r["end"] is None or r["next"] < r["end"])]
+    return spark.read.schema(PAGE_SCHEMA).parquet(landing)
+
+
+def fetch_run(spark: SparkSession, endpoint: str, page_size: int, transport: dict,
+              wave: int = 16, start: int = 0, limit: int | None = None,
+              run_id: str | None = None, landing: str | None = None) -> DataFrame:
+    """Fetch one run of `endpoint` from offset `start` and return its landed pages."""
+    run = {"endpoint": endpoint, "page_size": page_size, "start": start, "limit": limit, "run_id": run_id}
+    return fetch_runs(spark, [run], transport, wave, landing)
