@@ -85,29 +85,32 @@ def diversity_through_time(spark: SparkSession, folder: str) -> DataFrame:
 def build_models(models: Models, warehouse: Warehouse) -> DataFrame:
     """Build every model in dependency order, storing the marts; one row count per model.
 
-    The enriched occurrences feed three marts, so mart_occurrences is stored first and the
-    other two read it back instead of recomputing both joins.
+    Marts that do not depend on each other are written concurrently (Spark runs jobs from
+    several threads side by side). The enriched occurrences feed three marts, so
+    mart_occurrences is stored first and the other two read it back instead of recomputing
+    both joins.
     """
-    spark = models.spark
-    counts: list[tuple[str, str, DataFrame]] = []
-    for name in VIEW_MODELS:
-        warehouse.replace_view(models.model(name), name, full_refresh=True)
-    stored: dict[str, DataFrame] = {}
-    for name in ["mart_references", "mart_geologic_time", "mart_occurrences",
-                 "mart_taxonomic_opinions", "mart_occurrence_opinions"]:
-        stored[name] = warehouse.replace_table(models.model(name), name)
+    from concurrent.futures import ThreadPoolExecutor
+
     from strata.plans import marts
 
-    stored["mart_occurrences_extended"] = warehouse.replace_table(
-        marts.mart_occurrences_extended(stored["mart_occurrences"], stored["mart_references"],
-                                        stored["mart_geologic_time"]),
-        "mart_occurrences_extended")
-    stored["mart_diversity_through_time"] = warehouse.replace_table(
-        marts.diversity_through_time(stored["mart_occurrences"]), "mart_diversity_through_time")
     for name in VIEW_MODELS:
-        counts.append((name, "view", models.model(name)))
-    for name in TABLE_MODELS:
-        counts.append((name, "table", stored[name]))
+        warehouse.replace_view(models.model(name), name, full_refresh=True)
+    first = ["mart_references", "mart_geologic_time", "mart_occurrences",
+             "mart_taxonomic_opinions", "mart_occurrence_opinions"]
+    with ThreadPoolExecutor(max_workers=len(first)) as pool:
+        built = dict(zip(first, pool.map(lambda n: warehouse.replace_table(models.model(n), n), first)))
+    second = {
+        "mart_occurrences_extended": lambda: marts.mart_occurrences_extended(
+            built["mart_occurrences"], built["mart_references"], built["mart_geologic_time"]),
+        "mart_diversity_through_time": lambda: marts.diversity_through_time(built["mart_occurrences"]),
+    }
+    with ThreadPoolExecutor(max_workers=len(second)) as pool:
+        built.update(zip(second, pool.map(lambda n: warehouse.replace_table(second[n](), n), second)))
+    # The enriched view holds exactly the rows of the stored mart_occurrences; count those.
+    counts = [(name, "view", built["mart_occurrences"] if name == "int_occurrences_enriched"
+               else models.model(name)) for name in VIEW_MODELS] + \
+        [(name, "table", built[name]) for name in TABLE_MODELS]
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("model"), F.lit(kind).alias("materialization"), "row_count")
              for name, kind, df in counts]

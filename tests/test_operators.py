@@ -202,3 +202,49 @@ def test_sessions_stitch_across_midnight(spark):
     df = spark.createDataFrame(rows, "oid string, dmd timestamp_ntz")
     got = sorted(tuple(r) for r in sessions(df, gap).collect())
     assert got == _brute_sessions(rows, gap)
+
+
+def test_single_batch_load_strategies(spark):
+    from strata.operators import incremental as W
+
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (None, "n", "z")], "k int, v string, w string")
+    batch = spark.createDataFrame([(2, "B", "Y"), (3, "C", "Z"), (None, "N", "Z2")], "k int, v string, w string")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    assert rows(W.incremental_merge(target, batch, "k")) == sorted(
+        [(1, "a", "x"), (2, "B", "Y"), (None, "n", "z"), (3, "C", "Z"), (None, "N", "Z2")], key=str)
+    assert rows(W.incremental_merge(target, batch, "k", null_safe=True)) == sorted(
+        [(1, "a", "x"), (2, "B", "Y"), (None, "N", "Z2"), (3, "C", "Z")], key=str)
+    assert (2, "B", "y") in rows(W.incremental_merge(target, batch, "k", update_columns=["v"]))
+    assert (2, "b", "Y") in rows(W.incremental_merge(target, batch, "k", exclude_columns=["v"]))
+    di = rows(W.incremental_delete_insert(target, batch, "k", predicate=F.col("w") == "never"))
+    assert (2, "b", "y") in di and (2, "B", "Y") in di
+    parts = spark.createDataFrame([("d1", 1), ("d2", 2), (None, 3)], "p string, v int")
+    new = spark.createDataFrame([("d2", 20), (None, 30)], "p string, v int")
+    assert rows(W.overwrite_partitions_dynamic(parts, new, ["p"])) == sorted(
+        [("d1", 1), ("d2", 20), (None, 3), (None, 30)], key=str)
+    static = W.overwrite_partitions_static(parts, new, "p", ["d1", "d9"])
+    assert rows(static) == sorted([("d2", 2), (None, 3), ("d2", 20), (None, 30)], key=str)
+    only = W.overwrite_partitions_static(parts, new, "p", ["d2"], only_listed=True)
+    assert rows(only) == sorted([("d1", 1), (None, 3), ("d2", 20)], key=str)
+    assert W.incremental_high_watermark(parts, None, "v").count() == 3
+    assert rows(W.incremental_high_watermark(parts, new.where("v = 20"), "v")) == []
+    assert rows(W.incremental_high_watermark(parts, parts.where("v = 2"), "v")) == sorted([("d2", 2), (None, 3)], key=str)
+
+
+def test_predicate_merge_with_differing_target_rows(spark):
+    from strata.operators import incremental as W
+
+    # Made-up rows: key 1 has two different target rows, one matching the predicate.
+    target = spark.createDataFrame([(1, 300.0, "t1"), (1, 10.0, "t2"), (2, 5.0, "t3")], "k int, eag double, tag string")
+    batch = spark.createDataFrame([(1, 100.0, "b1", 1), (1, 400.0, "b2", 2), (1, 500.0, "b3", 3),
+                                   (2, 260.0, "b4", 1), (2, 1.0, "b5", 2), (3, None, "b6", 1)],
+                                  "k int, eag double, tag string, day int")
+    got = sorted(tuple(r) for r in W.merge_with_predicate(
+        target, batch, "k", "day", lambda col: col("eag") >= 250).collect())
+    # Key 1: t1 matches and becomes b1 (100, no longer matching); b2 finds no match and is
+    # inserted, then b3 updates it. Key 2: b4 inserted (t3 never matches), b5 updates it.
+    assert got == sorted([(1, 100.0, "b1"), (1, 10.0, "t2"), (1, 500.0, "b3"), (2, 5.0, "t3"),
+                          (2, 1.0, "b5"), (3, None, "b6")])
