@@ -156,3 +156,16 @@ def apply_aggregate_function(spark: SparkSession, folder: str) -> DataFrame:
         "age_span": udf.age_span(F.col("early_age_ma"), F.col("latest_age_ma")),
         "n_rows": F.count(F.lit(1)),
     })
+
+
+def plate_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    return A.plate_diversity(Models(spark, folder).int_occurrences_enriched)
+
+
+def paleolatitude_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return A.paleolatitude_bands(Models(spark, folder).int_occurrences_enriched)
+
+
+def taxon_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    m = Models(spark, folder)
+    return A.taxon_range_check(m.stg_taxa, m.int_occurrences_enriched)

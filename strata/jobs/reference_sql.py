@@ -497,3 +497,28 @@ WHERE landed < TIMESTAMP '2024-06-01' AND NOT (event_day >= DATE '2024-05-01' AN
 UNION ALL
 SELECT {_SLICE}, event_day FROM d WHERE event_day >= DATE '2024-05-01' AND event_day < DATE '2024-06-01'
 """
+
+PLATE_DIVERSITY_SQL = with_models("""
+SELECT geoplate_id, time_bin_start AS bin_start, count(*) AS occurrences,
+       count(DISTINCT split_part(taxon_name, ' ', 1)) AS genera, count(DISTINCT collection_id) AS sites
+FROM enriched WHERE time_bin_start IS NOT NULL AND geoplate_id IS NOT NULL GROUP BY 1, 2
+""")
+
+PALEOLATITUDE_BANDS_SQL = with_models("""
+SELECT CAST(floor(paleo_latitude / 10.0) * 10 AS BIGINT) AS band_start, time_bin_start AS bin_start,
+       count(*) AS occurrences, count(DISTINCT split_part(taxon_name, ' ', 1)) AS genera
+FROM enriched WHERE time_bin_start IS NOT NULL AND paleo_latitude IS NOT NULL GROUP BY 1, 2
+""")
+
+TAXON_RANGE_CHECK_SQL = with_models("""
+SELECT t.taxon_id, t.taxon_name, t.first_appearance_early_ma AS stated_oldest_ma,
+       t.last_appearance_late_ma AS stated_youngest_ma, o.observed_oldest_ma, o.observed_youngest_ma,
+       o.n_dated,
+       coalesce(o.observed_oldest_ma > t.first_appearance_early_ma, false)
+         OR coalesce(o.observed_youngest_ma < t.last_appearance_late_ma, false) AS outside_range
+FROM stg_taxa t JOIN (
+  SELECT taxon_id, max(midpoint_age_ma) AS observed_oldest_ma, min(midpoint_age_ma) AS observed_youngest_ma,
+         count(*) AS n_dated
+  FROM enriched WHERE taxon_id IS NOT NULL AND midpoint_age_ma IS NOT NULL GROUP BY 1) o
+  ON t.taxon_id = o.taxon_id
+""")

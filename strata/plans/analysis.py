@@ -235,3 +235,39 @@ def rarefied_genus_richness(enriched: DataFrame, draw: int = 100) -> DataFrame:
         .groupBy("bin_start").agg(F.sum(F.lit(1.0) - missed).alias("expected_genera_100"))
     return (per_bin.join(terms, "bin_start", "left")
             .select("bin_start", "n", "genera", "expected_genera_100"))
+
+
+def plate_diversity(enriched: DataFrame) -> DataFrame:
+    """Occurrences, genera and sites per palaeo-plate (with site fallback) and 10 Ma bin."""
+    rows = enriched.where(F.col("time_bin_start").isNotNull() & F.col("geoplate_id").isNotNull())
+    return rows.groupBy("geoplate_id", F.col("time_bin_start").alias("bin_start")).agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count_distinct(genus_of(F.col("taxon_name"))).alias("genera"),
+        F.count_distinct("collection_id").alias("sites"))
+
+
+def paleolatitude_bands(enriched: DataFrame, band: int = 10) -> DataFrame:
+    """Occurrences and genera per band of palaeo-latitude and 10 Ma bin, for latitudinal
+    diversity gradients through time."""
+    rows = enriched.where(F.col("time_bin_start").isNotNull() & F.col("paleo_latitude").isNotNull())
+    return rows.groupBy(bin_of(F.col("paleo_latitude"), band).alias("band_start"),
+                        F.col("time_bin_start").alias("bin_start")).agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count_distinct(genus_of(F.col("taxon_name"))).alias("genera"))
+
+
+def taxon_range_check(taxa: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per kept taxon with dated occurrences: its stated appearance range against the oldest
+    and youngest midpoints observed, flagging observations outside the stated range."""
+    observed = enriched.where(F.col("taxon_id").isNotNull() & F.col("midpoint_age_ma").isNotNull()) \
+        .groupBy("taxon_id").agg(F.max("midpoint_age_ma").alias("observed_oldest_ma"),
+                                 F.min("midpoint_age_ma").alias("observed_youngest_ma"),
+                                 F.count(F.lit(1)).alias("n_dated"))
+    stated = taxa.select("taxon_id", "taxon_name",
+                         F.col("first_appearance_early_ma").alias("stated_oldest_ma"),
+                         F.col("last_appearance_late_ma").alias("stated_youngest_ma"))
+    j = stated.join(observed, "taxon_id", "inner")
+    outside = F.coalesce(F.col("observed_oldest_ma") > F.col("stated_oldest_ma"), F.lit(False)) | \
+        F.coalesce(F.col("observed_youngest_ma") < F.col("stated_youngest_ma"), F.lit(False))
+    return j.select("taxon_id", "taxon_name", "stated_oldest_ma", "stated_youngest_ma",
+                    "observed_oldest_ma", "observed_youngest_ma", "n_dated", outside.alias("outside_range"))

@@ -37,6 +37,9 @@ CASES = [
     (jobs.occurrence_name_arrays, ref.OCCURRENCE_NAME_ARRAYS_SQL),
     (jobs.apply_sql_function, ref.APPLY_SQL_FUNCTION_SQL),
     (jobs.apply_aggregate_function, ref.APPLY_AGGREGATE_FUNCTION_SQL),
+    (jobs.plate_diversity, ref.PLATE_DIVERSITY_SQL),
+    (jobs.paleolatitude_bands, ref.PALEOLATITUDE_BANDS_SQL),
+    (jobs.taxon_range_check, ref.TAXON_RANGE_CHECK_SQL),
 ]
 
 
