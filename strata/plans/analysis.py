@@ -119,7 +119,7 @@ def interval_age_audit(enriched: DataFrame, geologic_time: DataFrame) -> DataFra
                              F.col("latest_age_ma").alias("interval_latest_age_ma"))
     e = enriched.where(F.col("midpoint_age_ma").isNotNull()) \
         .select("occurrence_id", "interval_id", "midpoint_age_ma")
-    joined = e.join(F.broadcast(g), e["interval_id"] == g["g_id"], "inner")
+    joined = e.join(g, e["interval_id"] == g["g_id"], "inner")
     mid = F.col("midpoint_age_ma")
     flag = F.coalesce(mid < F.col("interval_latest_age_ma"), F.lit(False)) | \
         F.coalesce(mid > F.col("interval_early_age_ma"), F.lit(False))

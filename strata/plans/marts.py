@@ -1,9 +1,10 @@
 """Published models: the geologic time dimension, the wide occurrence table, the opinion marts
 and the diversity curve.
 
-Lookups that have a fixed size (intervals and time scales, a few hundred rows) are broadcast
-explicitly. Lookups that grow with the data (publications, taxa) are plain left joins, so the
-adaptive planner picks a broadcast only after measuring the side at run time.
+No join carries a broadcast hint: Spark broadcasts a side only when its measured size is
+below the broadcast threshold (the fixed-size interval and time scale tables always are) and
+falls back to a shuffle join beyond it, which adaptive execution can still convert once it
+has measured the side at run time.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def mart_geologic_time(intervals: DataFrame, timescales: DataFrame) -> DataFrame
         F.col("latest_age_ma").alias("timescale_latest_age_ma"),
         F.col("reference_id").alias("timescale_reference_id"),
     )
-    joined = intervals.join(F.broadcast(ts), intervals["timescale_id"] == ts["s_timescale_id"], "left")
+    joined = intervals.join(ts, intervals["timescale_id"] == ts["s_timescale_id"], "left")
     shaped = joined.select(
         "interval_id", "interval_name", "interval_type", "parent_interval_id", "abbreviation",
         "color_hex", "early_age_ma", "latest_age_ma",
@@ -79,7 +80,7 @@ def mart_occurrences_extended(enriched: DataFrame, references: DataFrame,
     )
     e = enriched.alias("e")
     joined = (e.join(r, F.col("e.reference_id") == F.col("r_reference_id"), "left")
-               .join(F.broadcast(g), F.col("e.interval_id") == F.col("g_interval_id"), "left"))
+               .join(g, F.col("e.interval_id") == F.col("g_interval_id"), "left"))
     return joined.select(*[F.col(f"e.{c}") for c in ENRICHED_COLUMNS], *EXTENDED_EXTRA)
 
 
