@@ -26,20 +26,24 @@ DEFAULT_CHECK_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def check_unique_occurrence_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw occurrence ids that occur on more than one row."""
     return Q.check_unique(read_raw(spark, folder, "occurrences"), "oid")
 
 
 def check_not_null_parent(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged opinions without a parent taxon id, as whole rows."""
     return Q.check_not_null(Models(spark, folder).stg_taxonomic_opinions, "parent_taxon_id")
 
 
 def check_collection_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched occurrences whose site id is missing from the staged sites."""
     m = Models(spark, folder)
     return Q.check_relationships(m.int_occurrences_enriched, "collection_id",
                                  m.stg_collections, "collection_id")
 
 
 def check_accepted_environment(spark: SparkSession, folder: str) -> DataFrame:
+    """Site environments outside the accepted vocabulary, with row counts."""
     return Q.check_accepted_values(Models(spark, folder).stg_collections, "environment",
                                    ACCEPTED_ENVIRONMENTS)
 
@@ -58,10 +62,12 @@ def value_range_violations(enriched: DataFrame) -> DataFrame:
 
 
 def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative ages and out-of-range coordinates of enriched occurrences."""
     return value_range_violations(Models(spark, folder).int_occurrences_enriched)
 
 
 def age_order_violations(enriched: DataFrame) -> DataFrame:
+    """(test, occurrence and ages) for each failing age-order or midpoint test."""
     early, late, mid = F.col("early_age_ma"), F.col("latest_age_ma"), F.col("midpoint_age_ma")
     tests = F.array(
         F.when(F.coalesce(~(early >= late), F.lit(False)), F.lit("age_order")),
@@ -71,28 +77,34 @@ def age_order_violations(enriched: DataFrame) -> DataFrame:
 
 
 def check_age_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched occurrences with reversed ages or a negative midpoint."""
     return age_order_violations(Models(spark, folder).int_occurrences_enriched)
 
 
 def check_coordinate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of enriched occurrences with a longitude and with a latitude."""
     return Q.check_not_null_proportion(Models(spark, folder).int_occurrences_enriched,
                                        ["longitude", "latitude"], 0.8)
 
 
 def check_not_null_many(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per missing place or strata cell of the staged sites."""
     return Q.check_not_null_many(Models(spark, folder).stg_collections, STRATA_COLUMNS)
 
 
 def check_unique_many(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated site ids and repeated site names, each column on its own."""
     return Q.check_unique_many(Models(spark, folder).stg_collections,
                                ["collection_id", "collection_name"])
 
 
 def check_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the taxon-id uniqueness test: failures, warn and error."""
     return Q.check_summary(Q.check_unique(read_raw(spark, folder, "taxa"), "oid"))
 
 
 def check_summary_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per column of the multi-column not-null test."""
     return Q.check_summary_by_column(check_not_null_many(spark, folder))
 
 
@@ -105,6 +117,7 @@ def store_failures(violations: DataFrame, audit_table: str, warehouse: Warehouse
 
 
 def store_collection_link_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the orphaned site links in an audit table and judge from it."""
     return store_failures(check_collection_links(spark, folder), "audit_collection_links",
                           Warehouse(spark))
 
@@ -116,6 +129,7 @@ def opinion_feed_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_freshness(spark: SparkSession, folder: str, check_time=DEFAULT_CHECK_TIME) -> DataFrame:
+    """Latest landing time of the revision feed against the check time."""
     return Q.source_freshness(read_raw(spark, folder, "occurrence_revisions"), "fetched_at", check_time)
 
 
@@ -135,4 +149,5 @@ def report_over(models: Models, warehouse: Warehouse) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the models and run the 51 declared data tests, one row each."""
     return report_over(Models(spark, folder), Warehouse(spark))

@@ -57,11 +57,13 @@ def load_run(spark: SparkSession, parsed: DataFrame, endpoint: str, run_id: str
 
 
 def ingest_occurrence_pages(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Raw occurrences from one landed occurrence run; fails on an error page."""
     return load_run(spark, _parsed(spark, folder), "occs/list.json", run_id, None, Warehouse(spark))
 
 
 def ingest_collection_window(spark: SparkSession, folder: str, run_id: str | None = None,
                              window_offset: int = 0, window_limit: int = 1000) -> DataFrame:
+    """Raw sites from the first thousand records of one landed sites run."""
     return load_run(spark, _parsed(spark, folder), "colls/list.json", run_id,
                     (window_offset, window_offset + window_limit), Warehouse(spark))
 
@@ -128,11 +130,13 @@ def refresh_raw_tables(spark: SparkSession, pages: DataFrame, warehouse: Warehou
 
 
 def ingest_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all eight raw tables from each endpoint's latest landed run."""
     report, _ = refresh_raw_tables(spark, read_raw(spark, folder, "api_pages"), Warehouse(spark))
     return report
 
 
 def page_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failed page with its status and the error text it carries."""
     return P.page_errors(_parsed(spark, folder))
 
 

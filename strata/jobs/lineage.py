@@ -10,14 +10,17 @@ from strata.sources.tables import read_raw
 
 
 def taxon_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth, root and path of every taxon's classification chain."""
     links = G.parent_links(read_raw(spark, folder, "taxa"), "oid", "par")
     return G.lineage(spark, links, "taxon_id", "root_taxon_id")
 
 
 def interval_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth, top interval and path of every interval's parent chain."""
     links = G.parent_links(Models(spark, folder).mart_geologic_time, "interval_id", "parent_interval_id")
     return G.lineage(spark, links, "interval_id", "top_interval_id")
 
 
 def synonym_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every taxon's valid senior name through synonym opinions, with loops flagged."""
     return G.resolve_synonyms(spark, read_raw(spark, folder, "taxonomic_opinions"))

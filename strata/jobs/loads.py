@@ -31,6 +31,7 @@ LAST_RUN = dt.date(2026, 4, 1)
 
 
 def landing_date() -> Column:
+    """The calendar date a revision landed on."""
     return F.to_date("fetched_at")
 
 
@@ -40,11 +41,13 @@ def daily_batches(revisions: DataFrame) -> DataFrame:
 
 
 def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences with every landed revision appended, day by day."""
     target = read_raw(spark, folder, "occurrences")
     return W.incremental_append(target, daily_batches(read_raw(spark, folder, "occurrence_revisions")))
 
 
 def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences upserted with the daily revision batches on the occurrence id."""
     target = read_raw(spark, folder, "occurrences")
     batches = daily_batches(read_raw(spark, folder, "occurrence_revisions"))
     return W.incremental_merge(target, batches, "oid", batch_order=["land_date", "dmd", "fetched_at"])
@@ -61,6 +64,7 @@ def incremental_merge_with_predicate(spark: SparkSession, folder: str,
 
 
 def incremental_delete_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences with each day's revised ids deleted and the batch inserted."""
     target = read_raw(spark, folder, "occurrences")
     batches = daily_batches(read_raw(spark, folder, "occurrence_revisions"))
     return W.incremental_delete_insert(target, batches, "oid", batch_order="land_date")
@@ -71,12 +75,14 @@ def _slices(revisions: DataFrame) -> DataFrame:
 
 
 def overwrite_partitions_dynamic(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily landings loaded into event-day partitions, each batch replacing its days."""
     rows = _slices(read_raw(spark, folder, "occurrence_revisions")).withColumn("land_date", landing_date())
     empty = rows.select(*SLICE_COLUMNS, "event_day").limit(0)
     return W.overwrite_partitions_dynamic(empty, rows, ["event_day"], batch_order="land_date")
 
 
 def overwrite_partitions_static(spark: SparkSession, folder: str) -> DataFrame:
+    """Two listed months cleared and replaced by a later batch."""
     cut = dt.datetime(2025, 7, 1)
     rows = read_raw(spark, folder, "occurrence_revisions").select(
         *SLICE_COLUMNS, F.date_format("dmd", "yyyy-MM").alias("event_month"))
@@ -86,12 +92,14 @@ def overwrite_partitions_static(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_high_watermark(spark: SparkSession, folder: str, full_refresh: bool = False) -> DataFrame:
+    """The revision rows a run after the target's latest landing would load."""
     source = read_raw(spark, folder, "occurrence_revisions").select(*SLICE_COLUMNS)
     target = source.where(F.col("fetched_at") < ntz(dt.datetime(2025, 1, 1)))
     return W.incremental_high_watermark(source, target, "fetched_at", full_refresh)
 
 
 def evolve_schema(spark: SparkSession, folder: str, policy: str = "append_new_columns") -> DataFrame:
+    """The occurrence table's columns after taking in the revision feed's new columns."""
     target = read_raw(spark, folder, "occurrences")
     batch = read_raw(spark, folder, "occurrence_revisions")
     loaded = W.load_with_schema_change(target, batch, policy)
@@ -100,6 +108,7 @@ def evolve_schema(spark: SparkSession, folder: str, policy: str = "append_new_co
 
 
 def microbatch_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild May 2024's event-day slices from every landed row."""
     source = read_raw(spark, folder, "occurrence_revisions").select(*SLICE_COLUMNS)
     target = _slices(source.where(F.col("fetched_at") < ntz(dt.datetime(2024, 6, 1))))
     return backfill_slices(target, source, "dmd", "event_day", dt.date(2024, 5, 1), dt.date(2024, 6, 1))
@@ -130,24 +139,29 @@ def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_initial(spark: SparkSession, folder: str) -> DataFrame:
+    """First history versions of the occurrences tracked in January 2024."""
     first = _snapshots(spark, folder).where(F.col("run") == 0)
     return H.scd2_initial(first, "oid", TRACKED, "dmd")
 
 
 def scd2_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly type 2 history of occurrences by modification time."""
     return H.history_by_timestamp(_snapshots(spark, folder), "oid", TRACKED, "dmd")
 
 
 def scd2_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly type 2 history of occurrences by comparing tracked columns."""
     return H.history_by_check(_snapshots(spark, folder), "oid", TRACKED, run_time,
                               _months(FIRST_RUN, LAST_RUN))
 
 
 def scd2_invalidate_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly history that also closes occurrences missing from a run."""
     return H.history_by_check(_snapshots(spark, folder), "oid", TRACKED, run_time,
                               _months(FIRST_RUN, LAST_RUN), invalidate_deletes=True)
 
 
 def scd2_tombstones(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly history that records missing occurrences as deletion versions."""
     return H.history_by_check(_snapshots(spark, folder), "oid", TRACKED, run_time,
                               _months(FIRST_RUN, LAST_RUN), tombstones=True)

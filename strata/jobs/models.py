@@ -14,38 +14,47 @@ from strata.sinks.warehouse import Warehouse
 
 
 def stage_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw occurrences under readable names with the load stamp; every row kept."""
     return Models(spark, folder).stg_occurrences
 
 
 def stage_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sites under readable names with the load stamp; repeated sites kept."""
     return Models(spark, folder).stg_collections
 
 
 def stage_taxa(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw taxa renamed, one record per taxon id: the one with the highest reported count."""
     return Models(spark, folder).stg_taxa
 
 
 def stage_taxonomic_opinions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw taxonomic opinions under readable names with the load stamp."""
     return Models(spark, folder).stg_taxonomic_opinions
 
 
 def stage_occurrence_opinions(spark: SparkSession, folder: str) -> DataFrame:
+    """Opinions selected through occurrences, renamed; repeated opinions kept."""
     return Models(spark, folder).stg_occurrence_opinions
 
 
 def stage_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw publications under readable bibliographic names with the load stamp."""
     return Models(spark, folder).stg_references
 
 
 def stage_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw intervals renamed, one record per interval: the one in the lowest scale id."""
     return Models(spark, folder).stg_intervals
 
 
 def stage_timescales(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw time scales under readable names with the load stamp."""
     return Models(spark, folder).stg_timescales
 
 
 def occurrences_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences with their site and accepted taxon, midpoint age, 10 Ma bin and coordinates."""
     return Models(spark, folder).int_occurrences_enriched
 
 
@@ -54,26 +63,32 @@ def _publish(spark: SparkSession, folder: str, model: str) -> DataFrame:
 
 
 def mart_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the enriched occurrences as a table rebuilt in full; returns the stored rows."""
     return _publish(spark, folder, "mart_occurrences")
 
 
 def mart_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the staged publications as a table rebuilt in full."""
     return _publish(spark, folder, "mart_references")
 
 
 def mart_geologic_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the interval dimension with its time scale, one row per interval."""
     return _publish(spark, folder, "mart_geologic_time")
 
 
 def mart_occurrences_extended(spark: SparkSession, folder: str) -> DataFrame:
+    """Store enriched occurrences with publication, interval and scale columns."""
     return _publish(spark, folder, "mart_occurrences_extended")
 
 
 def mart_taxonomic_opinions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store opinions with their subject's classification and parent's name."""
     return _publish(spark, folder, "mart_taxonomic_opinions")
 
 
 def mart_occurrence_opinions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store occurrence-selected opinions with subject and parent taxa."""
     return _publish(spark, folder, "mart_occurrence_opinions")
 
 

@@ -45,16 +45,19 @@ GEOLOGIC_TIME_CONTRACT = T.StructType([
 
 
 def publish_view(spark: SparkSession, folder: str, full_refresh: bool = False) -> DataFrame:
+    """Publish the staged occurrences as a view; refuses to replace a table."""
     return S.publish_view(Warehouse(spark), Models(spark, folder).stg_occurrences, "stg_occurrences",
                           full_refresh)
 
 
 def publish_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staged publications as a table with column descriptions."""
     return S.publish_table(Warehouse(spark), Models(spark, folder).stg_references, "mart_references",
                            REFERENCE_DESCRIPTIONS)
 
 
 def publish_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Store enriched occurrences in bin-range partitions; rows per partition."""
     stored = S.publish_partitioned(Warehouse(spark), Models(spark, folder).int_occurrences_enriched,
                                    "occurrences_by_bin_range", "time_bin_start", 0, 4000, 100,
                                    ["phylum", "family", "genus"])
@@ -62,12 +65,14 @@ def publish_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_with_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the geologic time mart only if it meets its column contract."""
     return S.publish_with_contract(Warehouse(spark), Models(spark, folder).mart_geologic_time,
                                    "mart_geologic_time", GEOLOGIC_TIME_CONTRACT,
                                    not_null=["interval_id"], unique=["interval_id"])
 
 
 def refresh_table(spark: SparkSession, folder: str, full_refresh: bool = False) -> DataFrame:
+    """Keep a stored diversity curve, rebuilt only when missing or on full refresh."""
     models = Models(spark, folder)
     return S.refresh_table(Warehouse(spark), "mart_diversity_snapshot",
                            lambda: diversity_through_time(models.int_occurrences_enriched),
