@@ -62,10 +62,27 @@ def rebuild_slices(spark: SparkSession, batch: DataFrame, store: LandedStore, ou
      .option("partitionOverwriteMode", "dynamic").partitionBy(*store.slice_cols).parquet(output))
 
 
+def persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Run a micro-batch handler on a cached batch, so its several passes read the landed files
+    once; the cache is released when the handler ends."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                       checkpoint: str) -> None:
-    """Process every file present now, then stop; the checkpoint lets a later run resume."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Process every file present now, then stop; the checkpoint lets a later run resume.
+
+    Each micro-batch is cached while its handler runs (see `persisted`).
+    """
+    query = (stream.writeStream.foreachBatch(persisted(handler)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import ntz
+from strata.streaming.landed import run_to_completion
 
 _UNITS = {"day", "hour", "month", "year"}
 
@@ -71,6 +72,4 @@ def microbatch_stream(spark: SparkSession, landing: str, schema: T.StructType, o
         (rows.repartition(slice_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(slice_col).parquet(output))
 
-    query = (stream.writeStream.foreachBatch(rebuild).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_to_completion(stream, rebuild, checkpoint)
