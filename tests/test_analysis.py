@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.udf import normalize_name_value
 from strata.jobs import analysis as jobs
 from strata.jobs import models as model_jobs
-from strata.jobs import reference_sql as ref
+from strata.jobs import sql_statements as ref
 from tests.oracle import assert_same, duck
 
 CASES = [

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import checks
-from strata.jobs import reference_sql as ref
+from strata.jobs import sql_statements as ref
 from strata.operators import quality as Q
 from tests.oracle import assert_same, duck
 

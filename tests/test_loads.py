@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from strata.jobs import loads as jobs
-from strata.jobs import reference_sql as ref
+from strata.jobs import sql_statements as ref
 from strata.operators import incremental as W
 from tests.oracle import assert_same, duck, rows_of
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import models as jobs
-from strata.jobs import reference_sql as ref
+from strata.jobs import sql_statements as ref
 from strata.plans import marts, staging
 from strata.plans.enrich import occurrences_enriched
 from strata.plans.models import Models
