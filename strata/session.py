@@ -43,7 +43,21 @@ _LOCAL_DIRS: dict[int, str] = {}
 
 def work_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating one only for a local session."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        master = spark.conf.get("spark.master", "local")
+        if not str(master).startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        key = id(spark)
+        if key not in _LOCAL_DIRS:
+            _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="strata-")
+        return _LOCAL_DIRS[key]
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
