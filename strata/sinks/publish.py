@@ -49,13 +49,31 @@ def range_partition_key(value, start: int, end: int, interval: int):
             .otherwise(bucket.cast("string")))
 
 
-def publish_partitioned(warehouse: Warehouse, df: DataFrame, name: str, range_col: str, start: int,
-                        end: int, interval: int, cluster_by: Sequence[str],
-                        partition_col: str = "partition_key") -> DataFrame:
-    """Store `df` partitioned by integer ranges of `range_col`, rows clustered by `cluster_by`
-    inside each partition; returns the stored table."""
-    keyed = df.withColumn(partition_col, range_partition_key(range_col, start, end, interval))
-    laid_out = keyed.repartition(partition_col)
+_TIME_FORMATS = {"hour": "yyyyMMddHH", "day": "yyyyMMdd", "month": "yyyyMM", "year": "yyyy"}
+
+
+def time_partition_key(value, granularity: str = "day"):
+    """The time partition of a date or timestamp as text (e.g. '20240131' for a day, '202401'
+    for a month), or the NULL marker."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.date_format(col, _TIME_FORMATS[granularity]), F.lit(NULL_PARTITION))
+
+
+def publish_partitioned(warehouse: Warehouse, df: DataFrame, name: str, range_col: str,
+                        start: int = 0, end: int = 0, interval: int = 1,
+                        cluster_by: Sequence[str] = (), partition_col: str = "partition_key",
+                        granularity: str | None = None) -> DataFrame:
+    """Store `df` partitioned on `range_col` and clustered by `cluster_by` inside each partition;
+    returns the stored table.
+
+    Partitions are integer ranges [start, end) of width `interval`, or, with `granularity`
+    ('hour', 'day', 'month' or 'year'), calendar periods of a date or timestamp column. Rows
+    are shuffled once by partition so each partition is written by one task, then sorted by
+    the clustering columns.
+    """
+    key = (time_partition_key(range_col, granularity) if granularity
+           else range_partition_key(range_col, start, end, interval))
+    laid_out = df.withColumn(partition_col, key).repartition(partition_col)
     return warehouse.replace_table(laid_out, name, partition_by=[partition_col], sort_within=list(cluster_by))
 
 

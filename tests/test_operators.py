@@ -248,3 +248,19 @@ def test_predicate_merge_with_differing_target_rows(spark):
     # inserted, then b3 updates it. Key 2: b4 inserted (t3 never matches), b5 updates it.
     assert got == sorted([(1, 100.0, "b1"), (1, 10.0, "t2"), (1, 500.0, "b3"), (2, 5.0, "t3"),
                           (2, 1.0, "b5"), (3, None, "b6")])
+
+
+def test_partitioned_publish_by_range_and_time(spark, tmp_dir):
+    wh = Warehouse(spark, root=os.path.join(tmp_dir, "wh"))
+    df = spark.createDataFrame(
+        [(130, dt.datetime(2024, 1, 31, 5), "b"), (99, dt.datetime(2024, 2, 1), "a"), (None, None, "c"),
+         (4000, dt.datetime(2024, 2, 9), "d"), (-10, dt.datetime(2024, 2, 9), "e")],
+        "bin long, ts timestamp_ntz, g string")
+    by_range = P.partition_row_counts(P.publish_partitioned(wh, df, "by_range", "bin", 0, 4000, 100, ["g"]))
+    assert {r.partition_key: r.row_count for r in by_range.collect()} == {
+        "100": 1, "0": 1, "__NULL__": 1, "__UNPARTITIONED__": 2}
+    by_month = P.partition_row_counts(P.publish_partitioned(wh, df, "by_month", "ts", cluster_by=["g"],
+                                                            granularity="month"))
+    assert {r.partition_key: r.row_count for r in by_month.collect()} == {
+        "202401": 1, "202402": 3, "__NULL__": 1}
+    assert wh.read("by_range").count() == 5
