@@ -64,3 +64,17 @@ def age_span(early: Column, late: Column) -> Column:
 def apply_aggregate_function(df: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     """Group by `keys` and apply named user aggregates."""
     return df.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggregates.items()])
+
+
+def python_aggregate(fn: Callable[..., object], returns: str) -> Callable[..., Column]:
+    """A user aggregate written in Python over pandas Series (one call per group), for the
+    aggregates Spark's built-in functions cannot compose. Spark gathers each group's values
+    for the call, so prefer composed aggregates such as `age_span` where possible."""
+    return F.pandas_udf(fn, returns)
+
+
+def age_span_python(early: pd.Series, late: pd.Series) -> float | None:
+    """`age_span` as a Python aggregate: largest early minus smallest late, NULLs ignored."""
+    if early.dropna().empty or late.dropna().empty:
+        return None
+    return float(early.max() - late.min())

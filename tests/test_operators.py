@@ -264,3 +264,18 @@ def test_partitioned_publish_by_range_and_time(spark, tmp_dir):
     assert {r.partition_key: r.row_count for r in by_month.collect()} == {
         "202401": 1, "202402": 3, "__NULL__": 1}
     assert wh.read("by_range").count() == 5
+
+
+def test_python_aggregate_matches_composed_aggregate(spark, sf_small):
+    from strata.functions import udf
+    from strata.plans.models import Models
+
+    occ = Models(spark, sf_small).stg_occurrences.where(F.col("collection_id").isNotNull())
+    composed = {r.collection_id: r.age_span for r in occ.groupBy("collection_id").agg(
+        udf.age_span(F.col("early_age_ma"), F.col("latest_age_ma")).alias("age_span")).collect()}
+    span = udf.python_aggregate(udf.age_span_python, "double")
+    python = {r.collection_id: r.age_span for r in occ.groupBy("collection_id").agg(
+        span(F.col("early_age_ma"), F.col("latest_age_ma")).alias("age_span")).collect()}
+    assert composed.keys() == python.keys()
+    for k, v in composed.items():
+        assert (v is None and python[k] is None) or abs(v - python[k]) < 1e-9
