@@ -1,9 +1,9 @@
 """The project's 51 declared data tests, run as a handful of Spark jobs, one row per test.
 
 Row-level tests (not NULL, ranges, expressions, coverage) on one table share a single
-conditional aggregate, so each table is scanned once for all of them. Uniqueness tests are one
-grouped aggregate per table over the unpivoted key columns, and the relationship test is one
-anti join.
+conditional aggregate, so each table is scanned once for all of them. A key's not-null and
+unique tests come from one grouped aggregate on the key; the enriched table's two key columns
+are unpivoted into one grouped aggregate, and the relationship test is one anti join.
 """
 
 from __future__ import annotations
@@ -51,16 +51,29 @@ def _unique_tests(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
                     F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))
 
 
+def _key_tests(model: str, df: DataFrame, key: str) -> DataFrame:
+    """Not-null and unique tests of one key from a single grouped aggregate: the NULL group's
+    rows are the not-null failures, the other groups with more than one row the unique ones."""
+    groups = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = groups.agg(
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("_null"),
+        F.count(F.when(F.col("_k").isNotNull() & (F.col("_n") > 1), F.lit(1))).cast("long").alias("_dup"))
+    rows = F.array(
+        F.struct(F.lit(key).alias("column_name"), F.lit("not_null").alias("test_kind"), F.col("_null").alias("failures")),
+        F.struct(F.lit(key).alias("column_name"), F.lit("unique").alias("test_kind"), F.col("_dup").alias("failures")))
+    return counts.select(F.lit(model).alias("model"), F.inline(rows))
+
+
 def quality_report(models: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
     """Run every declared test; `models` maps model names to their (preferably stored) rows."""
     parts: list[DataFrame] = []
     for table in RAW_TABLES:
-        parts.append(_row_tests(table, raw[table], [("oid", "not_null", F.col("oid").isNull())]))
-    for table in ("occurrences", "collections"):
-        parts.append(_unique_tests(table, raw[table], ["oid"]))
+        if table in ("occurrences", "collections"):
+            parts.append(_key_tests(table, raw[table], "oid"))
+        else:
+            parts.append(_row_tests(table, raw[table], [("oid", "not_null", F.col("oid").isNull())]))
     for model, key in KEYED_MODELS:
-        parts.append(_row_tests(model, models[model], [(key, "not_null", F.col(key).isNull())]))
-        parts.append(_unique_tests(model, models[model], [key]))
+        parts.append(_key_tests(model, models[model], key))
     for model, key in NOT_NULL_ONLY:
         parts.append(_row_tests(model, models[model], [(key, "not_null", F.col(key).isNull())]))
 
