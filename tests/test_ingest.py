@@ -204,3 +204,69 @@ def test_conform_record_types(spark, odd_dir):
                     counts[f.name][1] += _convert(v, f.dataType) is not None
     got = {r.field: (r.present, r.converted, r.failed) for r in jobs.conform_record_types(spark, odd_dir).collect()}
     assert got == {k: (a, b, a - b) for k, (a, b) in counts.items()}
+
+
+def _pages_df(spark, bodies, statuses=None, size=2):
+    import datetime as dt
+
+    rows = []
+    for i, body in enumerate(bodies):
+        status = statuses[i] if statuses else 200
+        rows.append(("run:t", "occs/list.json", i * size, size, status, body, dt.datetime(2024, 1, 1, 0, 0, i)))
+    return spark.createDataFrame(rows, "run_id string, endpoint string, offset long, page_size long, "
+                                       "status int, body string, fetched_at timestamp_ntz")
+
+
+def _page(n, start=0):
+    # Made-up records: ids only.
+    return json.dumps({"records": [{"oid": f"occ:{start + i}"} for i in range(n)]})
+
+
+@pytest.mark.parametrize("bodies,expected", [
+    ([_page(2), _page(2, 2), _page(1, 4)], 5),
+    ([_page(2), _page(2, 2), _page(0)], 4),
+    ([_page(2), _page(1, 2), _page(2, 3)], 3),
+    ([json.dumps({"records": []})], 0),
+    (["{}"], 0),
+])
+def test_run_ends_at_first_short_page(spark, tmp_dir, bodies, expected):
+    from strata.sinks.warehouse import Warehouse
+    from strata.sources import api_pages as P
+
+    wh = Warehouse(spark, root=os.path.join(tmp_dir, "wh"))
+    before = wh.location("occurrences") if wh.exists("occurrences") else None
+    rows = jobs.load_run(spark, P.parse_pages(_pages_df(spark, bodies)), "occs/list.json", "run:t", None, wh)
+    assert rows.count() == expected
+    after = wh.location("occurrences") if wh.exists("occurrences") else None
+    assert (after != before) == (expected > 0)
+
+
+def test_failed_pages_stop_the_load(spark, tmp_dir):
+    from strata.sinks.warehouse import Warehouse
+    from strata.sources import api_pages as P
+
+    wh = Warehouse(spark, root=os.path.join(tmp_dir, "wh"))
+    before = wh.location("occurrences") if wh.exists("occurrences") else None
+    bad_json = _pages_df(spark, [_page(2), json.dumps({"errors": ["bad selector"]})], [200, 400])
+    with pytest.raises(FailedLoad, match="bad selector"):
+        jobs.load_run(spark, P.parse_pages(bad_json), "occs/list.json", "run:t", None, wh)
+    html = "<html>" + "x" * 600
+    bad_html = _pages_df(spark, [html], [502])
+    with pytest.raises(FailedLoad) as err:
+        jobs.load_run(spark, P.parse_pages(bad_html), "occs/list.json", "run:t", None, wh)
+    assert html[:500] in str(err.value) and html[:501] not in str(err.value)
+    assert (wh.location("occurrences") if wh.exists("occurrences") else None) == before
+
+
+def test_loose_number_types(spark, tmp_dir):
+    from strata.sinks.warehouse import Warehouse
+    from strata.sources import api_pages as P
+
+    body = json.dumps({"records": [{"oid": "a", "lng": "1.5"}, {"oid": "b", "lng": 2.5}, {"oid": "c"},
+                                   {"oid": "d", "lng": "east"}, {"oid": "e", "rnk": "3.0", "gpl": 1e3}]})
+    wh = Warehouse(spark, root=os.path.join(tmp_dir, "wh"))
+    rows = jobs.load_run(spark, P.parse_pages(_pages_df(spark, [body], size=10)), "occs/list.json",
+                         "run:t", None, wh)
+    got = {r.oid: (r.lng, r.rnk, r.gpl) for r in rows.collect()}
+    assert got == {"a": (1.5, None, None), "b": (2.5, None, None), "c": (None, None, None),
+                   "d": (None, None, None), "e": (None, 3, 1000)}

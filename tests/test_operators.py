@@ -279,3 +279,51 @@ def test_python_aggregate_matches_composed_aggregate(spark, sf_small):
     assert composed.keys() == python.keys()
     for k, v in composed.items():
         assert (v is None and python[k] is None) or abs(v - python[k]) < 1e-9
+
+
+def test_worked_examples_for_loads(spark):
+    from strata.operators import incremental as W
+
+    schema = "k long, v string, p string"
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, "c", "y"), (4, "d", None)], schema)
+    batch = spark.createDataFrame([(2, "B", "x"), (5, "E", None)], schema)
+
+    def kv(df):
+        return sorted(f"{r.k}:{r.v}" for r in df.collect())
+
+    assert kv(W.incremental_append(target, batch)) == ["1:a", "2:B", "2:b", "3:c", "4:d", "5:E"]
+    assert kv(W.incremental_merge(target, batch, "k")) == ["1:a", "2:B", "3:c", "4:d", "5:E"]
+    assert kv(W.incremental_delete_insert(target, batch, "k")) == ["1:a", "2:B", "3:c", "4:d", "5:E"]
+    one = batch.withColumn("n", F.lit(1))
+    assert kv(W.merge_with_predicate(target, one, "k", "n", lambda col: col("p") == "y")) == \
+        ["1:a", "2:B", "2:b", "3:c", "4:d", "5:E"]
+    assert kv(W.overwrite_partitions_dynamic(target, batch, ["p"])) == ["2:B", "3:c", "4:d", "5:E"]
+    assert kv(W.overwrite_partitions_static(target, batch, "p", ["y"])) == ["1:a", "2:B", "2:b", "4:d", "5:E"]
+
+
+def test_worked_examples_for_history(spark):
+    from strata.operators import history as H
+
+    t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+    schema = "k long, v string, updated_at timestamp_ntz"
+    first = spark.createDataFrame([(1, "a", t1), (2, "b", t1), (3, "c", t1)], schema)
+    second = spark.createDataFrame([(1, "A", t2), (2, "B", t1), (4, "d", t2)], schema)
+
+    def versions(strategy, **kw):
+        h = H.merge_run(None, first, "k", ["v"], t1, strategy, "updated_at", **kw)
+        h = H.merge_run(h, second, "k", ["v"], t3, strategy, "updated_at", **kw)
+        return sorted((r.k, r.v, r.dbt_valid_from, r.dbt_valid_to,
+                       r["dbt_is_deleted"] if "dbt_is_deleted" in r.asDict() else None) for r in h.collect())
+
+    assert versions("timestamp") == sorted([
+        (1, "a", t1, t2, None), (1, "A", t2, None, None), (2, "b", t1, None, None),
+        (3, "c", t1, None, None), (4, "d", t2, None, None)])
+    assert versions("check") == sorted([
+        (1, "a", t1, t3, None), (1, "A", t3, None, None), (2, "b", t1, t3, None),
+        (2, "B", t3, None, None), (3, "c", t1, None, None), (4, "d", t3, None, None)])
+    assert versions("timestamp", invalidate_deletes=True) == sorted([
+        (1, "a", t1, t2, None), (1, "A", t2, None, None), (2, "b", t1, None, None),
+        (3, "c", t1, t3, None), (4, "d", t2, None, None)])
+    assert versions("timestamp", tombstones=True) == sorted([
+        (1, "a", t1, t2, "False"), (1, "A", t2, None, "False"), (2, "b", t1, None, "False"),
+        (3, "c", t1, t3, "False"), (3, "c", t3, None, "True"), (4, "d", t2, None, "False")])
