@@ -45,7 +45,7 @@ def work_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating one only for a local session."""
     try:
         sc = spark.sparkContext
-    except Exception:
+    except (AttributeError, NotImplementedError):
         sc = None
     if sc is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)

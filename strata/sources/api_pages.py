@@ -79,7 +79,7 @@ def run_bounds(parsed: DataFrame, windows: Mapping[str, tuple[int, int]] | None
     first_gap = F.when(F.col("has_first") == 0, F.lit(0)).otherwise(F.col("first_gap"))
     limit_k = F.when(F.col("window_hi").isNotNull(),
                      F.floor((F.col("window_hi") - 1) / F.col("page_size")).cast("long"))
-    reach = F.least(*[c for c in (F.col("end_k"), limit_k) if c is not None])
+    reach = F.least(F.col("end_k"), limit_k)
     walked = F.least(reach, first_gap - 1)
     complete = reach.isNotNull() & (reach < first_gap)
     failed = F.col("first_failed_k").isNotNull() & (F.col("first_failed_k") <= walked)

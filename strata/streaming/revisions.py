@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ class EventTimeBound:
     def current(self):
         try:
             row = self.spark.read.parquet(self.path).first()
-        except Exception:
+        except AnalysisException:
             return None
         return row["high"] if row else None
 
@@ -65,7 +66,7 @@ def stream_latest_state(spark: SparkSession, landing_glob: str, output: str, che
             current = spark.read.parquet(output).join(touched, "bucket", "left_semi") \
                 .select(*REVISION_COLUMNS, "bucket")
             merged_input = current.unionByName(rows)
-        except Exception:
+        except AnalysisException:
             merged_input = rows
         merged = keep_first(merged_input, ["oid"], ["dmd", "fetched_at"], descending=True)
         staged = fresh_path(spark, "latest-state")
