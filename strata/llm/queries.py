@@ -17,6 +17,8 @@ from strata.llm.exact_dedup import group_equal_texts
 from strata.llm.language_id import identify_languages
 from strata.llm.packing import pack_documents
 from strata.llm.simhash_dedup import near_duplicates
+from strata.llm.substring_dedup import remove_repeated_words
+from strata.llm.suffix_dedup import remove_repeated_bytes
 from strata.llm.token_store import read_token_store, write_token_store
 from strata.session import fresh_path
 from strata.sources.tables import table_path
@@ -77,6 +79,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read(spark, folder, "documents"), tokenizer_path(), longest=4096, end_id=2).drop("ids")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in each document once passages of 50 words that earlier documents hold are removed."""
+    return remove_repeated_words(read(spark, folder, "documents"), window=50).drop("kept_text")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left in each document once strings of 100 bytes that stand earlier are removed."""
+    return remove_repeated_bytes(read(spark, folder, "documents"), window=100).drop("kept")
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, written to the bit-packed store and read back."""
     path = fresh_path(spark, "tokens")
