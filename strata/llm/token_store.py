@@ -71,22 +71,22 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        bits, block, docs, held, parts = bits_for(max(encoder.vocabulary, end_id + 1)), 0, [], [], []
+        bits, before, docs, held, parts = bits_for(max(encoder.vocabulary, end_id + 1)), 0, [], [], []
 
         def close() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(parts), "<u4")
             return pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([bits], pa.int32()), pa.array([len(ids)], pa.int64()),
+                [pa.array([before], pa.int64()), pa.array([bits], pa.int32()), pa.array([len(ids)], pa.int64()),
                  pa.array([docs], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.int64())),
                  pa.array([pack_ids(ids, bits)], pa.binary())],
-                ["block", "bits", "n_ids", "doc_ids", "doc_tokens", "packed"])
+                ["before", "bits", "n_ids", "doc_ids", "doc_tokens", "packed"])
 
         for batch in batches:
             for doc, encoded in zip(batch["doc_id"], encoder.encode_column(batch["text"])):
                 raw = encoded + closing
                 if docs and sum(held) + len(raw) // 4 > block_ids:
                     yield close()
-                    block, docs, held, parts = block + 1, [], [], []
+                    before, docs, held, parts = before + sum(held), [], [], []
                 docs.append(doc.as_py())
                 held.append(len(raw) // 4)
                 parts.append(raw)
@@ -94,7 +94,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
             yield close()
 
     ordered = rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    (ordered.mapInArrow(pack, "block int, bits int, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
+    (ordered.mapInArrow(pack, "before long, bits int, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
                               "packed binary")
      .withColumn("shard", F.spark_partition_id()).write.parquet(path))
 
@@ -102,12 +102,9 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Unpack a token store: doc_id, start (ids of all documents before it), n_tokens, ids_crc32, ids."""
     blocks = spark.read.parquet(path)
-    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("total"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_start"))
-    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("inside"))
-              .join(shards, "shard").select("shard", "block", (F.col("shard_start") + F.col("inside")).alias("start")))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = (blocks.groupBy("shard").agg(F.sum("n_ids").alias("total"))
+              .select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shard_start")))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,5 +121,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(crcs, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(ids.view("<i4")))],
                     ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
-    return blocks.join(starts, ["shard", "block"]).select("bits", "start", "doc_ids", "doc_tokens", "packed").mapInArrow(
+    # Two numbers per written partition: small enough to send to every task, so no block is moved.
+    placed = blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("before"))
+    return placed.select("bits", "start", "doc_ids", "doc_tokens", "packed").mapInArrow(
         unpack, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
