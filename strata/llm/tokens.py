@@ -34,6 +34,15 @@ class TextEncoder:
         probe = ("one", "two's", MARK, "three")
         self.by_word = (len(self.mark) == 4 and all(
             self._whole(space.join(probe)) == b"".join(map(self._whole, probe)) for space in (" ", "\n\n", "\t \r\n")))
+        # A tokenizer that ignores case needs one entry for all spellings of a word, but its special
+        # tokens are told apart by case.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self.any_case = all(self._whole(x.upper()) == self._whole(x) for x in (letters, *letters, "it's"))
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _words(self, text: bytes) -> list[bytes]:
+        small = text.lower() if self.any_case else text
+        return (text if any(token in small for token in self.special) else small).split()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
@@ -57,7 +66,7 @@ class TextEncoder:
         """The ids of each of some UTF-8 texts."""
         if not self.by_word:
             return [self._whole(text.decode()) for text in texts]
-        split = [text.split() for text in texts]
+        split = [self._words(text) for text in texts]
         new = set().union(*split).difference(self.words)
         self._learn(list(new))
         out = [b"".join(map(self.words.__getitem__, words)) for words in split]
