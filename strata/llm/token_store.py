@@ -63,7 +63,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
 
     Each block holds whole documents of about `block_ids` ids in all; a longer document makes a
     block of its own. `end_id` closes each document; null texts count as empty. Null ids come
-    first; rows with equal ids are ordered by text.
+    first; rows with equal ids are ordered by a hash of the text.
     """
     closing = np.array([end_id], "<u4").tobytes()
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"),
@@ -93,7 +93,9 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
         if docs:
             yield close()
 
-    ordered = rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Ranges are set from a sample of the sort key, which therefore holds no text.
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     (ordered.mapInArrow(pack, "before long, bits int, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
                               "packed binary")
      .withColumn("shard", F.spark_partition_id()).write.parquet(path))
