@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from strata.llm.text_arrays import mix
+from strata.llm.text_arrays import mix, stretch_hashes
 
-ROUNDS = 8
+ROUNDS = 6
 
 
 def _rounds(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -46,11 +46,12 @@ def _rounds(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def landmark_of_windows(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of `window` words, a name that the window determines, and where it starts.
+    """For each window of `window` words, a landmark that the window determines, and where it starts.
 
     Takes one 64-bit name per word. Of the names that depend on nothing outside the window, those of
     the latest round are taken, and of these the one with the smallest hash, so that neighbouring
-    windows mostly share it. Returns two arrays with an entry for each place where a window can start.
+    windows mostly share it. The landmark is a hash of all words that the name depends on. Returns two
+    arrays with an entry for each place where a window can start.
     """
     n = len(words)
     places = max(0, n - window + 1)
@@ -72,7 +73,7 @@ def landmark_of_windows(words: np.ndarray, window: int) -> tuple[np.ndarray, np.
             best[at_power] = np.minimum(rank[first[at_power]], rank[last[at_power] - (1 << power)])
             rank = np.minimum(rank[:-(1 << power)], rank[1 << power:])
         owner = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        landmark[chosen] = mix(names[owner] + np.uint64(step))
+        landmark[chosen] = stretch_hashes(words, low[owner], high[owner])
         start[chosen] = at[owner]
         todo = todo[~some]
     return landmark, start

@@ -9,10 +9,11 @@ a dozen words, whatever the number of copies, because each task settles copies o
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.text_arrays import mix
+from strata.session import fresh_path
 
 LOWEST_ID = -(1 << 63)
 STRETCHES = ("landmark long, stretch long, order_id long, text_key long, place long, n_windows long, settled boolean")
@@ -20,11 +21,18 @@ SPANS = "array<struct<place: bigint, n_windows: bigint>>"
 
 
 def keyed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, order_id (null ids lowest), text_key and text: rows that repeat an id keep apart by their text."""
+    """order_id (the id, null as the lowest), text_key and text: rows that repeat an id keep apart by their text.
+
+    All steps read the same three columns, so that Spark moves the texts once for all of them.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return documents.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(LOWEST_ID)).alias("order_id"),
-        F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LOWEST_ID)).alias("order_id"),
+                            F.xxhash64(text).alias("text_key"), text.alias("text"))
+
+
+def original_id(documents: DataFrame, id_col: str) -> Column:
+    """The id of a keyed text as it was in `documents`."""
+    return F.when(F.col("order_id") != LOWEST_ID, F.col("order_id")).cast(documents.schema[id_col].dataType).alias("doc_id")
 
 
 def settle_within_task(columns: dict[str, np.ndarray], same_document: bool) -> dict[str, np.ndarray]:
@@ -72,6 +80,13 @@ def mark_stretches(stretches: DataFrame, same_document: bool) -> DataFrame:
             .withColumn("unclear", ~F.col("repeated") & F.col("varied")))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read from there, so that their source is read once."""
+    path = fresh_path(rows.sparkSession, "stretches")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def spans_by_text(rows: DataFrame) -> DataFrame:
     """The spans (place, n_windows) of each text as one array; a text has no more of them than windows."""
     return rows.groupBy("order_id", "text_key").agg(F.collect_list(F.struct("place", "n_windows")).alias("spans"))

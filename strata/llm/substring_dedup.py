@@ -16,8 +16,10 @@ from strata.llm.repeats import (
     covered,
     keyed_texts,
     mark_stretches,
+    original_id,
     settle_within_task,
     spans_by_text,
+    stored,
 )
 from strata.llm.text_arrays import find_words, stretch_hashes, text_slices, word_hashes
 
@@ -98,10 +100,12 @@ def remove_repeated_words(documents: DataFrame, window: int = 50, id_col: str =
     texts = keyed_texts(documents, id_col, text_col)
     marked = mark_stretches(find_stretches(texts, window), same_document=False)
     key = ["order_id", "text_key"]
+    marked = stored(marked.where("repeated or unclear").select(*key, "place", "n_windows", "repeated", "unclear"))
     unclear = texts.join(spans_by_text(marked.where("unclear")), key)
     sure = marked.where("repeated").select(*key, "place", "n_windows")
     single = compare_windows(unclear.select(*key, "text", "spans"), window).select(*key, "place", "n_windows")
-    judged = texts.join(spans_by_text(sure.unionByName(single)), key, "left").select("doc_id", "text", "spans")
+    judged = texts.join(spans_by_text(sure.unionByName(single)), key, "left").select(
+        original_id(documents, id_col), "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

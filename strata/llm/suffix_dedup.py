@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.repeats import STRETCHES, covered, keyed_texts, mark_stretches, settle_within_task
+from strata.llm.repeats import (
+    STRETCHES,
+    covered,
+    keyed_texts,
+    mark_stretches,
+    original_id,
+    settle_within_task,
+    stored,
+)
 from strata.llm.suffix_collection import group_equal_windows
 from strata.llm.text_arrays import BYTE_VALUES, stretch_hashes, text_slices
 
@@ -151,13 +159,15 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 100, gram: int = G
     texts = keyed_texts(documents, id_col, text_col)
     marked = mark_stretches(find_stretches(texts, window, gram), same_document=True)
     key = ["order_id", "text_key"]
+    marked = stored(marked.where("repeated or unclear")
+                    .select("landmark", *key, "place", "n_windows", "repeated", "unclear"))
     doubtful = marked.where("unclear").groupBy(*key).agg(
         F.collect_list(F.struct("landmark", "place", "n_windows")).alias("spans"))
     unclear = texts.join(doubtful, key).select(*key, "text", "spans")
     later = compare_pieces(cut_pieces(unclear, window), window)
     spans = (marked.where("repeated").select(*key, "place", "n_windows").unionByName(later)
              .groupBy(*key).agg(F.collect_list(F.struct("place", "n_windows")).alias("spans")))
-    judged = texts.join(spans, key, "left").select("doc_id", "text", "spans")
+    judged = texts.join(spans, key, "left").select(original_id(documents, id_col), "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
