@@ -15,6 +15,7 @@ from strata.llm.chat_format import format_chats
 from strata.llm.decontamination import find_benchmark_items
 from strata.llm.exact_dedup import group_equal_texts
 from strata.llm.language_id import identify_languages
+from strata.llm.lm_scoring import score_texts
 from strata.llm.packing import pack_documents
 from strata.llm.simhash_dedup import near_duplicates
 from strata.llm.substring_dedup import remove_repeated_words
@@ -89,6 +90,13 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_bytes(read(spark, folder, "documents"), window=100).drop("kept")
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from six sevenths of them."""
+    documents = read(spark, folder, "documents")
+    return score_texts(documents, usable=~held_out(7, 2)).withColumn("held_out", held_out(7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, written to the bit-packed store and read back."""
     path = fresh_path(spark, "tokens")
