@@ -35,7 +35,7 @@ def find_stretches(texts: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             ids, keys = batch["order_id"].to_numpy(), batch["text_key"].to_numpy()
             found = []
-            for row, _, data, bounds in text_slices(batch["text"]):
+            for row, _, data, bounds in text_slices(batch["text"], 1_000_000):
                 starts, ends, firsts = find_words(data, bounds)
                 words = word_hashes(data, starts, ends)
                 landmark, at = landmark_of_windows(words, window)
@@ -69,7 +69,7 @@ def compare_windows(unclear: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             ids, keys, spans = batch["order_id"].to_numpy(), batch["text_key"].to_numpy(), batch["spans"].to_pylist()
             found = []
-            for row, _, data, bounds in text_slices(batch["text"]):
+            for row, _, data, bounds in text_slices(batch["text"], 1_000_000):
                 starts, ends, firsts = find_words(data, bounds)
                 words = word_hashes(data, starts, ends)
                 place = np.concatenate([np.arange(s["place"], s["place"] + s["n_windows"]) + first

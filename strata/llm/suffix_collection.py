@@ -40,6 +40,7 @@ class SuffixFiles:
         self.kinds = {"symbols": np.uint8, "shared": np.uint8 if window < 255 else np.uint16, "windows": np.int32}
         sizes = np.diff(bounds)
         self.first_window = np.cumsum(np.maximum(0, sizes - window + 1)) - np.maximum(0, sizes - window + 1)
+        self.turn = dict.fromkeys(self.kinds, 0)
         self.rows = self.texts
         first = np.where(sizes > 0, data[np.maximum(self.ends - 1, 0)], START).astype(np.uint8)
         first.tofile(self._file("symbols"))
@@ -53,8 +54,9 @@ class SuffixFiles:
                 np.full(self.rows, -1, np.int32).tofile(self._file("windows"))
             active, at = self._round(active, at, length)
 
-    def _file(self, name: str) -> str:
-        return os.path.join(self.folder, name)
+    def _file(self, name: str, coming: bool = False) -> str:
+        """The current file of a kind, or the one that the next round writes: two take turns, and only grow."""
+        return os.path.join(self.folder, f"{name}-{(self.turn[name] + coming) % 2}")
 
     def _round(self, active: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Put one more suffix of each active text, `length` symbols long, into its place.
@@ -136,7 +138,8 @@ class SuffixFiles:
         if changed is not None:
             order = np.argsort(changed)
             changed, changes = changed[order], changes[order]
-        with open(self._file(name), "rb") as old, open(self._file("next"), "wb") as new:
+        target = self._file(name, coming=True)
+        with open(self._file(name), "rb") as old, open(target, "r+b" if os.path.exists(target) else "wb") as new:
             for start in range(0, self.rows + len(place), PART):
                 size = min(PART, self.rows + len(place) - start)
                 until = int(np.searchsorted(place, start + size))
@@ -149,7 +152,7 @@ class SuffixFiles:
                     low, high = np.searchsorted(changed, [start, start + size])
                     part[changed[low:high] - start] = changes[low:high]
                 part.tofile(new)
-        os.replace(self._file("next"), self._file(name))
+        self.turn[name] += 1
 
     def equal_windows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(window numbers, group numbers) in sorted order: equal windows have the same group."""

@@ -23,8 +23,8 @@ from strata.llm.repeats import (
 from strata.llm.suffix_collection import group_equal_windows
 from strata.llm.text_arrays import BYTE_VALUES, stretch_hashes, text_slices
 
-GRAM = 24
-COLLECTION_BYTES = 3_000_000
+GRAM = 40
+COLLECTION_BYTES = 700_000
 PIECES = "landmark long, order_id long, text_key long, place long, n_windows long, piece binary"
 
 
@@ -48,7 +48,7 @@ def find_stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
         for batch in batches:
             ids, keys = batch["order_id"].to_numpy(), batch["text_key"].to_numpy()
             found = []
-            for row, _, data, bounds in text_slices(batch["text"]):
+            for row, _, data, bounds in text_slices(batch["text"], 1_000_000):
                 if len(data) < window:
                     continue
                 at, hashes = landmark_places(data, window, gram)
