@@ -23,8 +23,8 @@ BLOCK_CHARS = 2_000_000
 
 
 def plain(text: str) -> str:
-    """Lower case, with single spaces between words."""
-    return " ".join(text.lower().split())
+    """Without regard to case, with single spaces between words."""
+    return " ".join(text.casefold().split())
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -128,7 +128,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, edits: floa
                          item_text_col: str = "text") -> DataFrame:
     """Which documents hold which benchmark items: doc_id, item_id, edits, item_chars.
 
-    Texts are compared in lower case with single spaces. An item may differ by `edits` edits per
+    Texts are compared without regard to case, with single spaces. An item may differ by `edits` edits per
     character, rounded down. Items shorter than `least_chars` are common phrases rather than
     evidence, so they only count when they are a document's whole text. There is one row per
     document and item, with the best copy's edits; repeated document rows repeat it. Documents
