@@ -18,6 +18,7 @@ from strata.operators import history as H
 from strata.operators import incremental as W
 from strata.operators.dedup import keep_first
 from strata.schemas import OCCURRENCE_FIELDS
+from strata.sinks.warehouse import Warehouse
 from strata.sources.tables import read_raw
 from strata.streaming.microbatch import microbatch_backfill as backfill_slices
 from strata.streaming.microbatch import slice_of
@@ -99,11 +100,15 @@ def incremental_high_watermark(spark: SparkSession, folder: str, full_refresh: b
 
 
 def evolve_schema(spark: SparkSession, folder: str, policy: str = "append_new_columns") -> DataFrame:
-    """The occurrence table's columns after taking in the revision feed's new columns."""
-    target = read_raw(spark, folder, "occurrences")
+    """Load the revision feed into a stored occurrence table whose columns first follow the feed's.
+
+    Returns one row per column of the stored table.
+    """
+    warehouse = Warehouse(spark)
+    target = warehouse.replace_table(read_raw(spark, folder, "occurrences"), "evolving_occurrences")
     batch = read_raw(spark, folder, "occurrence_revisions")
-    loaded = W.load_with_schema_change(target, batch, policy)
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(loaded.schema.fields)]
+    stored = warehouse.replace_table(W.load_with_schema_change(target, batch, policy), "evolving_occurrences")
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(stored.schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
@@ -138,30 +143,44 @@ def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_snapshots(read_raw(spark, folder, "occurrence_revisions"))
 
 
+def _store_history(spark: SparkSession, name: str, past: DataFrame, runs: DataFrame, **options) -> DataFrame:
+    """Store the history of all past runs, then merge the latest run into the stored table."""
+    warehouse = Warehouse(spark)
+    stored = warehouse.replace_table(past, name)
+    latest = runs.where(F.col("run") == _months(FIRST_RUN, LAST_RUN))
+    at = dt.datetime.combine(LAST_RUN, dt.time())
+    return warehouse.replace_table(H.merge_run(stored, latest, "oid", TRACKED, at, **options), name)
+
+
+def _checked_history(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    last, runs = _months(FIRST_RUN, LAST_RUN), _snapshots(spark, folder)
+    past = H.history_by_check(runs.where(F.col("run") < last), "oid", TRACKED, run_time, last - 1, **options)
+    return _store_history(spark, name, past, runs, **options)
+
+
 def scd2_initial(spark: SparkSession, folder: str) -> DataFrame:
     """First history versions of the occurrences tracked in January 2024."""
     first = _snapshots(spark, folder).where(F.col("run") == 0)
-    return H.scd2_initial(first, "oid", TRACKED, "dmd")
+    return Warehouse(spark).replace_table(H.scd2_initial(first, "oid", TRACKED, "dmd"), "occurrence_history_start")
 
 
 def scd2_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly type 2 history of occurrences by modification time."""
-    return H.history_by_timestamp(_snapshots(spark, folder), "oid", TRACKED, "dmd")
+    last, runs = _months(FIRST_RUN, LAST_RUN), _snapshots(spark, folder)
+    past = H.history_by_timestamp(runs.where(F.col("run") < last), "oid", TRACKED, "dmd")
+    return _store_history(spark, "occurrence_history_by_time", past, runs, strategy="timestamp", updated_at="dmd")
 
 
 def scd2_check(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly type 2 history of occurrences by comparing tracked columns."""
-    return H.history_by_check(_snapshots(spark, folder), "oid", TRACKED, run_time,
-                              _months(FIRST_RUN, LAST_RUN))
+    return _checked_history(spark, folder, "occurrence_history")
 
 
 def scd2_invalidate_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly history that also closes occurrences missing from a run."""
-    return H.history_by_check(_snapshots(spark, folder), "oid", TRACKED, run_time,
-                              _months(FIRST_RUN, LAST_RUN), invalidate_deletes=True)
+    return _checked_history(spark, folder, "occurrence_history_closed", invalidate_deletes=True)
 
 
 def scd2_tombstones(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly history that records missing occurrences as deletion versions."""
-    return H.history_by_check(_snapshots(spark, folder), "oid", TRACKED, run_time,
-                              _months(FIRST_RUN, LAST_RUN), tombstones=True)
+    return _checked_history(spark, folder, "occurrence_history_deletions", tombstones=True)

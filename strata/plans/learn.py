@@ -64,38 +64,44 @@ def environment_classifier(collections: DataFrame, occurrences: DataFrame,
         .agg(F.sum("w").alias("evidence"))
     prior = math.log((float(priors["pm"] or 0) + smoothing) / (float(priors["pn"] or 0) + smoothing))
     scored = sites.join(scores, "collection_id", "left")
-    logit = F.greatest(F.least(F.lit(prior) + F.coalesce(F.col("evidence"), F.lit(0.0)), F.lit(50.0)),
-                       F.lit(-50.0))
+    logit = F.lit(prior) + F.coalesce(F.col("evidence"), F.lit(0.0))
     return scored.select("collection_id", "label", "in_holdout",
                          (F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).alias("p_marine"))
 
 
-def usable_ages(early: Column, late: Column, oldest: float = 550.0) -> Column:
-    """Both ages present, not negative, in order (early >= late) and not older than `oldest`."""
-    return (early.isNotNull() & late.isNotNull() & (late >= 0) & (early >= late) & (early <= oldest))
+def usable_ages(early: Column, late: Column) -> Column:
+    """Both ages present, not negative and in order (early >= late)."""
+    return early.isNotNull() & late.isNotNull() & (late >= 0) & (early >= late)
 
 
-def undated_age_estimate(enriched: DataFrame, oldest: float = 550.0) -> DataFrame:
+AGE_LEVELS = {"collection": "collection_id", "formation": "formation", "taxon": "taxon_id", "genus": "genus",
+              "family": "family", "order": "taxon_order", "class": "taxon_class", "phylum": "phylum"}
+
+
+def undated_age_estimate(enriched: DataFrame) -> DataFrame:
     """An age estimate for every occurrence without usable ages.
 
     The estimate is the mean midpoint of dated occurrences at the same site; failing that, in
-    the same formation; failing that, of the same taxon. `estimate_source` names the level
-    used and `support` the dated rows behind it; both are NULL when no level has any.
+    the same formation, of the same taxon, then of ever wider groups of taxa, and at last of all
+    dated occurrences. `estimate_source` names the level used and `support` the dated rows behind
+    it; the estimate is NULL only when no occurrence at all is dated.
     """
-    ok = usable_ages(F.col("early_age_ma"), F.col("latest_age_ma"), oldest)
-    dated = enriched.where(ok).select("collection_id", "formation", "taxon_id",
+    ok = usable_ages(F.col("early_age_ma"), F.col("latest_age_ma"))
+    dated = enriched.where(ok).select(*AGE_LEVELS.values(),
                                       ((F.col("early_age_ma") + F.col("latest_age_ma")) / 2).alias("mid"))
-    levels = [("collection", "collection_id"), ("formation", "formation"), ("taxon", "taxon_id")]
-    undated = enriched.where(~ok).select("occurrence_id", "collection_id", "formation", "taxon_id",
-                                         "early_age_ma", "latest_age_ma")
+    undated = enriched.where(~F.coalesce(ok, F.lit(False))).select(
+        "occurrence_id", *AGE_LEVELS.values(), "early_age_ma", "latest_age_ma")
     out = undated
-    for name, key in levels:
+    for name, key in AGE_LEVELS.items():
         stats = dated.where(F.col(key).isNotNull()).groupBy(key).agg(
             F.avg("mid").alias(f"{name}_age"), F.count(F.lit(1)).alias(f"{name}_n"))
         out = out.join(stats, key, "left")
-    age = F.coalesce(*[F.col(f"{n}_age") for n, _ in levels])
-    source = F.coalesce(*[F.when(F.col(f"{n}_age").isNotNull(), F.lit(n)) for n, _ in levels])
-    support = F.coalesce(*[F.when(F.col(f"{n}_age").isNotNull(), F.col(f"{n}_n")) for n, _ in levels])
+    everything = dated.agg(F.avg("mid").alias("all_age"), F.count(F.lit(1)).alias("all_n"))
+    out = out.join(F.broadcast(everything), F.lit(True), "left")  # one row
+    levels = [*AGE_LEVELS, "all"]
+    age = F.coalesce(*[F.col(f"{n}_age") for n in levels])
+    source = F.coalesce(*[F.when(F.col(f"{n}_age").isNotNull(), F.lit(n)) for n in levels])
+    support = F.coalesce(*[F.when(F.col(f"{n}_age").isNotNull(), F.col(f"{n}_n")) for n in levels])
     return out.select("occurrence_id", "collection_id", "taxon_id", "early_age_ma", "latest_age_ma",
                       age.alias("estimated_age_ma"), source.alias("estimate_source"),
                       support.cast("long").alias("support"))

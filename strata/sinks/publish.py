@@ -68,12 +68,12 @@ def publish_partitioned(warehouse: Warehouse, df: DataFrame, name: str, range_co
 
     Partitions are integer ranges [start, end) of width `interval`, or, with `granularity`
     ('hour', 'day', 'month' or 'year'), calendar periods of a date or timestamp column. Rows
-    are shuffled once by partition so each partition is written by one task, then sorted by
-    the clustering columns.
+    are shuffled once by partition, then sorted by the clustering columns; Spark splits a large
+    partition between several tasks, each writing a file of it.
     """
     key = (time_partition_key(range_col, granularity) if granularity
            else range_partition_key(range_col, start, end, interval))
-    laid_out = df.withColumn(partition_col, key).repartition(partition_col)
+    laid_out = df.withColumn(partition_col, key).hint("rebalance", partition_col)
     return warehouse.replace_table(laid_out, name, partition_by=[partition_col], sort_within=list(cluster_by))
 
 

@@ -34,11 +34,15 @@ class FailedLoad(RuntimeError):
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Distinct landed pages with the parsed body, its records and the record count."""
+    """Distinct landed pages with the parsed body, its records and the record count.
+
+    The count is 0 for a body without records and NULL for one that is no JSON, as when a
+    response was cut off.
+    """
     distinct = pages.dropDuplicates()
     doc = F.try_parse_json(F.col("body"))
     records = F.try_variant_get(doc, "$.records", "array<map<string,variant>>")
-    n = F.when(records.isNull(), F.lit(0)).otherwise(F.size(records)).cast("long")
+    n = F.when(doc.isNotNull(), F.coalesce(F.size(records), F.lit(0)).cast("long"))
     return distinct.select("run_id", "endpoint", "offset", "page_size", "status", "fetched_at",
                            "body", doc.alias("doc"), records.alias("records"), n.alias("n_records"))
 
@@ -49,18 +53,23 @@ def page_index(pages: DataFrame) -> DataFrame:
                                      "fetched_at", "n_records").distinct()
 
 
+def broken_page() -> Column:
+    """Pages that give no answer: a status other than 200, or a body that cannot be read."""
+    return (F.col("status") != 200) | F.col("n_records").isNull()
+
+
 def run_bounds(parsed: DataFrame, windows: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
     """Per run: where its walk stops and how it ends.
 
     `parsed` is `parse_pages` or `page_index` output. Columns: endpoint, run_id, page_size,
     started_at (fetch time of the offset-0 page),
     stop_k (last page index walked), complete (the walk reached an end page or covered the
-    window), failed (a page walked has a status other than 200), window_lo, window_hi.
+    window), failed (a page walked is broken), window_lo, window_hi.
     """
     grid = parsed.where((F.col("offset") % F.col("page_size")) == 0).select(
         *RUN_KEYS, "page_size", "status", "n_records", "fetched_at",
         (F.col("offset") / F.col("page_size")).cast("long").alias("k"))
-    terminal = (F.col("status") != 200) | (F.col("n_records") < F.col("page_size"))
+    terminal = broken_page() | (F.col("n_records") < F.col("page_size"))
     summary = grid.groupBy(*RUN_KEYS).agg(
         F.max("page_size").alias("page_size"),
         F.min(F.when(terminal, F.col("k"))).alias("end_k"),
@@ -70,7 +79,7 @@ def run_bounds(parsed: DataFrame, windows: Mapping[str, tuple[int, int]] | None
     successors = present.select(*RUN_KEYS, (F.col("k") + 1).alias("k"))
     gaps = successors.join(present, [*RUN_KEYS, "k"], "left_anti") \
         .groupBy(*RUN_KEYS).agg(F.min("k").alias("first_gap"))
-    failed_at = grid.where(F.col("status") != 200).groupBy(*RUN_KEYS) \
+    failed_at = grid.where(broken_page()).groupBy(*RUN_KEYS) \
         .agg(F.min("k").alias("first_failed_k"))
     window_rows = [(e, lo, hi) for e, (lo, hi) in (windows or {}).items()]
     win = parsed.sparkSession.createDataFrame(window_rows, "endpoint string, window_lo long, window_hi long")
@@ -123,10 +132,9 @@ def is_text(value: Column) -> Column:
 
 
 def text_of(value: Column) -> Column:
-    """The text of a string value; the JSON text of any other non-null value."""
-    return F.when(value.isNull() | (kind(value) == "VOID"), F.lit(None).cast("string")) \
-        .when(is_text(value), F.try_variant_get(value, "$", "string")) \
-        .otherwise(F.to_json(value))
+    """The text of a string value, the JSON text of a number, NULL for anything else."""
+    return F.when(is_text(value), F.try_variant_get(value, "$", "string")) \
+        .when(is_number(value), F.to_json(value))
 
 
 def numeric_text(value: Column) -> Column:
@@ -137,8 +145,9 @@ def numeric_text(value: Column) -> Column:
 
 
 def to_bigint(value: Column) -> Column:
-    dec = numeric_text(value).try_cast("decimal(38,9)")
-    whole = (dec == F.floor(dec)) & (dec >= F.lit(LONG_MIN)) & (dec <= F.lit(LONG_MAX))
+    dec, approximate = (numeric_text(value).try_cast(t) for t in ("decimal(38,9)", "double"))
+    # The decimal misses fractions beyond its ninth digit, the double those of very large numbers.
+    whole = (dec == F.floor(dec)) & (approximate == F.rint(approximate)) & (dec >= F.lit(LONG_MIN)) & (dec <= F.lit(LONG_MAX))
     return F.when(whole, dec.cast("long"))
 
 
@@ -167,7 +176,7 @@ def table_rows(records: DataFrame, table: str) -> DataFrame:
 # failures --------------------------------------------------------------------------------------
 def page_errors(parsed: DataFrame) -> DataFrame:
     """Every failed page with the errors and warnings it carries, or the start of a non-JSON body."""
-    failed = parsed.where(F.col("status") != 200)
+    failed = parsed.where(broken_page())
     errors = F.try_variant_get(F.col("doc"), "$.errors", "array<string>")
     warnings = F.try_variant_get(F.col("doc"), "$.warnings", "array<string>")
     return failed.select(
@@ -178,7 +187,7 @@ def page_errors(parsed: DataFrame) -> DataFrame:
 
 def failure_message(errors: DataFrame) -> str:
     """A readable reason for a failed load from a few rows of `page_errors`."""
-    parts = []
+    parts = [f"{errors.count()} failed page(s), the first of them"]
     for r in errors.orderBy("offset").limit(5).collect():
         detail = r["errors"] or r["body_prefix"] or ""
         parts.append(f"{r['endpoint']} {r['run_id']} offset {r['offset']}: status {r['status']} {detail}")

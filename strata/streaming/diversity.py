@@ -70,4 +70,5 @@ def stream_diversity_curve(spark: SparkSession, landing_glob: str, collections:
 
 
 def current_curve(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*DIVERSITY_COLUMNS).orderBy("bin_start")
+    stored = spark.read.parquet(output).withColumn("bin_start", F.col("bin_start").cast("long"))
+    return stored.select(*DIVERSITY_COLUMNS).orderBy("bin_start")

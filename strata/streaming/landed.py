@@ -58,7 +58,7 @@ def rebuild_slices(spark: SparkSession, batch: DataFrame, store: LandedStore, ou
     store.add(batch)
     touched = batch.select(*store.slice_cols).distinct()
     result = rebuild(store.rows(touched))
-    (result.repartition(*store.slice_cols).write.mode("overwrite")
+    (result.hint("rebalance", *store.slice_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*store.slice_cols).parquet(output))
 
 

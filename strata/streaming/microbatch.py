@@ -69,7 +69,7 @@ def microbatch_stream(spark: SparkSession, landing: str, schema: T.StructType, o
         rows = (landed.withColumn(slice_col, slice_of(F.col(event_time), batch_size))
                 .join(touched, slice_col, "left_semi")
                 .select(*keep, slice_col))
-        (rows.repartition(slice_col).write.mode("overwrite")
+        (rows.hint("rebalance", slice_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(slice_col).parquet(output))
 
     run_to_completion(stream, rebuild, checkpoint)

@@ -38,11 +38,13 @@ def stream_page_ingest(spark: SparkSession, landing_glob: str, output: str, quar
         touched = batch.select(*RUN_SLICE).distinct()
         records, failed = emitted_records(landed.rows(touched))
         for df, path in ((records, output), (failed.select(*PAGE_COLUMNS), quarantine)):
-            (df.repartition(*RUN_SLICE).write.mode("overwrite")
+            (df.hint("rebalance", *RUN_SLICE).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*RUN_SLICE).parquet(path))
 
     run_to_completion(stream, handle, checkpoint)
 
 
-def emitted(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("run_id", "endpoint", F.col("position").cast("long"), "oid")
+def emitted(spark: SparkSession, output: str, quarantine: str) -> DataFrame:
+    """Records of complete, clean runs; a run emitted before one of its pages failed is held back."""
+    failed = spark.read.schema(PAGES).parquet(quarantine).select(*RUN_SLICE).distinct()
+    return spark.read.parquet(output).join(failed, RUN_SLICE, "left_anti").select("run_id", "endpoint", F.col("position").cast("long"), "oid")

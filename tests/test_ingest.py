@@ -270,3 +270,46 @@ def test_loose_number_types(spark, tmp_dir):
     got = {r.oid: (r.lng, r.rnk, r.gpl) for r in rows.collect()}
     assert got == {"a": (1.5, None, None), "b": (2.5, None, None), "c": (None, None, None),
                    "d": (None, None, None), "e": (None, 3, 1000)}
+
+
+def test_a_cut_off_page_fails_the_load(spark, tmp_dir):
+    from strata.sinks.warehouse import Warehouse
+    from strata.sources import api_pages as P
+
+    wh = Warehouse(spark, root=os.path.join(tmp_dir, "wh"))
+    before = wh.location("occurrences") if wh.exists("occurrences") else None
+    # Made-up pages, the second one deliberately cut off.
+    pages = _pages_df(spark, [_page(2), _page(2, 2)[:-9], _page(1, 4)])
+    with pytest.raises(FailedLoad, match="1 failed page"):
+        jobs.load_run(spark, P.parse_pages(pages), "occs/list.json", "run:t", None, wh)
+    assert (wh.location("occurrences") if wh.exists("occurrences") else None) == before
+
+
+def test_values_that_fit_no_declared_type_become_null(spark):
+    from pyspark.sql import functions as F
+
+    from strata.sources import api_pages as P
+
+    # Made-up values: only text and numbers are text, only whole numbers are whole.
+    texts = {'"a"': "a", "7": "7", "true": None, "[1,2]": None, '{"a":1}': None, "null": None}
+    wholes = {"12": 12, '"12.0"': 12, "12.00000000001": None, "12.5": None, "true": None, "1e3": 1000,
+              "9223372036854775807": 9223372036854775807}
+    for cases, convert in ((texts, P.text_of), (wholes, P.to_bigint)):
+        rows = spark.createDataFrame([(k,) for k in cases], "body string")
+        got = {r[0]: r[1] for r in rows.select("body", convert(F.parse_json("body"))).collect()}
+        assert got == cases
+
+
+def test_a_run_that_fails_after_it_was_emitted_is_held_back(spark, tmp_dir):
+    from strata.streaming import pages as S
+
+    def run():
+        S.stream_page_ingest(spark, f"{tmp_dir}/landing/*", *(f"{tmp_dir}/{x}" for x in ("out", "held", "store", "seen")))
+        return S.emitted(spark, f"{tmp_dir}/out", f"{tmp_dir}/held").count()
+
+    _pages_df(spark, [_page(2), _page(1, 2)]).write.parquet(f"{tmp_dir}/landing/a")
+    assert run() == 3
+    failed = _pages_df(spark, [_page(2), "<html>"], [200, 502]).where("status = 502")
+    failed.write.parquet(f"{tmp_dir}/landing/b")
+    assert run() == 0
+    assert spark.read.parquet(f"{tmp_dir}/held").count() == 3

@@ -117,9 +117,10 @@ def test_age_estimates_beat_global_mean_on_held_out_rows(spark, sf_mid):
     blanked = enriched.withColumn("early_age_ma", F.when(ok & hide, F.lit(None)).otherwise(F.col("early_age_ma")))
     est = M.undated_age_estimate(blanked).join(truth, "occurrence_id").toPandas()
     mean_age = enriched.where(ok & ~hide).agg(F.avg("midpoint_age_ma")).first()[0]
-    est = est.dropna(subset=["estimated_age_ma"])
+    assert est["estimated_age_ma"].notna().all()
     model_error = (est["estimated_age_ma"] - est["truth"]).abs().mean()
     baseline_error = (mean_age - est["truth"]).abs().mean()
     assert len(est) > 100 and model_error < 0.5 * baseline_error
     every = M.undated_age_estimate(enriched)
-    assert every.count() == enriched.where(~ok).count()
+    assert every.count() == enriched.where(~F.coalesce(ok, F.lit(False))).count()
+    assert every.where(ok | F.col("estimated_age_ma").isNull()).count() == 0

@@ -172,6 +172,22 @@ def test_evolve_schema_policies(spark, sf_small):
     assert [(f.name, f.dataType.simpleString()) for f in synced.fields] == [("k", "bigint"), ("w", "double")]
 
 
+@pytest.mark.parametrize("policy, added", [("ignore", 0), ("append_new_columns", 3)])
+def test_evolved_table_holds_the_batch(spark, sf_small, policy, added):
+    old, batch = (jobs.read_raw(spark, sf_small, t) for t in ("occurrences", "occurrence_revisions"))
+    jobs.evolve_schema(spark, sf_small, policy)
+    stored = spark.table("evolving_occurrences")
+    assert len(stored.columns) == len(old.columns) + added
+    assert stored.count() == old.count() + batch.count()
+    if added:
+        assert stored.where("dmd IS NULL").count() == old.count()
+
+
+def test_history_is_stored(spark, sf_small):
+    returned = jobs.scd2_check(spark, sf_small)
+    assert spark.table("occurrence_history").count() == returned.count() > 0
+
+
 def test_merge_rejects_both_column_lists(spark):
     t = spark.createDataFrame([(1, "a")], "k int, v string")
     with pytest.raises(ValueError):
