@@ -25,7 +25,7 @@ class TextEncoder:
     integers in a `bytes` object.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.remembered = remembered
