@@ -19,14 +19,14 @@ from strata.llm.queries import read, tokenizer_path
 from strata.llm.simhash_dedup import near_duplicates
 from strata.session import fresh_path
 
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language stays unclear."""
+    """Drop documents whose language cannot be determined because they hold no letter.
+
+    A low score is no reason to drop a document: it is mostly a matter of few words.
+    """
     found = docs.select(F.struct("*").alias("doc"), language_column(docs).alias("found"))
-    clear = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(clear).select("doc.*")
+    return found.where(F.col("found.lang") != UNDETERMINED).select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
