@@ -31,7 +31,10 @@ def landed_stream(spark: SparkSession, landing_glob: str, schema: T.StructType,
 
 
 class LandedStore:
-    """Rows landed so far, stored under `path` and partitioned by the output slice columns."""
+    """Rows landed so far, stored under `path` and partitioned by the output slice columns.
+
+    `add` comes before `rows`: the stored rows are read with the schema they were added with.
+    """
 
     def __init__(self, spark: SparkSession, path: str, slice_cols: Sequence[str],
                  identity: Sequence[str] | None = (FILE, ROW)):
@@ -39,16 +42,25 @@ class LandedStore:
         self.path = path.rstrip("/")
         self.slice_cols = list(slice_cols)
         self.identity = list(identity) if identity else None
+        self.schema: T.StructType | None = None
 
     def add(self, rows: DataFrame) -> None:
+        self.schema = rows.schema
         rows.write.mode("append").partitionBy(*self.slice_cols).parquet(self.path)
 
     def rows(self, touched: DataFrame | None = None) -> DataFrame:
         """Distinct landed rows (by their identity columns, or whole rows when there are none),
-        optionally only of the touched slices."""
-        stored = self.spark.read.parquet(self.path)
+        optionally only of the touched slices.
+
+        Each slice is a folder, so those of one micro-batch are few enough to name in a filter;
+        the filter prunes the scan to their folders, and a NULL slice matches itself.
+        """
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
         if touched is not None:
-            stored = stored.join(touched, self.slice_cols, "left_semi")
+            wanted = touched.select(*self.slice_cols).distinct().collect()
+            types = {c: self.schema[c].dataType for c in self.slice_cols}
+            keys = [F.struct(*[F.lit(r[c]).cast(types[c]).alias(c) for c in self.slice_cols]) for r in wanted]
+            stored = stored.where(F.struct(*self.slice_cols).isin(*keys) if keys else F.lit(False))
         return stored.dropDuplicates(self.identity) if self.identity else stored.dropDuplicates()
 
 

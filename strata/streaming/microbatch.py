@@ -3,9 +3,9 @@
 A slice is rebuilt from all rows landed so far for its event time, so late rows reach their
 slice and replaying a file cannot duplicate rows. `microbatch_stream` drives the same rebuild
 from newly landed files with Structured Streaming: each micro-batch names the slices it
-touches, and those slices are recomputed from the landing folder and written with dynamic
-partition overwrite, so a restart from the checkpoint or a replayed file converges to the
-same table.
+touches, and those slices are recomputed from the landed rows, stored by slice, and written with
+dynamic partition overwrite, so a restart from the checkpoint or a replayed file converges to
+the same table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import ntz
-from strata.streaming.landed import run_to_completion
+from strata.streaming.landed import (FILE, ROW, LandedStore, landed_stream, rebuild_slices,
+                                     run_to_completion)
 
 _UNITS = {"day", "hour", "month", "year"}
 
@@ -49,27 +50,21 @@ def microbatch_backfill(target: DataFrame, source: DataFrame, event_time: str, s
 
 
 def microbatch_stream(spark: SparkSession, landing: str, schema: T.StructType, output: str,
-                      checkpoint: str, event_time: str, slice_col: str = "event_day",
+                      store: str, checkpoint: str, event_time: str, slice_col: str = "event_day",
                       batch_size: str = "day", columns: list[str] | None = None,
                       max_files_per_trigger: int | None = None) -> None:
     """Keep a slice-partitioned Parquet table at `output` current from files landing in `landing`.
 
     Runs until the files present have been processed (available-now trigger). Each
-    micro-batch rebuilds the slices it touched from every file landed so far.
+    micro-batch adds its rows to `store`, partitioned by slice, and rebuilds the slices it
+    touched from there, so no micro-batch reads the whole landing folder.
     """
     keep = columns or [f.name for f in schema.fields]
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(landing)
-
-    def rebuild(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(slice_of(F.col(event_time), batch_size).alias(slice_col)).distinct()
-        landed = spark.read.schema(schema).parquet(landing)
-        rows = (landed.withColumn(slice_col, slice_of(F.col(event_time), batch_size))
-                .join(touched, slice_col, "left_semi")
-                .select(*keep, slice_col))
-        (rows.hint("rebalance", slice_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(slice_col).parquet(output))
-
-    run_to_completion(stream, rebuild, checkpoint)
+    stream = landed_stream(spark, landing, schema, max_files_per_trigger)
+    landed = LandedStore(spark, store, [slice_col])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*keep, slice_of(F.col(event_time), batch_size).alias(slice_col), FILE, ROW)
+        rebuild_slices(spark, rows, landed, output, lambda stored: stored.drop(FILE, ROW))
+
+    run_to_completion(stream, handle, checkpoint)

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,40 +12,45 @@ from pyspark.sql import types as T
 from strata.functions.dates import ntz
 from strata.operators.dedup import keep_first
 from strata.schemas import RAW_SCHEMAS
-from strata.session import fresh_path
 from strata.streaming.landed import (FILE, ROW, LandedStore, hash_bucket, landed_stream,
                                      rebuild_slices, run_to_completion)
 
 REVISIONS = RAW_SCHEMAS["occurrence_revisions"]
 REVISION_COLUMNS = [f.name for f in REVISIONS.fields]
+STATE = T.StructType([*REVISIONS.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
 
 
 class EventTimeBound:
-    """The largest event time seen so far, kept in a one-row table beside the output, and the
-    lateness bound it implies: rows older than it minus `lateness` are dropped."""
+    """The largest event time of each micro-batch, kept beside the output, and the lateness bound
+    they imply: rows older than the largest of earlier batches minus `lateness` are dropped.
+
+    A batch that runs again after a failure sees the same earlier batches, so it admits the same rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, lateness: dt.timedelta):
         self.spark, self.path, self.lateness = spark, path, lateness
 
-    def current(self):
-        try:
-            row = self.spark.read.parquet(self.path).first()
-        except AnalysisException:
-            return None
-        return row["high"] if row else None
-
-    def admit(self, batch: DataFrame, event_time: str) -> DataFrame:
-        high = self.current()
-        if high is None:
+    def admit(self, batch: DataFrame, batch_id: int, event_time: str) -> DataFrame:
+        if batch_id == 0:
             return batch
-        return batch.where(F.col(event_time) >= ntz(high - self.lateness))
+        seen = self.spark.read.schema("high timestamp_ntz, batch long").parquet(self.path)
+        high = seen.where(F.col("batch") < batch_id).agg(F.max("high").alias("high")).first()["high"]
+        return batch if high is None else batch.where(F.col(event_time) >= ntz(high - self.lateness))
+
+    def advance(self, batch: DataFrame, batch_id: int, event_time: str) -> None:
+        batch.agg(F.max(event_time).alias("high")).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def advance(self, batch: DataFrame, event_time: str) -> None:
-        seen = batch.agg(F.max(event_time).alias("m")).first()["m"]
-        high = self.current()
-        new = max([v for v in (high, seen) if v is not None], default=None)
-        if new is not None and new != high:
-            self.spark.createDataFrame([(new,)], "high timestamp_ntz").write.mode("overwrite").parquet(self.path)
+
+def latest_state(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The state table as of its last micro-batch, or as of the last one `before` a given batch.
+
+    Every batch stores new versions of the buckets it touched; a bucket's newest version counts.
+    """
+    stored = spark.read.schema(STATE).parquet(output)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
+    newest = stored.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return stored.join(newest, ["bucket", "batch"], "left_semi").select(*REVISION_COLUMNS, "bucket")
 
 
 def stream_latest_state(spark: SparkSession, landing_glob: str, output: str, checkpoint: str,
@@ -54,25 +58,20 @@ def stream_latest_state(spark: SparkSession, landing_glob: str, output: str, che
     """Upsert each landed revision into a state table holding, per oid, the record with the
     greatest dmd, then fetched_at. Late-landing older edits never overwrite newer ones.
 
-    The state table is partitioned by a hash bucket of oid; a micro-batch rewrites only the
-    buckets it touches, merged from their current state and the new rows.
+    The state is partitioned by a hash bucket of oid. A micro-batch merges its rows into the
+    buckets they fall in and stores these as new versions, in a folder of its own, so a failure
+    while writing leaves the versions before it whole. `latest_state` reads the result. The
+    output belongs to one checkpoint; choose `buckets` so that one of them is a few files.
     """
     stream = landed_stream(spark, landing_glob, REVISIONS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*REVISION_COLUMNS, hash_bucket(F.col("oid"), buckets).alias("bucket"))
-        touched = rows.select("bucket").distinct()
-        try:
-            current = spark.read.parquet(output).join(touched, "bucket", "left_semi") \
-                .select(*REVISION_COLUMNS, "bucket")
-            merged_input = current.unionByName(rows)
-        except AnalysisException:
-            merged_input = rows
-        merged = keep_first(merged_input, ["oid"], ["dmd", "fetched_at"], descending=True)
-        staged = fresh_path(spark, "latest-state")
-        merged.write.partitionBy("bucket").parquet(staged)
-        (spark.read.parquet(staged).select(*REVISION_COLUMNS, "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(output))
+        if batch_id > 0:
+            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+            rows = rows.unionByName(latest_state(spark, output, batch_id).where(F.col("bucket").isin(touched)))
+        merged = keep_first(rows, ["oid"], ["dmd", "fetched_at"], descending=True)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{output.rstrip('/')}/batch={batch_id}")
 
     run_to_completion(stream, upsert, checkpoint)
 
@@ -94,10 +93,10 @@ def stream_daily_edit_counts(spark: SparkSession, landing_glob: str, output: str
             F.count_distinct("tid").alias("taxa"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        admitted = bound.admit(batch, "dmd")
+        admitted = bound.admit(batch, batch_id, "dmd")
         rows = admitted.select("oid", "tid", "dmd", F.to_date("dmd").alias("day"), FILE, ROW)
         rebuild_slices(spark, rows, landed, output, rebuild)
-        bound.advance(admitted, "dmd")
+        bound.advance(admitted, batch_id, "dmd")
 
     run_to_completion(stream, handle, checkpoint)
 
@@ -154,10 +153,10 @@ def stream_edit_sessions(spark: SparkSession, landing_glob: str, output: str, st
         return sessions(rows, gap).withColumn("bucket", hash_bucket(F.col("oid"), buckets))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        admitted = bound.admit(batch, "dmd")
+        admitted = bound.admit(batch, batch_id, "dmd")
         rows = admitted.select("oid", "dmd", hash_bucket(F.col("oid"), buckets).alias("bucket"), FILE, ROW)
         rebuild_slices(spark, rows, landed, output, rebuild)
-        bound.advance(admitted, "dmd")
+        bound.advance(admitted, batch_id, "dmd")
 
     run_to_completion(stream, handle, checkpoint)
 
