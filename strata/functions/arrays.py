@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -21,8 +21,3 @@ def array_append(a: Column, x: Column) -> Column:
 
 def array_concat(a: Column, b: Column) -> Column:
     return F.concat(a, b)
-
-
-def derive_array_columns(df: DataFrame, spec: Mapping[str, Column]) -> DataFrame:
-    """Add array columns in one projection."""
-    return df.withColumns(dict(spec))

@@ -26,8 +26,3 @@ def conform_types(df: DataFrame, schema: T.StructType, safe: bool = True) -> Dat
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
-
-
-def cast_bool_to_text(column: str) -> F.Column:
-    """A boolean as the text 'true' or 'false'."""
-    return F.col(column).cast("string")

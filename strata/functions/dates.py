@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -83,11 +82,6 @@ def dateadd(part: str, n: int, x: Column) -> Column:
     return ts + F.make_dt_interval(secs=F.lit(seconds))
 
 
-def derive_date_columns(df: DataFrame, spec: Mapping[str, Column]) -> DataFrame:
-    """Add calendar columns in one projection."""
-    return df.withColumns(dict(spec))
-
-
 def revision_calendar_columns(dmd: Column, fetched_at: Column) -> dict[str, Column]:
     """Date, month start, Sunday week start, month end and landing delay of an edit."""
     return {

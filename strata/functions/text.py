@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -39,11 +38,6 @@ def text_hash(s: Column) -> Column:
     return F.md5(s.cast("string"))
 
 
-def derive_text_columns(df: DataFrame, spec: Mapping[str, Column]) -> DataFrame:
-    """Add text columns in one projection."""
-    return df.withColumns(dict(spec))
-
-
 def identified_name_parts(name: Column) -> dict[str, Column]:
     """Words, length, position of 'cf.' and content hash of an identified name."""
     return {

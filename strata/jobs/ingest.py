@@ -6,12 +6,14 @@ no records is left as it was.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.schemas import ENDPOINT_TABLES, RAW_SCHEMAS, WINDOWED_ENDPOINTS
 from strata.session import fresh_path
-from strata.sinks.warehouse import Warehouse
+from strata.sinks.warehouse import Warehouse, load_raw
 from strata.sources import api_pages as P
 from strata.sources.tables import read_raw
 
@@ -31,8 +33,9 @@ def pick_run(bounds: DataFrame, endpoint: str, run_id: str | None) -> str | None
 
 
 def load_run(spark: SparkSession, parsed: DataFrame, endpoint: str, run_id: str | None,
-             window: tuple[int, int] | None, warehouse: Warehouse) -> DataFrame:
-    """Typed records of one run; the raw table is replaced when the run brought records.
+             window: tuple[int, int] | None, warehouse: Warehouse, disposition: str = "replace") -> DataFrame:
+    """Typed records of one run, loaded into the raw table: by default the table is replaced when
+    the run brought records (see `load_raw` for the other dispositions).
 
     Raises `FailedLoad` (writing nothing) when a page the run needs has failed.
     """
@@ -51,14 +54,17 @@ def load_run(spark: SparkSession, parsed: DataFrame, endpoint: str, run_id: str
         errors = P.page_errors(scoped.where(F.col("run_id") == chosen))
         raise P.FailedLoad(P.failure_message(errors))
     rows = P.table_rows(P.run_records(scoped.where(F.col("run_id") == chosen), mine), table)
-    if not rows.isEmpty():
-        warehouse.replace_table(rows.drop("position"), table)
+    staged = fresh_path(spark, "run-rows")
+    rows.write.parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged)
+    load_raw(warehouse, rows.drop("position"), table, disposition)
     return rows
 
 
-def ingest_occurrence_pages(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def ingest_occurrence_pages(spark: SparkSession, folder: str, run_id: str | None = None,
+                            disposition: str = "replace") -> DataFrame:
     """Raw occurrences from one landed occurrence run; fails on an error page."""
-    return load_run(spark, _parsed(spark, folder), "occs/list.json", run_id, None, Warehouse(spark))
+    return load_run(spark, _parsed(spark, folder), "occs/list.json", run_id, None, Warehouse(spark), disposition)
 
 
 def ingest_collection_window(spark: SparkSession, folder: str, run_id: str | None = None,
@@ -68,9 +74,11 @@ def ingest_collection_window(spark: SparkSession, folder: str, run_id: str | Non
                     (window_offset, window_offset + window_limit), Warehouse(spark))
 
 
-def refresh_raw_tables(spark: SparkSession, pages: DataFrame, warehouse: Warehouse):
+def refresh_raw_tables(spark: SparkSession, pages: DataFrame, warehouse: Warehouse,
+                       limits: Mapping[str, int] = WINDOWED_ENDPOINTS):
     """Load the latest run of every endpoint in order; stop at the first failed one.
 
+    `limits` bounds the records read of some endpoints; pass an empty mapping for a full load.
     Bodies are parsed twice at most: once for a page index (sizes and statuses, staged in the
     shared folder) from which every run's end and failures are found, and once more only for
     the pages of the runs being loaded, whose records are staged per endpoint in one job.
@@ -79,15 +87,9 @@ def refresh_raw_tables(spark: SparkSession, pages: DataFrame, warehouse: Warehou
     staged_index = fresh_path(spark, "page-index")
     P.page_index(pages).write.parquet(staged_index)
     index = spark.read.parquet(staged_index)
-    windows = {e: (0, n) for e, n in WINDOWED_ENDPOINTS.items()}
+    windows = {e: (0, n) for e, n in limits.items()}
     bounds = P.run_bounds(index, windows)
-    runs = bounds.collect()
-    latest = {}
-    for r in runs:
-        if r["started_at"] is not None:
-            best = latest.get(r["endpoint"])
-            if best is None or (r["started_at"], r["run_id"]) > (best["started_at"], best["run_id"]):
-                latest[r["endpoint"]] = r
+    latest = {r["endpoint"]: r for r in bounds.join(P.latest_runs(bounds), P.RUN_KEYS, "left_semi").collect()}
     plan, stopped = [], False
     for endpoint, table in ENDPOINT_TABLES:
         run = latest.get(endpoint)

@@ -6,7 +6,7 @@ history after any number of runs is computed in one pass: the snapshots are part
 and each key's runs (one row per run, so a group is never larger than the number of runs) are
 scanned with window functions to find where versions start and end.
 
-Snapshots carry the key, an integer run number `run` (0, 1, 2, ...), the tracked columns and,
+Snapshots carry the key (one column or several), an integer run number `run` (0, 1, 2, ...), the tracked columns and,
 for the timestamp strategy, the source's update time. `run_time(run)` maps a run number to its
 timestamp.
 """
@@ -19,51 +19,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import ntz
+from strata.operators.incremental import key_columns, same_key
 
 SCD_ID, UPDATED_AT, VALID_FROM, VALID_TO, IS_DELETED = (
     "dbt_scd_id", "dbt_updated_at", "dbt_valid_from", "dbt_valid_to", "dbt_is_deleted")
 
 
-def version_id(key: Column, updated_at: Column) -> Column:
-    """Hex MD5 of the key and the update time, pipe-joined, NULL as empty text."""
-    return F.md5(F.concat_ws("|", F.coalesce(key.cast("string"), F.lit("")),
-                             F.coalesce(updated_at.cast("string"), F.lit(""))))
+def version_id(keys: Sequence[Column], updated_at: Column) -> Column:
+    """Hex MD5 of the key columns and the update time, pipe-joined, NULL as empty text."""
+    return F.md5(F.concat_ws("|", *[F.coalesce(c.cast("string"), F.lit("")) for c in [*keys, updated_at]]))
 
 
-def _finish(df: DataFrame, key: str, tracked: Sequence[str], deleted: bool) -> DataFrame:
-    cols = [key, *tracked, version_id(F.col(key), F.col(UPDATED_AT)).alias(SCD_ID), UPDATED_AT,
+def _finish(df: DataFrame, keys: Sequence[str], tracked: Sequence[str], deleted: bool) -> DataFrame:
+    cols = [*keys, *tracked, version_id([F.col(k) for k in keys], F.col(UPDATED_AT)).alias(SCD_ID), UPDATED_AT,
             VALID_FROM, VALID_TO]
     if deleted:
         cols.append(IS_DELETED)
     return df.select(*cols)
 
 
-def scd2_initial(snapshot: DataFrame, key: str, tracked: Sequence[str], updated_at: str,
+def scd2_initial(snapshot: DataFrame, key: str | Sequence[str], tracked: Sequence[str], updated_at: str,
                  valid_to_current=None) -> DataFrame:
     """One open version per source row, valid from its update time."""
+    keys = key_columns(key)
     end = ntz(valid_to_current)
-    out = snapshot.select(key, *tracked, F.col(updated_at).cast("timestamp_ntz").alias(UPDATED_AT),
+    out = snapshot.select(*keys, *tracked, F.col(updated_at).cast("timestamp_ntz").alias(UPDATED_AT),
                           F.col(updated_at).cast("timestamp_ntz").alias(VALID_FROM), end.alias(VALID_TO))
-    return _finish(out, key, tracked, False)
+    return _finish(out, keys, tracked, False)
 
 
-def history_by_timestamp(snapshots: DataFrame, key: str, tracked: Sequence[str], updated_at: str,
+def history_by_timestamp(snapshots: DataFrame, key: str | Sequence[str], tracked: Sequence[str], updated_at: str,
                          run: str = "run") -> DataFrame:
     """Timestamp strategy: a version opens when a key's update time is strictly later than the
     open version's; it is valid from that update time until the next version's."""
-    w = Window.partitionBy(key).orderBy(run)
+    keys = key_columns(key)
+    w = Window.partitionBy(*keys).orderBy(run)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     ts = F.col(updated_at).cast("timestamp_ntz")
-    marked = snapshots.select(key, run, *tracked, ts.alias("_ts")).withColumn(
+    marked = snapshots.select(*keys, run, *tracked, ts.alias("_ts")).withColumn(
         "_start", F.max("_ts").over(before).isNull() | (F.col("_ts") > F.max("_ts").over(before)))
     starts = marked.where("_start")
-    wv = Window.partitionBy(key).orderBy(run)
-    out = starts.select(key, *tracked, F.col("_ts").alias(UPDATED_AT), F.col("_ts").alias(VALID_FROM),
-                        F.lead("_ts").over(wv).alias(VALID_TO))
-    return _finish(out, key, tracked, False)
+    out = starts.select(*keys, *tracked, F.col("_ts").alias(UPDATED_AT), F.col("_ts").alias(VALID_FROM),
+                        F.lead("_ts").over(w).alias(VALID_TO))
+    return _finish(out, keys, tracked, False)
 
 
-def history_by_check(snapshots: DataFrame, key: str, tracked: Sequence[str],
+def history_by_check(snapshots: DataFrame, key: str | Sequence[str], tracked: Sequence[str],
                      run_time: Callable[[Column], Column], last_run: int, run: str = "run",
                      invalidate_deletes: bool = False, tombstones: bool = False) -> DataFrame:
     """Check strategy: a version opens at the run where a key first appears or its tracked
@@ -73,19 +74,20 @@ def history_by_check(snapshots: DataFrame, key: str, tracked: Sequence[str],
     and reopens on return. With `tombstones`, the closing also opens a deletion version with
     the last values, flagged 'True', which closes when the key returns.
     """
+    keys = key_columns(key)
     closes_on_absence = invalidate_deletes or tombstones
-    w = Window.partitionBy(key).orderBy(run)
+    w = Window.partitionBy(*keys).orderBy(run)
     values = F.struct(*[F.col(c) for c in tracked])
     prev_run = F.lag(run).over(w)
     changed = prev_run.isNull() | ~values.eqNullSafe(F.lag(values).over(w))
     if closes_on_absence:
         changed = changed | (prev_run != F.col(run) - 1)
-    marked = (snapshots.select(key, run, *tracked)
+    marked = (snapshots.select(*keys, run, *tracked)
               .withColumn("_start", changed)
               .withColumn("_next_run", F.lead(run).over(w)))
     marked = marked.withColumn(
         "_version", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = marked.groupBy(key, "_version").agg(
+    versions = marked.groupBy(*keys, "_version").agg(
         F.min(run).alias("_first"), F.max(run).alias("_last"),
         F.max_by(F.col("_next_run"), F.col(run)).alias("_next_run"),
         *[F.min_by(F.col(c), F.col(run)).alias(c) for c in tracked])
@@ -94,20 +96,20 @@ def history_by_check(snapshots: DataFrame, key: str, tracked: Sequence[str],
         end_ts = F.when(F.col("_last") < F.lit(last_run), run_time(F.col("_last") + 1))
     else:
         end_ts = F.when(F.col("_next_run").isNotNull(), run_time(F.col("_next_run")))
-    live = versions.select(key, *tracked, start_ts.alias(UPDATED_AT), start_ts.alias(VALID_FROM),
+    live = versions.select(*keys, *tracked, start_ts.alias(UPDATED_AT), start_ts.alias(VALID_FROM),
                            end_ts.alias(VALID_TO), F.lit("False").alias(IS_DELETED))
     if not tombstones:
-        return _finish(live, key, tracked, False)
+        return _finish(live, keys, tracked, False)
     gone = versions.where((F.col("_last") < F.lit(last_run)) &
                           (F.col("_next_run").isNull() | (F.col("_next_run") > F.col("_last") + 1)))
     dead_from = run_time(F.col("_last") + 1)
-    dead = gone.select(key, *tracked, dead_from.alias(UPDATED_AT), dead_from.alias(VALID_FROM),
+    dead = gone.select(*keys, *tracked, dead_from.alias(UPDATED_AT), dead_from.alias(VALID_FROM),
                        F.when(F.col("_next_run").isNotNull(), run_time(F.col("_next_run"))).alias(VALID_TO),
                        F.lit("True").alias(IS_DELETED))
-    return _finish(live.unionByName(dead), key, tracked, True)
+    return _finish(live.unionByName(dead), keys, tracked, True)
 
 
-def merge_run(history: DataFrame | None, snapshot: DataFrame, key: str, tracked: Sequence[str],
+def merge_run(history: DataFrame | None, snapshot: DataFrame, key: str | Sequence[str], tracked: Sequence[str],
               run_ts, strategy: str = "check", updated_at: str | None = None,
               invalidate_deletes: bool = False, tombstones: bool = False) -> DataFrame:
     """Apply one run's snapshot (one row per key) to a history table, as a daily job would.
@@ -118,26 +120,30 @@ def merge_run(history: DataFrame | None, snapshot: DataFrame, key: str, tracked:
     versions of keys absent from the snapshot close at `run_ts`; tombstones also open a
     deletion version with the last values. Applying the runs in order gives the same table as
     `history_by_check` / `history_by_timestamp` over all of them.
+
+    Tracked columns that the history lacks are added to it, NULL in its old versions; the check
+    strategy then opens a new version of every key in the snapshot.
     """
-    deleted = tombstones
+    keys, deleted = key_columns(key), tombstones
     run = ntz(run_ts)
-    src = snapshot.select(key, *tracked, *([updated_at] if updated_at else []))
+    src = snapshot.select(*keys, *tracked, *([updated_at] if updated_at else []))
     if strategy == "timestamp":
         src = src.withColumn("_ts", F.col(updated_at).cast("timestamp_ntz"))
     else:
         src = src.withColumn("_ts", run)
-    fresh = src.select(key, *tracked, F.col("_ts").alias(UPDATED_AT), F.col("_ts").alias(VALID_FROM),
+    fresh = src.select(*keys, *tracked, F.col("_ts").alias(UPDATED_AT), F.col("_ts").alias(VALID_FROM),
                        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
                        *([F.lit("False").alias(IS_DELETED)] if deleted else []))
     if history is None:
-        return _finish(fresh, key, tracked, deleted)
-    cols = [key, *tracked, UPDATED_AT, VALID_FROM, VALID_TO, *([IS_DELETED] if deleted else [])]
-    hist = history.select(*cols)
+        return _finish(fresh, keys, tracked, deleted)
+    cols = [*keys, *tracked, UPDATED_AT, VALID_FROM, VALID_TO, *([IS_DELETED] if deleted else [])]
+    added = [c for c in tracked if c not in history.columns]
+    hist = history.withColumns({c: F.lit(None).cast(snapshot.schema[c].dataType) for c in added}).select(*cols)
     closed = hist.where(F.col(VALID_TO).isNotNull())
     open_ = hist.where(F.col(VALID_TO).isNull())
-    o = open_.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
-    j = fresh.join(o, fresh[key] == o[f"_o_{key}"], "full_outer")
-    has_src, has_open = F.col(key).isNotNull(), F.col(f"_o_{key}").isNotNull()
+    o = open_.select(*[F.col(c).alias(f"_o_{c}") for c in cols], F.lit(True).alias("_open"))
+    j = fresh.withColumn("_here", F.lit(True)).join(o, same_key(fresh, o, keys, "_o_", null_safe=True), "full_outer")
+    has_src, has_open = F.col("_here").isNotNull(), F.col("_open").isNotNull()
     tomb = (F.col(f"_o_{IS_DELETED}") == "True") if deleted else F.lit(False)
     if strategy == "timestamp":
         change = F.col(VALID_FROM) > F.col(f"_o_{VALID_FROM}")
@@ -145,7 +151,7 @@ def merge_run(history: DataFrame | None, snapshot: DataFrame, key: str, tracked:
     else:
         same = F.struct(*[F.col(c) for c in tracked]).eqNullSafe(
             F.struct(*[F.col(f"_o_{c}").alias(c) for c in tracked]))
-        change = tomb | ~same
+        change = F.lit(True) if added else tomb | ~same
         new_from = run
     opens = has_src & (~has_open | change)
     absent = has_open & ~has_src & ~tomb & F.lit(invalidate_deletes or tombstones)
@@ -157,8 +163,8 @@ def merge_run(history: DataFrame | None, snapshot: DataFrame, key: str, tracked:
     parts = closed.unionByName(kept_open).unionByName(inserted)
     if tombstones:
         dead = j.where(absent).select(
-            F.col(f"_o_{key}").alias(key), *[F.col(f"_o_{c}").alias(c) for c in tracked],
+            *[F.col(f"_o_{c}").alias(c) for c in [*keys, *tracked]],
             run.alias(UPDATED_AT), run.alias(VALID_FROM), F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
             F.lit("True").alias(IS_DELETED))
         parts = parts.unionByName(dead)
-    return _finish(parts, key, tracked, deleted)
+    return _finish(parts, keys, tracked, deleted)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,17 +27,24 @@ def incremental_append(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch.select(*target.columns))
 
 
-def last_per_key(batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """The row each key ends with when batch rows are applied in `order_by` order."""
-    return keep_first(batch, [key], list(order_by), descending=True)
+def key_columns(key: str | Sequence[str]) -> list[str]:
+    """The columns of a key given as one name or several."""
+    return [key] if isinstance(key, str) else list(key)
 
 
-def incremental_merge(target: DataFrame, batch: DataFrame, key: str,
+def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str, null_safe: bool = False) -> Column:
+    """All key columns of `left` equal to those of `right`, which carry a prefix there."""
+    pairs = [(left[k], right[prefix + k]) for k in keys]
+    return reduce(and_, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
+
+
+def incremental_merge(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
                       update_columns: Sequence[str] | None = None,
                       exclude_columns: Sequence[str] | None = None,
                       batch_order: Sequence[str] | None = None,
                       null_safe: bool = False) -> DataFrame:
-    """Upsert on `key`: matched target rows take the batch values, new keys are inserted once.
+    """Upsert on `key` (one column or several): matched target rows take the batch values, new
+    keys are inserted once.
 
     `update_columns` limits the updated columns; `exclude_columns` updates all others; giving
     both is an error. With `batch_order`, the batch may hold several rows per key, applied in
@@ -44,34 +53,35 @@ def incremental_merge(target: DataFrame, batch: DataFrame, key: str,
     """
     if update_columns is not None and exclude_columns is not None:
         raise ValueError("give update_columns or exclude_columns, not both")
-    cols = target.columns
+    cols, keys = target.columns, key_columns(key)
     if update_columns is not None:
         updated = [c for c in cols if c in set(update_columns)]
     elif exclude_columns is not None:
-        updated = [c for c in cols if c not in set(exclude_columns) and c != key]
+        updated = [c for c in cols if c not in set(exclude_columns) and c not in keys]
     else:
-        updated = [c for c in cols if c != key]
+        updated = [c for c in cols if c not in keys]
     order = list(batch_order or [])
     if order:
         rows = batch.select(*cols, *[c for c in order if c not in cols])
-        last = keep_first(rows, [key], order, descending=True).select(*cols)
-        first = keep_first(rows, [key], order, descending=False).select(*cols)
+        last = keep_first(rows, keys, order, descending=True).select(*cols)
+        # Only columns left out of the update keep what a key's first row brought.
+        first = last if set(updated) | set(keys) == set(cols) else keep_first(rows, keys, order, descending=False).select(*cols)
     else:
-        if batch.groupBy(key).count().where("count > 1").limit(1).count():
+        if batch.groupBy(*keys).count().where("count > 1").limit(1).count():
             raise ValueError("several batch rows match one target key")
         last = first = batch.select(*cols)
     b = last.select(*[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_b_hit"))
-    on = target[key].eqNullSafe(b[f"_b_{key}"]) if null_safe else target[key] == b[f"_b_{key}"]
-    joined = target.join(b, on, "left")
+    joined = target.join(b, same_key(target, b, keys, "_b_", null_safe), "left")
     hit = F.coalesce(F.col("_b_hit"), F.lit(False))
     kept = joined.select(*[
         F.when(hit, F.col(f"_b_{c}")).otherwise(target[c]).alias(c) if c in updated else target[c]
         for c in cols])
-    target_keys = target.select(F.col(key).alias("_t_key")).distinct()
-    on_new = first[key].eqNullSafe(target_keys["_t_key"]) if null_safe else first[key] == target_keys["_t_key"]
-    new_keys = first.join(target_keys, on_new, "left_anti")
+    target_keys = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    new_keys = first.join(target_keys, same_key(first, target_keys, keys, "_t_", null_safe), "left_anti")
+    if first is last:
+        return kept.unionByName(new_keys)
     lb = last.select(*[F.col(c).alias(f"_l_{c}") for c in cols])
-    inserted = new_keys.join(lb, new_keys[key].eqNullSafe(lb[f"_l_{key}"]), "left").select(
+    inserted = new_keys.join(lb, same_key(new_keys, lb, keys, "_l_", null_safe=True), "left").select(
         *[F.col(f"_l_{c}").alias(c) if c in updated else new_keys[c].alias(c) for c in cols])
     return kept.unionByName(inserted)
 

@@ -2,7 +2,8 @@
 
 Tables are Parquet folders under one root in the shared working folder, registered in the
 session catalog under their model names. A full rebuild writes the new rows to a fresh folder
-first and only then points the catalog name at it, so a reader never sees a half-written table,
+first and only then points the catalog name at it, so a reader never sees a half-written table
+(one that changes its columns or is partitioned is registered anew, and missing for a moment);
 a table can be rebuilt from rows that were read from its own previous version, and a rerun after
 an interruption starts over cleanly. Old folders are left in place for the operator's retention
 policy; this module never deletes data it did not write in the same call.
@@ -34,7 +35,8 @@ class Warehouse:
         """'table', 'view' or None when nothing of that name exists."""
         qn = self.qualified(name)
         if not self.spark.catalog.tableExists(qn):
-            return None
+            return "view" if self.database and self.spark.catalog.tableExists(name) \
+                and self.spark.catalog.getTable(name).isTemporary else None
         table = self.spark.catalog.getTable(qn)
         if table.isTemporary or (table.tableType or "").upper() == "VIEW":
             return "view"
@@ -44,7 +46,8 @@ class Warehouse:
         return self.kind(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        """The rows of a table or view; views belong to the session, not to the database."""
+        return self.spark.table(name if self.kind(name) == "view" else self.qualified(name))
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
@@ -81,6 +84,10 @@ class Warehouse:
     def _register(self, name: str, path: str, partition_by: Sequence[str], kind: str | None,
                   schema) -> None:
         qn = self.qualified(name)
+        if kind == "table" and not partition_by and self._same_layout(name, schema):
+            self.spark.sql(f"ALTER TABLE {qn} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(qn)
+            return
         if kind == "view":
             if not self.spark.catalog.dropTempView(name):
                 self.spark.sql(f"DROP VIEW IF EXISTS {qn}")
@@ -93,6 +100,12 @@ class Warehouse:
         else:
             self.spark.catalog.createTable(qn, path=path, source="parquet", schema=schema)
 
+    def _same_layout(self, name: str, schema) -> bool:
+        """Whether the stored table is unpartitioned and has these columns, descriptions included."""
+        columns = self.spark.catalog.listColumns(self.qualified(name))
+        wanted = [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in schema.fields]
+        return [(c.name, c.dataType, c.description) for c in columns] == wanted and not any(c.isPartition for c in columns)
+
     def replace_view(self, df: DataFrame, name: str, full_refresh: bool = False) -> DataFrame:
         """Create or replace view `name`; an existing table is replaced only on a full refresh."""
         kind = self.kind(name)
@@ -101,7 +114,7 @@ class Warehouse:
                 raise ValueError(f"{name} is a table; replacing it with a view needs a full refresh")
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         df.createOrReplaceTempView(name)
-        return self.read(name)
+        return self.spark.table(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows to an existing table, or create it."""

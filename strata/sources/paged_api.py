@@ -12,8 +12,9 @@ Transports:
   (without the run folder when `by_run` is 'false'), with an optional `<offset>.status` file
   holding the HTTP status (200 when absent); a missing page answers 404. Useful for replaying
   captured runs and for tests.
-- `http`: GET `<base_url>/<endpoint>?offset=..&limit=..&<params>`, with a timeout and bounded
-  retries on connection errors and 5xx answers.
+- `http`: GET `<base_url>/<endpoint>?<params>&offset=..&limit=..`, with a timeout and bounded
+  retries on connection errors and 5xx answers. The parameters are the run's own, by default
+  those of its endpoint in `ENDPOINT_PARAMS`.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from strata.schemas import RAW_SCHEMAS
+from strata.schemas import ENDPOINT_PARAMS, RAW_SCHEMAS
 from strata.session import fresh_path
-from strata.sources.api_pages import page_index
+from strata.sources.api_pages import broken_page, page_index
 
 SOURCE_NAME = "strata_api_pages"
 PAGE_SCHEMA = RAW_SCHEMAS["api_pages"]
@@ -78,8 +79,9 @@ def fetch_http(base_url: str, endpoint: str, offset: int, page_size: int, params
 
 
 class PageRequest(InputPartition):
-    def __init__(self, endpoint: str, run_id: str, page_size: int, offset: int):
+    def __init__(self, endpoint: str, run_id: str, page_size: int, offset: int, params: dict):
         self.endpoint, self.run_id, self.page_size, self.offset = endpoint, run_id, page_size, offset
+        self.params = params
 
 
 class PagedApiReader(DataSourceReader):
@@ -87,7 +89,7 @@ class PagedApiReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        return [PageRequest(r["endpoint"], r["run_id"], int(r["page_size"]), int(r["offset"]))
+        return [PageRequest(r["endpoint"], r["run_id"], int(r["page_size"]), int(r["offset"]), r.get("params") or {})
                 for r in json.loads(self.options["requests"])]
 
     def read(self, partition: PageRequest):
@@ -97,14 +99,14 @@ class PagedApiReader(DataSourceReader):
                                       partition.run_id if o.get("by_run", "true") == "true" else None)
         else:
             status, body = fetch_http(o["base_url"], partition.endpoint, partition.offset,
-                                      partition.page_size, json.loads(o.get("params", "{}")))
+                                      partition.page_size, partition.params)
         yield (partition.run_id, partition.endpoint, partition.offset, partition.page_size, status, body,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 class PagedApiSource(DataSource):
     """Spark data source: one row per requested page (option `requests`, a JSON list of
-    endpoint, run_id, page_size and offset)."""
+    endpoint, run_id, page_size, offset and optionally params)."""
 
     @classmethod
     def name(cls):
@@ -125,10 +127,11 @@ def fetch_runs(spark: SparkSession, runs: list[dict], transport: dict, wave: int
                landing: str | None = None) -> DataFrame:
     """Fetch several runs side by side and return their landed pages.
 
-    Each run is a dict with endpoint, page_size and optionally run_id, start (default 0) and
-    limit (a bounded window of records from start). Every wave requests the next `wave` pages
-    of each run still open, all in one read; a run closes after a wave holding one of its
-    short, empty or failed pages, or when its window is covered.
+    Each run is a dict with endpoint, page_size and optionally run_id, params (selectors and
+    field blocks), start (default 0) and limit (a bounded window of records from start). Every
+    wave requests the next `wave` pages of each run still open, all in one read, and lands them
+    in a folder of its own; a run closes after a wave holding one of its short, empty or failed
+    pages, or when its window is covered.
     """
     register(spark)
     landing = landing or fresh_path(spark, "landed-pages")
@@ -138,8 +141,10 @@ def fetch_runs(spark: SparkSession, runs: list[dict], transport: dict, wave: int
         limit = r.get("limit")
         todo.append({"endpoint": r["endpoint"], "run_id": r.get("run_id") or f"run:{uuid.uuid4().hex[:12]}",
                      "page_size": int(r["page_size"]), "next": start,
+                     "params": r.get("params", ENDPOINT_PARAMS.get(r["endpoint"], {})),
                      "end": None if limit is None else start + int(limit)})
     options = {k: (v if isinstance(v, str) else json.dumps(v)) for k, v in transport.items()}
+    waves: list[str] = []
     while todo:
         requests = []
         for r in todo:
@@ -147,29 +152,29 @@ def fetch_runs(spark: SparkSession, runs: list[dict], transport: dict, wave: int
             if r["end"] is not None:
                 offsets = [x for x in offsets if x < r["end"]]
             requests += [{"endpoint": r["endpoint"], "run_id": r["run_id"], "page_size": r["page_size"],
-                          "offset": x} for x in offsets]
+                          "offset": x, "params": r["params"]} for x in offsets]
             r["next"] = offsets[-1] + r["page_size"] if offsets else r["next"]
         if not requests:
             break
         reader = spark.read.format(SOURCE_NAME).option("requests", json.dumps(requests))
         for k, v in options.items():
             reader = reader.option(k, v)
-        reader.load().write.mode("append").parquet(landing)
-        keys = spark.createDataFrame([(q["endpoint"], q["run_id"], q["offset"]) for q in requests],
-                                     "endpoint string, run_id string, offset long")
-        this_wave = spark.read.schema(PAGE_SCHEMA).parquet(landing).join(
-            keys, ["endpoint", "run_id", "offset"], "left_semi")
-        terminal = (F.col("status") != 200) | (F.col("n_records") < F.col("page_size"))
+        waves.append(f"{landing.rstrip('/')}/wave-{uuid.uuid4().hex[:12]}")
+        reader.load().write.parquet(waves[-1])
+        this_wave = spark.read.schema(PAGE_SCHEMA).parquet(waves[-1])
+        terminal = broken_page() | (F.col("n_records") < F.col("page_size"))
         ended = {(r["endpoint"], r["run_id"]) for r in page_index(this_wave).where(terminal)
                  .select("endpoint", "run_id").distinct().collect()}
         todo = [r for r in todo if (r["endpoint"], r["run_id"]) not in ended
                 and (r["end"] is None or r["next"] < r["end"])]
-    return spark.read.schema(PAGE_SCHEMA).parquet(landing)
+    return spark.read.schema(PAGE_SCHEMA).parquet(*waves) if waves else spark.createDataFrame([], PAGE_SCHEMA)
 
 
 def fetch_run(spark: SparkSession, endpoint: str, page_size: int, transport: dict,
               wave: int = 16, start: int = 0, limit: int | None = None,
-              run_id: str | None = None, landing: str | None = None) -> DataFrame:
+              run_id: str | None = None, landing: str | None = None, params: dict | None = None) -> DataFrame:
     """Fetch one run of `endpoint` from offset `start` and return its landed pages."""
     run = {"endpoint": endpoint, "page_size": page_size, "start": start, "limit": limit, "run_id": run_id}
+    if params is not None:
+        run["params"] = params
     return fetch_runs(spark, [run], transport, wave, landing)

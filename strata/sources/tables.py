@@ -19,7 +19,3 @@ def table_path(folder: str, name: str) -> str:
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, folder, name) for name in names}

@@ -14,6 +14,7 @@ import pytest
 
 from strata.jobs import loads as jobs
 from strata.jobs import sql_statements as ref
+from strata.operators import history as H
 from strata.operators import incremental as W
 from tests.oracle import assert_same, duck, rows_of
 
@@ -204,7 +205,6 @@ def test_merge_rejects_both_column_lists(spark):
                                               ("check", "invalidate"), ("check", "tombstones")])
 def test_run_by_run_merge_equals_one_pass(spark, sf_small, strategy, deletes):
     from pyspark.sql import functions as F
-    from strata.operators import history as H
     from strata.sources.tables import read_raw
 
     snaps = jobs.monthly_snapshots(read_raw(spark, sf_small, "occurrence_revisions")).cache()
@@ -221,3 +221,26 @@ def test_run_by_run_merge_equals_one_pass(spark, sf_small, strategy, deletes):
         ("check", "invalidate"): jobs.scd2_invalidate_deletes, ("check", "tombstones"): jobs.scd2_tombstones,
     }[(strategy, deletes)](spark, sf_small)
     assert rows_of(history.toPandas()) == rows_of(one_pass.toPandas())
+
+
+def test_merge_on_several_key_columns(spark):
+    target = spark.createDataFrame([("a", 1, "old"), ("a", 2, "old")], "k string, n int, v string")
+    batch = spark.createDataFrame([("a", 2, "new"), ("b", 1, "new")], "k string, n int, v string")
+    merged = W.incremental_merge(target, batch, ["k", "n"])
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "new")]
+
+
+def test_history_with_two_keys_and_a_new_tracked_column(spark):
+    first = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), (None, 3, "x")], "k string, n int, v string")
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    history = H.merge_run(None, first, ["k", "n"], ["v"], day[0])
+    same = H.merge_run(history, first, ["k", "n"], ["v"], day[1])
+    assert rows_of(same.toPandas()) == rows_of(history.toPandas())
+    changed = spark.createDataFrame([("a", 1, "y"), ("a", 2, "x")], "k string, n int, v string")
+    after = H.merge_run(history, changed, ["k", "n"], ["v"], day[1])
+    assert [(r.k, r.n, r.v) for r in after.where("dbt_valid_to IS NOT NULL").collect()] == [("a", 1, "x")]
+    wider = changed.selectExpr("*", "7 AS w")
+    grown = H.merge_run(after, wider, ["k", "n"], ["v", "w"], day[2])
+    current = grown.where("dbt_valid_to IS NULL")
+    assert {(r.k, r.n, r.v, r.w) for r in current.collect()} == {("a", 1, "y", 7), ("a", 2, "x", 7), (None, 3, "x", None)}
+    assert grown.where("dbt_valid_to IS NOT NULL AND w IS NULL").count() == 3

@@ -327,3 +327,12 @@ def test_worked_examples_for_history(spark):
     assert versions("timestamp", tombstones=True) == sorted([
         (1, "a", t1, t2, "False"), (1, "A", t2, None, "False"), (2, "b", t1, None, "False"),
         (3, "c", t1, t3, "False"), (3, "c", t3, None, "True"), (4, "d", t2, None, "False")])
+
+
+def test_table_switches_to_new_rows_and_new_columns(spark, tmp_dir):
+    wh = Warehouse(spark, root=os.path.join(tmp_dir, "wh"))
+    for rows in (3, 5):
+        assert wh.replace_table(spark.range(rows), "switched").count() == rows
+        assert wh.location("switched").startswith("file:") and spark.table("switched").count() == rows
+    wider = wh.replace_table(wh.read("switched").selectExpr("id", "id * 2 AS twice"), "switched")
+    assert wider.columns == ["id", "twice"] and wider.count() == 5
