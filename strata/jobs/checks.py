@@ -143,7 +143,6 @@ def report_over(models: Models, warehouse: Warehouse) -> DataFrame:
     resolved: dict[str, DataFrame] = {name: models.model(name) for name in VIEW_MODELS}
     for name in TABLE_MODELS:
         resolved[name] = warehouse.read(name)
-    resolved["int_occurrences_enriched"] = resolved["mart_occurrences"]
     raw = {t: models.raw(t) for t in RAW_TABLES}
     return run_report(resolved, raw)
 

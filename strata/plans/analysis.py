@@ -184,21 +184,29 @@ def top_collections(enriched: DataFrame, k: int = 100) -> DataFrame:
                       "collection_name", "occurrences").orderBy("rank")
 
 
-def approx_diversity_through_time(enriched: DataFrame, width: int = 10, rsd: float = 0.02,
+def approx_diversity_through_time(enriched: DataFrame, width: int = 10, log_registers: int = 12,
                                   marine_pattern: str = MARINE_PATTERN) -> DataFrame:
-    """The diversity curve with HyperLogLog++ distinct counts (relative standard error `rsd`)."""
+    """The diversity curve with HyperLogLog sketches for the distinct counts.
+
+    The relative standard error is about 1.04 / sqrt(2 ** log_registers), 1.6% by default. All
+    sketches are built in one pass and merged after a shuffle of one row per bin and task.
+    """
+
+    def distinct(name: Column | str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(name, log_registers))
+
     binned = enriched.where(F.col("time_bin_start").isNotNull())
     cls = environment_class(F.col("environment"), marine_pattern)
     curve = binned.groupBy(F.col("time_bin_start").alias("bin_start")).agg(
         F.count(F.lit(1)).alias("total_occurrences"),
-        F.approx_count_distinct("genus", rsd).alias("genus_richness"),
-        F.approx_count_distinct("family", rsd).alias("family_richness"),
-        F.approx_count_distinct("taxon_order", rsd).alias("order_richness"),
-        F.approx_count_distinct("taxon_class", rsd).alias("class_richness"),
-        F.approx_count_distinct("phylum", rsd).alias("phylum_richness"),
-        F.approx_count_distinct("taxon_name", rsd).alias("species_name_count"),
-        F.approx_count_distinct(F.when(cls == 1, F.col("genus")), rsd).alias("marine_genus_richness"),
-        F.approx_count_distinct(F.when(cls == 0, F.col("genus")), rsd).alias("non_marine_genus_richness"),
+        distinct("genus").alias("genus_richness"),
+        distinct("family").alias("family_richness"),
+        distinct("taxon_order").alias("order_richness"),
+        distinct("taxon_class").alias("class_richness"),
+        distinct("phylum").alias("phylum_richness"),
+        distinct("taxon_name").alias("species_name_count"),
+        distinct(F.when(cls == 1, F.col("genus"))).alias("marine_genus_richness"),
+        distinct(F.when(cls == 0, F.col("genus"))).alias("non_marine_genus_richness"),
     )
     return curve.select(
         "bin_start", (F.col("bin_start") + F.lit(width)).cast("long").alias("bin_end"),

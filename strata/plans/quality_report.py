@@ -2,8 +2,8 @@
 
 Row-level tests (not NULL, ranges, expressions, coverage) on one table share a single
 conditional aggregate, so each table is scanned once for all of them. A key's not-null and
-unique tests come from one grouped aggregate on the key; the enriched table's two key columns
-are unpivoted into one grouped aggregate, and the relationship test is one anti join.
+unique tests come from one grouped aggregate on the key, which also answers for models holding the
+same rows under other names. The relationship test is one anti join.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ REPORT_COLUMNS = ["model", "column_name", "test_kind", "failures", "passed"]
 
 # Staged models and marts whose key is tested unique and not NULL.
 KEYED_MODELS = [
-    ("stg_occurrences", "occurrence_id"), ("stg_collections", "collection_id"),
     ("stg_taxa", "taxon_id"), ("stg_taxonomic_opinions", "opinion_id"),
     ("stg_references", "reference_id"), ("stg_intervals", "interval_id"),
-    ("stg_timescales", "timescale_id"), ("mart_occurrences", "occurrence_id"),
+    ("stg_timescales", "timescale_id"),
     ("mart_references", "reference_id"), ("mart_geologic_time", "interval_id"),
     ("mart_occurrences_extended", "occurrence_id"), ("mart_taxonomic_opinions", "opinion_id"),
     ("mart_diversity_through_time", "bin_start"),
 ]
+# Raw tables whose key is tested, and the staged models that hold every row of them under new names.
+KEYED_RAW = {"occurrences": ("stg_occurrences", "occurrence_id"), "collections": ("stg_collections", "collection_id")}
 NOT_NULL_ONLY = [("stg_occurrence_opinions", "opinion_id"), ("mart_occurrence_opinions", "opinion_id")]
 ENRICHED = "int_occurrences_enriched"
 COVERAGE_AT_LEAST = 0.8
@@ -41,47 +42,42 @@ def _row_tests(model: str, df: DataFrame, tests: list[tuple[str | None, str, Col
     return agg.select(F.lit(model).alias("model"), F.inline(rows))
 
 
-def _unique_tests(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    """Repeated-value counts per column, one grouped aggregate for all listed columns."""
-    dup = Q.check_unique_many(df, columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("failures"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (names.join(dup, "column_name", "left")
-            .select(F.lit(model).alias("model"), "column_name", F.lit("unique").alias("test_kind"),
-                    F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))
-
-
-def _key_tests(model: str, df: DataFrame, key: str) -> DataFrame:
+def _key_tests(df: DataFrame, key: str, reported_as: list[tuple[str, str]]) -> DataFrame:
     """Not-null and unique tests of one key from a single grouped aggregate: the NULL group's
-    rows are the not-null failures, the other groups with more than one row the unique ones."""
+    rows are the not-null failures, the other groups with more than one row the unique ones.
+
+    `reported_as` lists the (model, column) pairs that hold this key.
+    """
     groups = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     counts = groups.agg(
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("_null"),
         F.count(F.when(F.col("_k").isNotNull() & (F.col("_n") > 1), F.lit(1))).cast("long").alias("_dup"))
-    rows = F.array(
-        F.struct(F.lit(key).alias("column_name"), F.lit("not_null").alias("test_kind"), F.col("_null").alias("failures")),
-        F.struct(F.lit(key).alias("column_name"), F.lit("unique").alias("test_kind"), F.col("_dup").alias("failures")))
-    return counts.select(F.lit(model).alias("model"), F.inline(rows))
+    rows = F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(kind).alias("test_kind"),
+                 F.col(failures).alias("failures"))
+        for model, column in reported_as for kind, failures in (("not_null", "_null"), ("unique", "_dup"))])
+    return counts.select(F.inline(rows))
 
 
 def quality_report(models: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
     """Run every declared test; `models` maps model names to their (preferably stored) rows."""
     parts: list[DataFrame] = []
     for table in RAW_TABLES:
-        if table in ("occurrences", "collections"):
-            parts.append(_key_tests(table, raw[table], "oid"))
+        if table in KEYED_RAW:
+            parts.append(_key_tests(raw[table], "oid", [(table, "oid"), KEYED_RAW[table]]))
         else:
             parts.append(_row_tests(table, raw[table], [("oid", "not_null", F.col("oid").isNull())]))
     for model, key in KEYED_MODELS:
-        parts.append(_key_tests(model, models[model], key))
+        parts.append(_key_tests(models[model], key, [(model, key)]))
     for model, key in NOT_NULL_ONLY:
         parts.append(_row_tests(model, models[model], [(key, "not_null", F.col(key).isNull())]))
 
-    e = models[ENRICHED]
+    # The stored mart_occurrences holds exactly the enriched rows.
+    e = models["mart_occurrences"]
+    parts.append(_key_tests(e, "occurrence_id", [("mart_occurrences", "occurrence_id"), (ENRICHED, "occurrence_id")]))
+    parts.append(_key_tests(e, "occurrence_surrogate_key", [(ENRICHED, "occurrence_surrogate_key")]))
     early, late, mid = F.col("early_age_ma"), F.col("latest_age_ma"), F.col("midpoint_age_ma")
     parts.append(_row_tests(ENRICHED, e, [
-        ("occurrence_surrogate_key", "not_null", F.col("occurrence_surrogate_key").isNull()),
-        ("occurrence_id", "not_null", F.col("occurrence_id").isNull()),
         ("early_age_ma", "range", Q.out_of_range(early, 0, None)),
         ("latest_age_ma", "range", Q.out_of_range(late, 0, None)),
         ("longitude", "range", Q.out_of_range(F.col("longitude"), -180, 180)),
@@ -89,7 +85,6 @@ def quality_report(models: dict[str, DataFrame], raw: dict[str, DataFrame]) -> D
         ("midpoint_age_ma", "expression", F.coalesce(~(mid >= 0), F.lit(False))),
         (None, "expression", F.coalesce(~(early >= late), F.lit(False))),
     ]))
-    parts.append(_unique_tests(ENRICHED, e, ["occurrence_surrogate_key", "occurrence_id"]))
     orphans = Q.check_relationships(e, "collection_id", models["stg_collections"], "collection_id")
     parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
         F.lit(ENRICHED).alias("model"), F.lit("collection_id").alias("column_name"),
