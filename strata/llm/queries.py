@@ -18,6 +18,7 @@ from strata.llm.language_id import identify_languages
 from strata.llm.lm_scoring import score_texts
 from strata.llm.packing import pack_documents
 from strata.llm.simhash_dedup import near_duplicates
+from strata.llm.source_divergence import compare_sources
 from strata.llm.substring_dedup import remove_repeated_words
 from strata.llm.suffix_dedup import remove_repeated_bytes
 from strata.llm.token_store import read_token_store, write_token_store
@@ -107,3 +108,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose texts are equal apart from white space, and which of them stays."""
     return group_equal_texts(read(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words each one favours."""
+    return compare_sources(read(spark, folder, "documents"), min_documents=30, top=50)
