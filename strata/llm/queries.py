@@ -11,12 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.centroid_clusters import cluster_vectors, integer_vectors
 from strata.llm.chat_format import format_chats
 from strata.llm.decontamination import find_benchmark_items
 from strata.llm.exact_dedup import group_equal_texts
 from strata.llm.language_id import identify_languages
 from strata.llm.lm_scoring import score_texts
 from strata.llm.packing import pack_documents
+from strata.llm.quality_classifier import score_quality
 from strata.llm.simhash_dedup import near_duplicates
 from strata.llm.source_divergence import compare_sources
 from strata.llm.substring_dedup import remove_repeated_words
@@ -113,3 +115,17 @@ def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language lie apart in their words, and the words each one favours."""
     return compare_sources(read(spark, folder, "documents"), min_documents=30, top=50)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    found = score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"), usable=~held_out(3, 1))
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 8 clusters, with the checksum of each cluster's centroid."""
+    vectors = integer_vectors(read(spark, folder, "embeddings"), width=64, scale=1024)
+    first = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(vectors, first, clusters=8, rounds=10).withColumn(
+        "centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
