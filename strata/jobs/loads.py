@@ -18,6 +18,8 @@ from strata.operators import history as H
 from strata.operators import incremental as W
 from strata.operators.dedup import keep_first
 from strata.schemas import OCCURRENCE_FIELDS
+from strata.session import fresh_path
+from strata.sinks.history import StoredHistory
 from strata.sinks.warehouse import Warehouse
 from strata.sources.tables import read_raw
 from strata.streaming.microbatch import microbatch_backfill as backfill_slices
@@ -129,6 +131,11 @@ def _months(a: dt.date, b: dt.date) -> int:
     return (b.year - a.year) * 12 + b.month - a.month
 
 
+def _first_of_month(start: dt.date, months: int) -> dt.date:
+    year, month = divmod(start.month - 1 + months, 12)
+    return dt.date(start.year + year, month + 1, 1)
+
+
 def monthly_snapshots(revisions: DataFrame) -> DataFrame:
     """Per run and oid, the record with the greatest dmd, then fetched_at, among the rows landed
     in the month before the run."""
@@ -143,19 +150,28 @@ def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_snapshots(read_raw(spark, folder, "occurrence_revisions"))
 
 
-def _store_history(spark: SparkSession, name: str, past: DataFrame, runs: DataFrame, **options) -> DataFrame:
-    """Store the history of all past runs, then merge the latest run into the stored table."""
-    warehouse = Warehouse(spark)
-    stored = warehouse.replace_table(past, name)
-    latest = runs.where(F.col("run") == _months(FIRST_RUN, LAST_RUN))
-    at = dt.datetime.combine(LAST_RUN, dt.time())
-    return warehouse.replace_table(H.merge_run(stored, latest, "oid", TRACKED, at, **options), name)
+def _published(history: StoredHistory, name: str) -> DataFrame:
+    versions = history.read()
+    versions.createOrReplaceTempView(name)
+    return versions
 
 
-def _checked_history(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
-    last, runs = _months(FIRST_RUN, LAST_RUN), _snapshots(spark, folder)
-    past = H.history_by_check(runs.where(F.col("run") < last), "oid", TRACKED, run_time, last - 1, **options)
-    return _store_history(spark, name, past, runs, **options)
+def keep_history(spark: SparkSession, folder: str, name: str, location: str | None, **options) -> DataFrame:
+    """Bring the history at `location` up to date with the monthly runs that it lacks; `name` is its view.
+
+    A new history takes in its first run, then all others. Without a location, a new history is
+    made in the shared folder.
+    """
+    history = StoredHistory(spark, location or fresh_path(spark, "occurrence-history"), "oid", run_time, **options)
+    last, since = _months(FIRST_RUN, LAST_RUN), history.last_run()
+    if since < last:
+        landed = read_raw(spark, folder, "occurrence_revisions").where(
+            F.col("fetched_at") >= ntz(_first_of_month(FIRST_LANDING_MONTH, since + 1)))
+        runs = monthly_snapshots(landed)
+        if since < 0:
+            history.take(runs, 0, TRACKED)
+        history.take(runs, last, TRACKED)
+    return _published(history, name)
 
 
 def scd2_initial(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,23 +180,39 @@ def scd2_initial(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark).replace_table(H.scd2_initial(first, "oid", TRACKED, "dmd"), "occurrence_history_start")
 
 
-def scd2_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_timestamp(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Monthly type 2 history of occurrences by modification time."""
-    last, runs = _months(FIRST_RUN, LAST_RUN), _snapshots(spark, folder)
-    past = H.history_by_timestamp(runs.where(F.col("run") < last), "oid", TRACKED, "dmd")
-    return _store_history(spark, "occurrence_history_by_time", past, runs, strategy="timestamp", updated_at="dmd")
+    return keep_history(spark, folder, "occurrence_history_by_time", location, updated_at="dmd")
 
 
-def scd2_check(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_check(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Monthly type 2 history of occurrences by comparing tracked columns."""
-    return _checked_history(spark, folder, "occurrence_history")
+    return keep_history(spark, folder, "occurrence_history", location)
 
 
-def scd2_invalidate_deletes(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_invalidate_deletes(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Monthly history that also closes occurrences missing from a run."""
-    return _checked_history(spark, folder, "occurrence_history_closed", invalidate_deletes=True)
+    return keep_history(spark, folder, "occurrence_history_closed", location, invalidate_deletes=True)
 
 
-def scd2_tombstones(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_tombstones(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Monthly history that records missing occurrences as deletion versions."""
-    return _checked_history(spark, folder, "occurrence_history_deletions", tombstones=True)
+    return keep_history(spark, folder, "occurrence_history_deletions", location, tombstones=True)
+
+
+def paleo_position_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Monthly history of each occurrence's ancient position under each palaeo-model.
+
+    The plate id is tracked from the run of January 2025 on. Every run is merged into the stored
+    history by itself, as a monthly job would; runs that the history knows are skipped.
+    """
+    history = StoredHistory(spark, location or fresh_path(spark, "position-history"), ["oid", "pm1"], run_time)
+    rows = read_raw(spark, folder, "occurrence_revisions").where(F.col("pm1").isNotNull())
+    with_plate = _months(FIRST_RUN, dt.date(2025, 1, 1))
+    for run in range(history.last_run() + 1, _months(FIRST_RUN, LAST_RUN) + 1):
+        start, end = (ntz(_first_of_month(FIRST_LANDING_MONTH, k)) for k in (run, run + 1))
+        landed = rows.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+        tracked = ["pln", "pla", *(["gpl"] if run >= with_plate else [])]
+        latest = keep_first(landed.select("oid", "pm1", "dmd", "fetched_at", *tracked), ["oid", "pm1"], ["dmd", "fetched_at"])
+        history.take(latest.withColumn("run", F.lit(run)), run, tracked)
+    return _published(history, "paleo_positions")

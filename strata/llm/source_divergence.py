@@ -168,7 +168,8 @@ def compare_sources(documents: DataFrame, min_documents: int = 30, top: int = 50
 
     paths = (shares.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("number", "n", "p", "p0"))).alias("path"))
              .groupBy("lang", "path").agg(F.count("*").alias("terms")))
-    both = paths.orderBy("lang", "path").mapInArrow(shared_corrections, "lang string, a int, b int, value long")
+    start = [F.get("path", k) for k in (F.lit(0), F.lit(1))]
+    both = paths.repartition("lang", *start).sortWithinPartitions("lang", "path").mapInArrow(shared_corrections, "lang string, a int, b int, value long")
 
     # What a source's own terms add to its distance from a source that would lack them all.
     other = sources.select("lang", F.col("number").alias("other"), F.col("p0").alias("q0"))

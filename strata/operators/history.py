@@ -4,7 +4,9 @@ A history table is fully determined by the snapshots it has seen: for each key,
 which it was present, with its tracked values. So instead of merging run after run, the
 history after any number of runs is computed in one pass: the snapshots are partitioned by key
 and each key's runs (one row per run, so a group is never larger than the number of runs) are
-scanned with window functions to find where versions start and end.
+scanned with window functions to find where versions start and end. The same scan continues a
+history: versions left open by earlier runs come first in their key's scan, so only the new runs
+are read (`strata.sinks.history` stores histories this way).
 
 Snapshots carry the key (one column or several), an integer run number `run` (0, 1, 2, ...), the tracked columns and,
 for the timestamp strategy, the source's update time. `run_time(run)` maps a run number to its
@@ -48,17 +50,33 @@ def scd2_initial(snapshot: DataFrame, key: str | Sequence[str], tracked: Sequenc
     return _finish(out, keys, tracked, False)
 
 
+def _seeded(snapshots: DataFrame, keys: Sequence[str], tracked: Sequence[str], run: str, extra: dict[str, Column],
+            open_versions: DataFrame | None, seed_extra: dict[str, Column]) -> DataFrame:
+    """Snapshot rows, preceded by the versions still open from earlier runs as rows of run -1."""
+    rows = snapshots.select(*keys, F.col(run).cast("long").alias("_run"), *tracked, *[c.alias(n) for n, c in extra.items()],
+                            F.lit(None).cast("timestamp_ntz").alias("_from"))
+    if open_versions is None:
+        return rows
+    known = {c: F.col(c) if c in open_versions.columns else F.lit(None).cast(snapshots.schema[c].dataType) for c in tracked}
+    seeds = open_versions.select(*keys, F.lit(-1).cast("long").alias("_run"), *[c.alias(n) for n, c in known.items()],
+                                 *[c.alias(n) for n, c in seed_extra.items()], F.col(VALID_FROM).alias("_from"))
+    return rows.unionByName(seeds)
+
+
 def history_by_timestamp(snapshots: DataFrame, key: str | Sequence[str], tracked: Sequence[str], updated_at: str,
-                         run: str = "run") -> DataFrame:
+                         run: str = "run", open_versions: DataFrame | None = None) -> DataFrame:
     """Timestamp strategy: a version opens when a key's update time is strictly later than the
-    open version's; it is valid from that update time until the next version's."""
+    open version's; it is valid from that update time until the next version's.
+
+    `open_versions` are those left open by earlier runs. They are part of the result, closed
+    where a run closes them, so the result replaces them in the stored history.
+    """
     keys = key_columns(key)
-    w = Window.partitionBy(*keys).orderBy(run)
+    w = Window.partitionBy(*keys).orderBy("_run")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    ts = F.col(updated_at).cast("timestamp_ntz")
-    marked = snapshots.select(*keys, run, *tracked, ts.alias("_ts")).withColumn(
-        "_start", F.max("_ts").over(before).isNull() | (F.col("_ts") > F.max("_ts").over(before)))
-    starts = marked.where("_start")
+    rows = _seeded(snapshots, keys, tracked, run, {"_ts": F.col(updated_at).cast("timestamp_ntz")},
+                   open_versions, {"_ts": F.col(VALID_FROM)})
+    starts = rows.withColumn("_latest", F.max("_ts").over(before)).where(F.col("_latest").isNull() | (F.col("_ts") > F.col("_latest")))
     out = starts.select(*keys, *tracked, F.col("_ts").alias(UPDATED_AT), F.col("_ts").alias(VALID_FROM),
                         F.lead("_ts").over(w).alias(VALID_TO))
     return _finish(out, keys, tracked, False)
@@ -66,32 +84,42 @@ def history_by_timestamp(snapshots: DataFrame, key: str | Sequence[str], tracked
 
 def history_by_check(snapshots: DataFrame, key: str | Sequence[str], tracked: Sequence[str],
                      run_time: Callable[[Column], Column], last_run: int, run: str = "run",
-                     invalidate_deletes: bool = False, tombstones: bool = False) -> DataFrame:
+                     invalidate_deletes: bool = False, tombstones: bool = False,
+                     open_versions: DataFrame | None = None) -> DataFrame:
     """Check strategy: a version opens at the run where a key first appears or its tracked
     values change (NULL equal to NULL), and is dated by the run time.
 
     With `invalidate_deletes`, a key absent from a run has its open version closed at that run
     and reopens on return. With `tombstones`, the closing also opens a deletion version with
     the last values, flagged 'True', which closes when the key returns.
+
+    Runs are numbered from 0 to `last_run`. `open_versions` are those left open by the run
+    before run 0. They are part of the result, closed where a run closes them, so the result
+    replaces them in the stored history. Tracked columns that they lack are NULL in them, and a
+    key's first snapshot then opens a new version whatever its values.
     """
     keys = key_columns(key)
     closes_on_absence = invalidate_deletes or tombstones
-    w = Window.partitionBy(*keys).orderBy(run)
+    graves = open_versions.where(F.col(IS_DELETED) == "True") if tombstones and open_versions is not None else None
+    living = open_versions.where(F.col(IS_DELETED) != "True") if graves is not None else open_versions
+    w = Window.partitionBy(*keys).orderBy("_run")
     values = F.struct(*[F.col(c) for c in tracked])
-    prev_run = F.lag(run).over(w)
+    prev_run = F.lag("_run").over(w)
     changed = prev_run.isNull() | ~values.eqNullSafe(F.lag(values).over(w))
     if closes_on_absence:
-        changed = changed | (prev_run != F.col(run) - 1)
-    marked = (snapshots.select(*keys, run, *tracked)
+        changed = changed | (prev_run != F.col("_run") - 1)
+    if open_versions is not None and set(tracked) - set(open_versions.columns):
+        changed = changed | (prev_run == -1)
+    marked = (_seeded(snapshots, keys, tracked, run, {}, living, {})
               .withColumn("_start", changed)
-              .withColumn("_next_run", F.lead(run).over(w)))
+              .withColumn("_next_run", F.lead("_run").over(w)))
     marked = marked.withColumn(
         "_version", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     versions = marked.groupBy(*keys, "_version").agg(
-        F.min(run).alias("_first"), F.max(run).alias("_last"),
-        F.max_by(F.col("_next_run"), F.col(run)).alias("_next_run"),
-        *[F.min_by(F.col(c), F.col(run)).alias(c) for c in tracked])
-    start_ts = run_time(F.col("_first"))
+        F.min("_run").alias("_first"), F.max("_run").alias("_last"), F.min("_from").alias("_from"),
+        F.max_by(F.col("_next_run"), F.col("_run")).alias("_next_run"),
+        *[F.min_by(F.col(c), F.col("_run")).alias(c) for c in tracked])
+    start_ts = F.coalesce("_from", run_time(F.col("_first")))
     if closes_on_absence:
         end_ts = F.when(F.col("_last") < F.lit(last_run), run_time(F.col("_last") + 1))
     else:
@@ -106,6 +134,11 @@ def history_by_check(snapshots: DataFrame, key: str | Sequence[str], tracked: Se
     dead = gone.select(*keys, *tracked, dead_from.alias(UPDATED_AT), dead_from.alias(VALID_FROM),
                        F.when(F.col("_next_run").isNotNull(), run_time(F.col("_next_run"))).alias(VALID_TO),
                        F.lit("True").alias(IS_DELETED))
+    if graves is not None:
+        back = snapshots.groupBy(*[F.col(k).alias(f"_b_{k}") for k in keys]).agg(F.min(run).alias("_back"))
+        dead = dead.unionByName(graves.join(back, same_key(graves, back, keys, "_b_", null_safe=True), "left").select(
+            *keys, *[graves[c] if c in graves.columns else F.lit(None).cast(snapshots.schema[c].dataType).alias(c) for c in tracked],
+            UPDATED_AT, VALID_FROM, F.when(F.col("_back").isNotNull(), run_time(F.col("_back"))).alias(VALID_TO), IS_DELETED))
     return _finish(live.unionByName(dead), keys, tracked, True)
 
 
