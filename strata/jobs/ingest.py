@@ -6,15 +6,18 @@ no records is left as it was.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.schemas import ENDPOINT_TABLES, RAW_SCHEMAS, WINDOWED_ENDPOINTS
-from strata.session import fresh_path
+from strata.session import fresh_path, work_dir
 from strata.sinks.warehouse import Warehouse, load_raw
 from strata.sources import api_pages as P
+from strata.sources import fetch_runs as R
 from strata.sources.tables import read_raw
 
 
@@ -22,14 +25,11 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return P.parse_pages(read_raw(spark, folder, "api_pages"))
 
 
-def pick_run(bounds: DataFrame, endpoint: str, run_id: str | None) -> str | None:
-    """The given run, or by default the endpoint's latest complete run without failed pages."""
-    if run_id is not None:
-        return run_id
-    ok = bounds.where((F.col("endpoint") == endpoint) & F.col("complete") & ~F.col("failed")
-                      & F.col("started_at").isNotNull())
-    row = ok.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).select("run_id").first()
-    return row["run_id"] if row else None
+def pick_run(bounds: DataFrame, endpoint: str, run_id: str | None) -> Row | None:
+    """The latest run of the endpoint, by default among those that are complete and have no failed page."""
+    runs = bounds.where(F.col("endpoint") == endpoint)
+    runs = runs.where("complete AND NOT failed") if run_id is None else runs.where(F.col("run_id") == run_id)
+    return runs.orderBy(F.col("started_at").desc_nulls_last(), F.col("run_id").desc(), F.col("page_size").desc()).first()
 
 
 def load_run(spark: SparkSession, parsed: DataFrame, endpoint: str, run_id: str | None,
@@ -37,7 +37,7 @@ def load_run(spark: SparkSession, parsed: DataFrame, endpoint: str, run_id: str
     """Typed records of one run, loaded into the raw table: by default the table is replaced when
     the run brought records (see `load_raw` for the other dispositions).
 
-    Raises `FailedLoad` (writing nothing) when a page the run needs has failed.
+    Raises `FailedLoad` (writing nothing) when a page the run needs has failed or is missing.
     """
     table = P.TABLE_OF_ENDPOINT[endpoint]
     scoped = parsed.where(F.col("endpoint") == endpoint)
@@ -49,11 +49,14 @@ def load_run(spark: SparkSession, parsed: DataFrame, endpoint: str, run_id: str
         "position", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[table].fields])
     if chosen is None:
         return empty
-    mine = bounds.where(F.col("run_id") == chosen)
-    if mine.where("failed").limit(1).count():
-        errors = P.page_errors(scoped.where(F.col("run_id") == chosen))
-        raise P.FailedLoad(P.failure_message(errors))
-    rows = P.table_rows(P.run_records(scoped.where(F.col("run_id") == chosen), mine), table)
+    is_chosen = (F.col("run_id") == chosen["run_id"]) & (F.col("page_size") == chosen["page_size"])
+    own = scoped.where(is_chosen)
+    if chosen["failed"]:
+        raise P.FailedLoad(P.failure_message(P.page_errors(own)))
+    if not chosen["complete"]:
+        after = -1 if chosen["stop_k"] is None else chosen["stop_k"]
+        raise P.FailedLoad(f"{endpoint} {chosen['run_id']}: the page at offset {(after + 1) * chosen['page_size']} is missing")
+    rows = P.table_rows(P.run_records(own, bounds.where(is_chosen)), table)
     staged = fresh_path(spark, "run-rows")
     rows.write.parquet(staged)
     rows = spark.read.schema(rows.schema).parquet(staged)
@@ -97,16 +100,16 @@ def refresh_raw_tables(spark: SparkSession, pages: DataFrame, warehouse: Warehou
             plan.append((endpoint, table, run["run_id"] if run else None, "skipped"))
         elif run is None:
             plan.append((endpoint, table, None, "empty"))
-        elif run["failed"]:
+        elif run["failed"] or not run["complete"]:
             plan.append((endpoint, table, run["run_id"], "failed"))
             stopped = True
         else:
             plan.append((endpoint, table, run["run_id"], "load"))
-    chosen = [(e, r) for e, _, r, what in plan if what == "load"]
+    chosen = [(e, latest[e]["run_id"], latest[e]["page_size"]) for e, _, _, what in plan if what == "load"]
     loaded: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     if chosen:
-        keys = spark.createDataFrame(chosen, "endpoint string, run_id string")
+        keys = spark.createDataFrame(chosen, "endpoint string, run_id string, page_size long")
         run_pages = pages.join(F.broadcast(keys), P.RUN_KEYS, "left_semi")
         run_bounds = bounds.join(F.broadcast(keys), P.RUN_KEYS, "left_semi")
         staged_records = fresh_path(spark, "run-records")
@@ -185,3 +188,53 @@ def conform_record_types(spark: SparkSession, folder: str) -> DataFrame:
                               F.col(f"c{i}").cast("long").alias("converted"))
                      for i, f in enumerate(fields)])
     return counts.select(F.inline(rows)).withColumn("failed", F.col("present") - F.col("converted"))
+
+
+# every run ever landed ----------------------------------------------------------------------
+def fetch_request_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request that each fetch run needs, whether it landed, and its text for fetching it again."""
+    ledger = R.request_ledger(R.landed_pages(read_raw(spark, folder, "api_pages")))
+    return ledger.drop("body_hash").withColumn("request", R.request_text(*(F.col(c) for c in ("endpoint", "page_size", "offset"))))
+
+
+def load_log(pages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What loading all runs in the order of their first page does: outcome, rows written and table size after each."""
+    runs = pages.groupBy(*R.RUN).agg(F.min("fetched_at").alias("started")).join(R.whole_runs(ledger), R.RUN, "left")
+    written = F.when(F.col("complete"), F.col("records")).otherwise(0).cast("long")
+    order = Window.partitionBy("endpoint").orderBy("started", "run_id", "page_size")
+    sums = runs.withColumn("rows_written", written).withColumn("table_rows", F.sum("rows_written").over(order))
+    outcome = (F.when(~F.coalesce("complete", F.lit(False)), "refused").when(F.col("rows_written") == 0, "empty")
+               .when(F.col("table_rows") == F.col("rows_written"), "created").otherwise("appended"))
+    return sums.select(*R.RUN, outcome.alias("outcome"), "rows_written", "table_rows")
+
+
+def backfill_raw_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Load every fetch run ever landed into the raw tables of `database`, by default a new one.
+
+    An endpoint's first run only goes into a table without rows; if one has any, nothing is written
+    and `FailedLoad` is raised. Later runs are appended. Runs with a failed or missing page are left
+    out. Returns the log of runs, which is also kept in the table `load_log`.
+    """
+    database = database or f"raw_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    warehouse = Warehouse(spark, f"{work_dir(spark)}/{database}", database)
+    taken = [t for _, t in ENDPOINT_TABLES if warehouse.exists(t) and not warehouse.read(t).isEmpty()]
+    if taken:
+        raise P.FailedLoad(f"these tables hold rows already: {', '.join(taken)}")
+    pages, staged = read_raw(spark, folder, "api_pages"), fresh_path(spark, "backfill")
+    R.request_ledger(R.landed_pages(pages)).write.parquet(f"{staged}/ledger")
+    ledger = spark.read.parquet(f"{staged}/ledger")
+    log = warehouse.replace_table(load_log(pages.select(*R.RUN, "fetched_at"), ledger), "load_log")
+    loaded = log.where(F.col("rows_written") > 0).select(*R.RUN, "outcome")
+    R.records_of(pages, ledger.join(loaded, R.RUN, "left_semi")).join(loaded, R.RUN) \
+        .write.partitionBy("endpoint", "outcome").parquet(f"{staged}/records")
+
+    def load(endpoint: str, table: str) -> None:
+        records = spark.read.parquet(f"{staged}/records").where(F.col("endpoint") == endpoint)
+        for outcome, disposition in (("created", "if_empty"), ("appended", "append")):
+            load_raw(warehouse, P.table_rows(records.where(F.col("outcome") == outcome), table).drop("position"), table, disposition)
+
+    endpoints = {r["endpoint"] for r in loaded.select("endpoint").distinct().collect()}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda pair: load(*pair), [pair for pair in ENDPOINT_TABLES if pair[0] in endpoints]))
+    return log

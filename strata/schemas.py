@@ -154,14 +154,14 @@ ENDPOINT_TABLES: list[tuple[str, str]] = [
 # What each endpoint is asked for: which records, and the field blocks beyond its basic columns.
 # Only classification opinions are fetched; pass op_type "all" for every kind.
 ENDPOINT_PARAMS: dict[str, dict[str, str]] = {
-    "occs/list.json": {"all_records": "true", "show": "coords,paleoloc"},
-    "colls/list.json": {"all_records": "true", "show": "coords,paleoloc,loc,strat,geo"},
-    "taxa/list.json": {"all_records": "true", "show": "app,classext"},
-    "taxa/opinions.json": {"all_taxa": "true", "op_type": "class"},
-    "occs/opinions.json": {"all_records": "true", "op_type": "class"},
-    "refs/list.json": {"all_records": "true"},
-    "intervals/list.json": {"all_records": "true"},
-    "timescales/list.json": {"all_records": "true"},
+    "occs/list.json": {"all_records": "True", "show": "coords,paleoloc"},
+    "colls/list.json": {"all_records": "True", "show": "coords,paleoloc,loc,strat,geo"},
+    "taxa/list.json": {"all_records": "True", "show": "app,classext"},
+    "taxa/opinions.json": {"all_taxa": "True", "op_type": "class"},
+    "occs/opinions.json": {"all_records": "True", "op_type": "class"},
+    "refs/list.json": {"all_records": "True"},
+    "intervals/list.json": {"all_records": "True"},
+    "timescales/list.json": {"all_records": "True"},
 }
 
 # Endpoints read as one bounded window (the first thousand records) rather than to the end.

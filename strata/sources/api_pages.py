@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 
 from strata.schemas import ENDPOINT_TABLES, RAW_SCHEMAS
 
-RUN_KEYS = ["endpoint", "run_id"]
+RUN_KEYS = ["endpoint", "run_id", "page_size"]
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_FIELD = r'("\w+"\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 TABLE_OF_ENDPOINT = dict(ENDPOINT_TABLES)
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
@@ -33,18 +34,21 @@ class FailedLoad(RuntimeError):
     """A fetch run holds a failed page before its end; nothing is written."""
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Distinct landed pages with the parsed body, its records and the record count.
+def parse_pages(pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Landed pages with the parsed body, its records and the record count; by default repeated pages count once.
 
     The count is 0 for a body without records and NULL for one that is no JSON, as when a
-    response was cut off.
+    response was cut off. `raw_records` holds the fields' text as it was sent: a number that is
+    wanted as text keeps its digits.
     """
-    distinct = pages.dropDuplicates()
+    rows = pages.dropDuplicates() if distinct else pages
     doc = F.try_parse_json(F.col("body"))
     records = F.try_variant_get(doc, "$.records", "array<map<string,variant>>")
     n = F.when(doc.isNotNull(), F.coalesce(F.size(records), F.lit(0)).cast("long"))
-    return distinct.select("run_id", "endpoint", "offset", "page_size", "status", "fetched_at",
-                           "body", doc.alias("doc"), records.alias("records"), n.alias("n_records"))
+    # Spark rewrites numbers that it reads as text (1.50 becomes 1.5), so they are quoted first.
+    raw = F.from_json(F.regexp_replace("body", NUMBER_FIELD, '$1"$2"'), "records array<map<string,string>>")["records"]
+    return rows.select("run_id", "endpoint", "offset", "page_size", "status", "fetched_at", "body",
+                       doc.alias("doc"), records.alias("records"), raw.alias("raw_records"), n.alias("n_records"))
 
 
 def page_index(pages: DataFrame) -> DataFrame:
@@ -66,12 +70,11 @@ def run_bounds(parsed: DataFrame, windows: Mapping[str, tuple[int, int]] | None
     stop_k (last page index walked), complete (the walk reached an end page or covered the
     window), failed (a page walked is broken), window_lo, window_hi.
     """
-    grid = parsed.where((F.col("offset") % F.col("page_size")) == 0).select(
-        *RUN_KEYS, "page_size", "status", "n_records", "fetched_at",
+    grid = parsed.where(F.when(F.col("page_size") > 0, F.col("offset") % F.col("page_size")) == 0).select(
+        *RUN_KEYS, "status", "n_records", "fetched_at",
         (F.col("offset") / F.col("page_size")).cast("long").alias("k"))
     terminal = broken_page() | (F.col("n_records") < F.col("page_size"))
     summary = grid.groupBy(*RUN_KEYS).agg(
-        F.max("page_size").alias("page_size"),
         F.min(F.when(terminal, F.col("k"))).alias("end_k"),
         F.min(F.when(F.col("k") == 0, F.col("fetched_at"))).alias("started_at"),
         F.max(F.when(F.col("k") == 0, F.lit(1)).otherwise(F.lit(0))).alias("has_first"))
@@ -92,28 +95,29 @@ def run_bounds(parsed: DataFrame, windows: Mapping[str, tuple[int, int]] | None
     walked = F.least(reach, first_gap - 1)
     complete = reach.isNotNull() & (reach < first_gap)
     failed = F.col("first_failed_k").isNotNull() & (F.col("first_failed_k") <= walked)
-    return b.select(*RUN_KEYS, "page_size", "started_at", walked.alias("stop_k"),
+    return b.select(*RUN_KEYS, "started_at", walked.alias("stop_k"),
                     complete.alias("complete"), failed.alias("failed"), "window_lo", "window_hi")
 
 
 def run_records(parsed: DataFrame, bounds: DataFrame) -> DataFrame:
-    """(endpoint, run_id, position, record) for every record of the pages a run's walk keeps."""
+    """(endpoint, run_id, page_size, position, record, raw) for every record of the pages a run's walk keeps."""
     kept = parsed.where((F.col("offset") % F.col("page_size")) == 0) \
         .join(bounds.select(*RUN_KEYS, "stop_k", "window_lo", "window_hi"), RUN_KEYS, "inner") \
         .where((F.col("offset") / F.col("page_size")) <= F.col("stop_k"))
-    rows = kept.select(*RUN_KEYS, "offset", "window_lo", "window_hi",
+    rows = kept.select(*RUN_KEYS, "offset", "window_lo", "window_hi", "raw_records",
                        F.posexplode("records").alias("pos", "record"))
     position = (F.col("offset") + F.col("pos")).cast("long")
     in_window = F.col("window_lo").isNull() | (
         (position >= F.col("window_lo")) & (position < F.col("window_hi")))
-    return rows.where(in_window).select(*RUN_KEYS, position.alias("position"), "record")
+    return rows.where(in_window).select(*RUN_KEYS, position.alias("position"), "record",
+                                        F.get("raw_records", F.col("pos")).alias("raw"))
 
 
 def latest_runs(bounds: DataFrame) -> DataFrame:
     """Per endpoint, the run whose offset-0 page was fetched last."""
     started = bounds.where(F.col("started_at").isNotNull())
-    last = started.groupBy("endpoint").agg(F.max(F.struct("started_at", "run_id")).alias("_l"))
-    return last.select("endpoint", F.col("_l.run_id").alias("run_id"))
+    last = started.groupBy("endpoint").agg(F.max(F.struct("started_at", "run_id", "page_size")).alias("_l"))
+    return last.select("endpoint", "_l.run_id", "_l.page_size")
 
 
 # typing --------------------------------------------------------------------------------------
@@ -162,15 +166,23 @@ def convert(value: Column, dtype: T.DataType) -> Column:
     raise TypeError(dtype)
 
 
-def typed_fields(record: Column, schema: T.StructType) -> list[Column]:
-    """The declared fields of a record map, each converted to its type; absent fields are NULL."""
-    return [convert(F.try_element_at(record, F.lit(f.name)), f.dataType).alias(f.name)
-            for f in schema.fields]
+def typed_fields(record: Column, raw: Column, schema: T.StructType) -> list[Column]:
+    """The declared fields of a record map, each converted to its type; absent fields are NULL.
+
+    A number sent for a text field becomes its text in `raw`, the same record as sent.
+    """
+    def field(f: T.StructField) -> Column:
+        value = F.try_element_at(record, F.lit(f.name))
+        if isinstance(f.dataType, T.StringType):
+            return F.when(is_number(value), F.try_element_at(raw, F.lit(f.name))).otherwise(text_of(value)).alias(f.name)
+        return convert(value, f.dataType).alias(f.name)
+
+    return [field(f) for f in schema.fields]
 
 
 def table_rows(records: DataFrame, table: str) -> DataFrame:
     """Records typed to the raw table's declared schema, with their positions."""
-    return records.select("position", *typed_fields(F.col("record"), RAW_SCHEMAS[table]))
+    return records.select("position", *typed_fields(F.col("record"), F.col("raw"), RAW_SCHEMAS[table]))
 
 
 # failures --------------------------------------------------------------------------------------

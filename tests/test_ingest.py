@@ -9,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from strata.jobs import ingest as jobs
 from strata.schemas import ENDPOINT_TABLES, RAW_SCHEMAS, WINDOWED_ENDPOINTS
@@ -36,14 +37,12 @@ def _walk(pages, endpoint, run_id, window=None):
     """Follow a run's offsets one page at a time: (records with positions, failed, started)."""
     mine = {p["offset"]: p for p in pages if p["endpoint"] == endpoint and p["run_id"] == run_id}
     if 0 not in mine:
-        return [], False
+        return [], True
     size = mine[0]["page_size"]
     out, k = [], 0
-    while k * size in mine:
-        p = mine[k * size]
-        if window and k * size >= window[1]:
-            break
-        if p["status"] != 200:
+    while not window or k * size < window[1]:
+        p = mine.get(k * size)
+        if p is None or p["status"] != 200:
             return [], True
         recs = p["records"] or []
         out += [(k * size + i, rec) for i, rec in enumerate(recs)]
@@ -286,8 +285,6 @@ def test_a_cut_off_page_fails_the_load(spark, tmp_dir):
 
 
 def test_values_that_fit_no_declared_type_become_null(spark):
-    from pyspark.sql import functions as F
-
     from strata.sources import api_pages as P
 
     # Made-up values: only text and numbers are text, only whole numbers are whole.
@@ -313,3 +310,87 @@ def test_a_run_that_fails_after_it_was_emitted_is_held_back(spark, tmp_dir):
     failed.write.parquet(f"{tmp_dir}/landing/b")
     assert run() == 0
     assert spark.read.parquet(f"{tmp_dir}/held").count() == 3
+
+
+def test_a_gap_fails_the_load(spark, tmp_dir):
+    from strata.schemas import RAW_SCHEMAS
+    from strata.sinks.warehouse import Warehouse
+    from strata.sources import api_pages as P
+
+    wh = Warehouse(spark, root=os.path.join(tmp_dir, "wh"))
+    pages = _pages_df(spark, [_page(2), _page(2, 2), _page(1, 4)]).where("offset <> 2")
+    with pytest.raises(FailedLoad, match="offset 2 is missing"):
+        jobs.load_run(spark, P.parse_pages(pages), "occs/list.json", "run:t", None, wh)
+    with pytest.raises(FailedLoad, match="offset 4 is missing"):
+        jobs.load_run(spark, P.parse_pages(_pages_df(spark, [_page(2), _page(2, 2)])), "occs/list.json", "run:t", None, wh)
+    assert jobs.load_run(spark, P.parse_pages(pages), "occs/list.json", "run:t", (0, 2), wh).count() == 2
+    columns = [f.name for f in RAW_SCHEMAS["api_pages"].fields]
+    report, loaded = jobs.refresh_raw_tables(spark, pages.select(*columns), wh, limits={})
+    assert [(r.outcome, r.rows_loaded) for r in report.collect()][:2] == [("failed", 0), ("skipped", 0)] and not loaded
+
+
+def test_numbers_sent_for_text_keep_their_digits(spark, tmp_dir):
+    from strata.sinks.warehouse import Warehouse
+    from strata.sources import api_pages as P
+
+    body = '{"records": [{"oid": 1.50, "nam": 1.0, "gpl": 1e3, "cc2": "x", "env": true, "eag": 1.50}, {"oid": 100000000000000000000.10}]}'
+    pages = _pages_df(spark, [body], size=5).withColumn("endpoint", F.lit("colls/list.json"))
+    rows = jobs.load_run(spark, P.parse_pages(pages), "colls/list.json", "run:t", None, Warehouse(spark, root=f"{tmp_dir}/wh"))
+    got = rows.orderBy("position").select("oid", "nam", "gpl", "cc2", "env", "eag").collect()
+    assert [tuple(r) for r in got] == [("1.50", "1.0", "1e3", "x", None, 1.5), ("100000000000000000000.10", None, None, None, None, None)]
+
+
+def _walks(folder):
+    """Each run's requests by a plain walk over the landed pages: (run, offset) to (state, records)."""
+    pages = pd.read_parquet(os.path.join(folder, "api_pages.parquet"))
+    runs, started = {}, {}
+    for r in pages.itertuples():
+        key = (r.endpoint, r.run_id, r.page_size)
+        started[key] = min(started.get(key, r.fetched_at), r.fetched_at)
+        try:
+            body = json.loads(r.body)
+            count = len(body.get("records") or []) if isinstance(body, dict) else 0
+        except ValueError:
+            count = None
+        runs.setdefault(key, {}).setdefault(r.offset, []).append(None if r.status != 200 else count)
+    ledger = {}
+    for (endpoint, run, size), at in runs.items():
+        landed = [o for o in at if None not in at[o] and o % size == 0]
+        short = [o for o in landed if max(at[o]) < size]
+        for offset in range(0, (min(short) if short else max(landed, default=-size) + size) + 1, size):
+            found = at.get(offset)
+            ledger[endpoint, run, size, offset] = ("missing", None) if found is None else ("failed", None) if None in found \
+                else ("landed", max(found))
+    return ledger, started
+
+
+def test_ledger_and_backfill_equal_a_walk(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        ledger, started = _walks(folder)
+        got = jobs.fetch_request_ledger(spark, folder).collect()
+        assert {tuple(r)[:4]: (r.state, r.records) for r in got} == ledger and len(got) == len(ledger)
+        expected, tables = {}, {}
+        for key in sorted(started, key=lambda k: (k[0], started[k], *k[1:])):
+            parts = [v for k, v in ledger.items() if k[:3] == key]
+            whole, before = all(state == "landed" for state, _ in parts), tables.get(key[0], 0)
+            rows = sum(n for _, n in parts) if whole else 0
+            tables[key[0]] = before + rows
+            outcome = "refused" if not whole else "empty" if not rows else "appended" if before else "created"
+            expected[key] = (outcome, rows, before + rows)
+        database = f"walk_{os.path.basename(folder).replace('.', '_')}"
+        log = jobs.backfill_raw_tables(spark, folder, database).collect()
+        assert {tuple(r)[:3]: tuple(r)[3:] for r in log} == expected
+        for endpoint, table in jobs.ENDPOINT_TABLES:
+            if tables.get(endpoint):
+                assert spark.table(f"{database}.{table}").count() == tables[endpoint]
+        with pytest.raises(FailedLoad, match="hold rows already"):
+            jobs.backfill_raw_tables(spark, folder, database)
+
+
+def test_request_text(spark):
+    from strata.sources.fetch_runs import request_text
+
+    rows = spark.createDataFrame([("taxa/opinions.json", 500, 0), ("colls/list.json", 5, 10), ("new.json", 1, 2)], "e string, s long, o long")
+    assert [r[0] for r in rows.select(request_text(F.col("e"), F.col("s"), F.col("o"))).collect()] == [
+        "taxa/opinions.json?all_taxa=True&limit=500&offset=0&op_type=class",
+        "colls/list.json?all_records=True&limit=5&offset=10&show=coords,paleoloc,loc,strat,geo", "new.json?limit=1&offset=2"]

@@ -46,7 +46,7 @@ def test_url_carries_selectors_and_window(requests):
     url = urllib.parse.urlsplit(asked[0])
     assert url.path == "/occs/opinions.json"
     assert dict(urllib.parse.parse_qsl(url.query)) == {
-        "all_records": "true", "op_type": "class", "offset": "500", "limit": "250"}
+        "all_records": "True", "op_type": "class", "offset": "500", "limit": "250"}
 
 
 def test_server_errors_are_retried_and_client_errors_are_not(requests):
