@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from strata.functions import udf
 from strata.functions.arrays import array_append, array_concat, array_construct
 from strata.functions.text import identified_name_parts
+from strata.jobs.loads import landing_month, month_count, run_time
 from strata.operators.sets import except_distinct, intersect_distinct, union_tables
 from strata.plans import analysis as A
+from strata.plans import revised_diversity as D
 from strata.plans import revisions as R
 from strata.plans.models import Models
 from strata.sources.tables import read_raw
@@ -200,3 +202,21 @@ def taxon_range_check(spark: SparkSession, folder: str) -> DataFrame:
     """Stated against observed appearance ranges of taxa with dated occurrences."""
     m = Models(spark, folder)
     return A.taxon_range_check(m.stg_taxa, m.int_occurrences_enriched)
+
+
+# diversity beyond the plain curve ---------------------------------------------------------------
+def diversity_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The diversity curve as the database stood at the start of each month."""
+    states = D.as_of_periods(read_raw(spark, folder, "occurrences"), read_raw(spark, folder, "occurrence_revisions"),
+                             F.greatest(landing_month(F.col("fetched_at")), F.lit(0)), month_count())
+    return D.diversity_as_of(states, month_count(), run_time)
+
+
+def turnover_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Origination and extinction rates of genera per 10 Ma bin, by the genera that cross its boundaries."""
+    return D.turnover_rates(read_raw(spark, folder, "occurrences"))
+
+
+def diversity_age_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected occurrences and genera per 10 Ma bin when ages are only known as ranges."""
+    return D.diversity_age_uncertainty(read_raw(spark, folder, "occurrences"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import graph as G
+from strata.plans import taxonomy as T
 from strata.plans.models import Models
 from strata.sources.tables import read_raw
 
@@ -24,3 +25,14 @@ def interval_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def synonym_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Every taxon's valid senior name through synonym opinions, with loops flagged."""
     return G.resolve_synonyms(spark, read_raw(spark, folder, "taxonomic_opinions"))
+
+
+def reclassify_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every occurrence under its taxon's senior name, with the genus and higher taxa that holds."""
+    return T.reclassify_occurrences(read_raw(spark, folder, "occurrences"), read_raw(spark, folder, "taxa"),
+                                    taxon_lineage(spark, folder), synonym_resolution(spark, folder))
+
+
+def resolve_unlinked_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxa for the occurrences that lack a taxon id, found by the name they were identified as."""
+    return T.resolve_unlinked_occurrences(read_raw(spark, folder, "occurrences"), read_raw(spark, folder, "taxa"))

@@ -56,6 +56,20 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return W.incremental_merge(target, batches, "oid", batch_order=["land_date", "dmd", "fetched_at"])
 
 
+def merge_feed_with_new_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences by palaeo-model, kept current from a feed that brings new fields.
+
+    The stored table is widened first. Each day's latest row per occurrence and model then updates the
+    rows of both, or is inserted; a row without a model matches none, so it is inserted every day.
+    """
+    warehouse, name = Warehouse(spark), "occurrences_by_model"
+    feed = read_raw(spark, folder, "occurrence_revisions")
+    target = warehouse.replace_table(read_raw(spark, folder, "occurrences"), name)
+    target = warehouse.add_columns(name, [f for f in feed.schema.fields if f.name not in target.columns])
+    batches = feed.select(*target.columns, landing_date().alias("land_date"))
+    return warehouse.replace_table(W.merge_batches(target, batches, ["oid", "pm1"], "land_date", ["dmd", "fetched_at"]), name)
+
+
 def incremental_merge_with_predicate(spark: SparkSession, folder: str,
                                      min_early_age: float = 250.0) -> DataFrame:
     """Upserts whose match also needs the target row's early age to be at least `min_early_age`."""
@@ -136,12 +150,20 @@ def _first_of_month(start: dt.date, months: int) -> dt.date:
     return dt.date(start.year + year, month + 1, 1)
 
 
+def month_count() -> int:
+    """Number of monthly runs."""
+    return _months(FIRST_RUN, LAST_RUN) + 1
+
+
+def landing_month(landed: Column) -> Column:
+    """Number of the monthly run that first sees a row landed at this time."""
+    return (F.year(landed) - FIRST_LANDING_MONTH.year) * 12 + F.month(landed) - FIRST_LANDING_MONTH.month
+
+
 def monthly_snapshots(revisions: DataFrame) -> DataFrame:
     """Per run and oid, the record with the greatest dmd, then fetched_at, among the rows landed
     in the month before the run."""
-    run = (F.year("fetched_at") - FIRST_LANDING_MONTH.year) * 12 \
-        + F.month("fetched_at") - FIRST_LANDING_MONTH.month
-    rows = revisions.select("oid", "dmd", "fetched_at", *TRACKED, run.alias("run")) \
+    rows = revisions.select("oid", "dmd", "fetched_at", *TRACKED, landing_month(F.col("fetched_at")).alias("run")) \
         .where((F.col("run") >= 0) & (F.col("run") <= _months(FIRST_RUN, LAST_RUN)))
     return keep_first(rows, ["oid", "run"], ["dmd", "fetched_at"], descending=True)
 

@@ -86,6 +86,18 @@ def incremental_merge(target: DataFrame, batch: DataFrame, key: str | Sequence[s
     return kept.unionByName(inserted)
 
 
+def merge_batches(target: DataFrame, batches: DataFrame, key: Sequence[str], batch: str, latest: Sequence[str]) -> DataFrame:
+    """Upserts batch after batch: of each, the row with the greatest `latest` values per key counts.
+
+    It updates all columns of every target row with its key, and is inserted if there is none. A key
+    with a NULL equals no other, so such rows are inserted by every batch that brings them.
+    """
+    rows = keep_first(batches, [*key, batch], latest)
+    keyed = reduce(and_, [F.col(k).isNotNull() for k in key])
+    merged = incremental_merge(target, rows.where(keyed), key, batch_order=[batch])
+    return merged.unionByName(rows.where(~keyed).select(*target.columns))
+
+
 def incremental_delete_insert(target: DataFrame, batch: DataFrame, key: str,
                               predicate: Column | None = None,
                               batch_order: str | None = None) -> DataFrame:

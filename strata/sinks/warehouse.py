@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strata.session import work_dir
 
@@ -81,6 +82,13 @@ class Warehouse:
         self._register(name, path, partition_by, kind, df.schema)
         return self.read(name)
 
+    def add_columns(self, name: str, fields: Sequence[T.StructField]) -> DataFrame:
+        """Add columns at the end of a table, NULL in its present rows; nothing is rewritten."""
+        if fields:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({columns})")
+        return self.read(name)
+
     def _register(self, name: str, path: str, partition_by: Sequence[str], kind: str | None,
                   schema) -> None:
         qn = self.qualified(name)

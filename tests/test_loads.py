@@ -244,3 +244,39 @@ def test_history_with_two_keys_and_a_new_tracked_column(spark):
     current = grown.where("dbt_valid_to IS NULL")
     assert {(r.k, r.n, r.v, r.w) for r in current.collect()} == {("a", 1, "y", 7), ("a", 2, "x", 7), (None, 3, "x", None)}
     assert grown.where("dbt_valid_to IS NOT NULL AND w IS NULL").count() == 3
+
+
+def test_feed_with_new_fields_equals_a_daily_replay(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        target = [{k: _clean(v) for k, v in r.items()} for r in pd.read_parquet(os.path.join(folder, "occurrences.parquet")).to_dict("records")]
+        by_key, days = {}, {}
+        for row in target:
+            by_key.setdefault((row["oid"], row["pm1"]), []).append(row)
+        for r in _revisions(folder):
+            best = days.setdefault(r["fetched_at"].date(), {})
+            old = best.get((r["oid"], r["pm1"]))
+            if old is None or (r["dmd"], r["fetched_at"]) > (old["dmd"], old["fetched_at"]):
+                best[r["oid"], r["pm1"]] = r
+        for day in sorted(days):
+            for key, r in days[day].items():
+                hits = by_key.get(key, []) if key[1] is not None else []
+                for row in hits:
+                    row.update(r)
+                if not hits:
+                    target.append(dict(r))
+                    if key[1] is not None:
+                        by_key[key] = [target[-1]]
+        got = jobs.merge_feed_with_new_fields(spark, folder).toPandas()
+        assert list(got.columns)[20:] == ["dmd", "fetched_at", "dcr"]
+        assert rows_of(got) == rows_of(pd.DataFrame(target, columns=list(got.columns)))
+
+
+def test_added_columns_are_null_in_older_rows(spark, tmp_dir):
+    from pyspark.sql import types as T
+    from strata.sinks.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, root=tmp_dir)
+    warehouse.replace_table(spark.createDataFrame([(1,)], "k int"), "widened")
+    warehouse.add_columns("widened", [T.StructField("v", T.StringType())])
+    warehouse.append(spark.createDataFrame([(2, "b")], "k int, v string"), "widened")
+    assert sorted(tuple(r) for r in warehouse.read("widened").collect()) == [(1, None), (2, "b")]
