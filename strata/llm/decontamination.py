@@ -60,13 +60,17 @@ def best_match(item: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit touches this stretch of the text."""
+    return not (text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum())
+
+
 class ItemFinder:
     """Finds the items of one block, given as plain texts, in other plain texts."""
 
-    def __init__(self, items: tuple[str, ...], edits: float, least_chars: int) -> None:
+    def __init__(self, items: tuple[str, ...], edits: float) -> None:
         self.items = items
-        self.least_chars = least_chars
-        self.budgets = [int(edits * len(item)) if len(item) >= least_chars else 0 for item in items]
+        self.budgets = [int(edits * len(item)) for item in items]
         owners: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for which, (item, budget) in enumerate(zip(items, self.budgets)):
             for place, piece in pieces(item, budget):
@@ -84,8 +88,8 @@ class ItemFinder:
                 starts[which].add(end + 1 - length - place)
         for which, found in starts.items():
             item, budget = self.items[which], self.budgets[which]
-            if len(item) < self.least_chars:
-                if item == text:
+            if not budget:  # without room for edits, an item is a few words that have to stand by themselves
+                if any(stands_alone(text, s, s + len(item)) for s in found):
                     yield which, 0
                 continue
             best, low, high = budget + 1, 0, -1
@@ -102,9 +106,9 @@ class ItemFinder:
 
 
 @lru_cache(maxsize=1)
-def item_finder(items: tuple[str, ...], edits: float, least_chars: int) -> ItemFinder:
+def item_finder(items: tuple[str, ...], edits: float) -> ItemFinder:
     """The finder of a block, kept by each Python worker between tasks."""
-    return ItemFinder(items, edits, least_chars)
+    return ItemFinder(items, edits)
 
 
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[object, str]]]:
@@ -123,15 +127,15 @@ def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[li
     yield block
 
 
-def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, edits: float = 0.05, least_chars: int = 32,
+def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, edits: float = 0.05,
                          id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                          item_text_col: str = "text") -> DataFrame:
-    """Which documents hold which benchmark items: doc_id, item_id, edits, item_chars.
+    """Which documents hold which benchmark items: doc_id, item_id, edits, item_chars, text_chars.
 
     Texts are compared without regard to case, with single spaces. An item may differ by `edits` edits per
-    character, rounded down. Items shorter than `least_chars` are common phrases rather than
-    evidence, so they only count when they are a document's whole text. There is one row per
-    document and item, with the best copy's edits; repeated document rows repeat it. Documents
+    character, rounded down; one too short for any has to stand between words. Short items may be
+    common phrases rather than evidence: the lengths of item and text let the caller decide. There is one
+    row per document and item, with the best copy's edits; repeated document rows repeat it. Documents
     never move: every block of the benchmark, whatever its size in all, is sent to them in turn.
     Null and empty texts hold nothing, null and empty items are held by nothing. An empty benchmark
     gives no rows. Other columns are ignored.
@@ -139,21 +143,22 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, edits: floa
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
     schema = T.StructType([T.StructField("doc_id", rows.schema["doc_id"].dataType),
                            T.StructField("item_id", benchmark.schema[item_id_col].dataType),
-                           T.StructField("edits", T.IntegerType()), T.StructField("item_chars", T.IntegerType())])
+                           T.StructField("edits", T.IntegerType()), T.StructField("item_chars", T.IntegerType()),
+                           T.StructField("text_chars", T.IntegerType())])
     kind = pa.from_numpy_dtype("int32")
 
     def search(block: list[tuple[object, str]]) -> DataFrame:
         ids, items = [one[0] for one in block], tuple(one[1] for one in block)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = item_finder(items, edits, least_chars)
+            finder = item_finder(items, edits)
             for batch in batches:
-                found = [(row, which, distance) for row, text in enumerate(batch["text"])
-                         for which, distance in (finder.find(plain(text.as_py())) if items else ())]
-                at, which, distances = zip(*found) if found else ((), (), ())
+                found = [(row, which, distance, len(text)) for row, text in enumerate(plain(t.as_py()) for t in batch["text"])
+                         for which, distance in (finder.find(text) if items else ())]
+                at, which, distances, sizes = zip(*found) if found else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(at, pa.int64())), pa.array([ids[k] for k in which], item_kind),
-                     pa.array(distances, kind), pa.array([len(items[k]) for k in which], kind)], schema.names)
+                     pa.array(distances, kind), pa.array([len(items[k]) for k in which], kind), pa.array(sizes, kind)], schema.names)
 
         item_kind = to_arrow_type(schema["item_id"].dataType)
         return rows.mapInArrow(find, schema)

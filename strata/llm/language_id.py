@@ -134,30 +134,40 @@ def train_language_net(texts: list[str], languages: list[str], steps: int = 400,
     return net
 
 
-def labelled_sample(documents: DataFrame, usable: Column, per_language: int, id_col: str = "doc_id",
+def labelled_sample(documents: DataFrame, usable: Column, per_language: int, stretch: int, id_col: str = "doc_id",
                     text_col: str = "text", label_col: str = "lang") -> DataFrame:
     """At most `per_language` labelled texts of each language: (text, lang).
 
-    Rows are picked by a hash of their id. Of each text, one stretch of `WINDOW` characters at a
-    hashed place is taken, so training sees all parts of long texts. The join is a broadcast of
-    at most `per_language` ids per language.
+    Rows are picked by a hash of their id. Of each text, one stretch of `stretch` characters at a
+    hashed place is taken, so training sees all parts of long texts. A language with many texts is
+    thinned out by hash before its texts are put in order, and rows that share an id and language
+    count as one. The join is a broadcast of at most `per_language` ids per language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("picked_id"), "picked_id")
-    picked = (documents.where(usable & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-              .select(F.col(id_col).alias("picked_id"), F.col(label_col).alias("lang"))
+    labelled = (documents.where(usable & F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+                .select(F.col(id_col).alias("picked_id"), F.col(label_col).alias("lang")).distinct())
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    likely = F.pmod(F.xxhash64("picked_id"), F.lit(1 << 40)) < F.lit((1 << 40) * 2.0 * per_language) / F.col("size")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("picked_id", F.lit("order")), "picked_id")
+    picked = (labelled.join(sizes, "lang").where(likely).select("picked_id", "lang")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
               .select("picked_id", "lang"))
-    texts = documents.select(F.col(id_col).alias("picked_id"), F.col(text_col).alias("text"))
-    room = F.greatest(F.char_length("text") - WINDOW, F.lit(0)) + 1
-    return texts.join(F.broadcast(picked), "picked_id").select(
-        F.substr("text", (F.pmod(F.xxhash64("picked_id", F.lit("stretch")), room) + 1).cast("int"), F.lit(WINDOW))
-        .alias("text"), "lang")
+    texts = documents.where(usable).select(F.col(id_col).alias("picked_id"), F.col(label_col).alias("lang"), F.col(text_col).alias("text"))
+    room = F.greatest(F.char_length("text") - stretch, F.lit(0)) + 1
+    part = F.substr("text", (F.pmod(F.xxhash64("picked_id", F.lit("stretch")), room) + 1).cast("int"), F.lit(stretch))
+    return (texts.join(F.broadcast(picked), ["picked_id", "lang"]).groupBy("picked_id", "lang").agg(F.min(part).alias("text"))
+            .select("text", "lang"))
 
 
 def predict(net: ByteNet | None, texts: pa.Array, readable: pa.Array) -> pa.Array:
-    """A struct (lang, score) for each text of an Arrow column; unreadable texts are undetermined."""
-    names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    """A struct (lang, score) for each text of an Arrow column; unreadable texts are undetermined.
+
+    Without a network, readable texts have no language: null.
+    """
+    scores = np.zeros(len(texts))
     chosen = np.flatnonzero(np.asarray(readable.to_numpy(zero_copy_only=False), bool))
+    names: list[str | None] = [UNDETERMINED] * len(texts)
+    for row in chosen:
+        names[row] = None
     if net is not None and len(chosen):
         for first, last, data, bounds in text_slices(texts.take(pa.array(chosen)), 1_000_000):
             total = np.zeros((last - first, len(net.languages)))
@@ -173,11 +183,11 @@ def predict(net: ByteNet | None, texts: pa.Array, readable: pa.Array) -> pa.Arra
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.clip(scores, 0, 1))], ["lang", "score"])
 
 
-def language_column(documents: DataFrame, usable: Column | None = None, per_language: int = 1500,
+def language_column(documents: DataFrame, usable: Column | None = None, per_language: int = 1500, stretch: int = WINDOW,
                     id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> Column:
     """Train on a sample of `documents` and return the prediction for `text_col`: a struct (lang, score)."""
     usable = F.lit(True) if usable is None else usable
-    sample = labelled_sample(documents, usable, per_language, id_col, text_col, label_col).toPandas()
+    sample = labelled_sample(documents, usable, per_language, stretch, id_col, text_col, label_col).toPandas()
     sample = sample.sort_values(["lang", "text"], ignore_index=True)
     net = train_language_net(list(sample["text"]), list(sample["lang"])) if len(sample) else None
 
@@ -189,16 +199,17 @@ def language_column(documents: DataFrame, usable: Column | None = None, per_lang
                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
 
 
-def identify_languages(documents: DataFrame, usable: Column | None = None, per_language: int = 1500,
+def identify_languages(documents: DataFrame, usable: Column | None = None, per_language: int = 1500, stretch: int = WINDOW,
                        id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
     """Predict the language of every text: doc_id, lang_pred, score (0 to 1).
 
     The network learns from at most `per_language` rows of each language among those where
-    `usable` holds (default: all labelled rows), and predicts from the text alone. Log-probabilities
-    are averaged over all windows of a text, weighted by their bytes. Null texts and texts without
-    a letter are `und` with score 0, as is every text when nothing is labelled. Each input row
-    gives one row, repeated rows too. Other columns are ignored.
+    `usable` holds (default: all labelled rows), and of each from `stretch` characters. It predicts
+    from the text alone. Log-probabilities are averaged over all windows of a text, weighted by
+    their bytes. Null texts and texts without a letter are `und` with score 0. When nothing is
+    labelled, all others have a null language and score 0. Each input row gives one row, repeated
+    rows too. Other columns are ignored.
     """
-    found = language_column(documents, usable, per_language, id_col, text_col, label_col)
+    found = language_column(documents, usable, per_language, stretch, id_col, text_col, label_col)
     return (documents.select(F.col(id_col).alias("doc_id"), found.alias("found"))
             .select("doc_id", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))

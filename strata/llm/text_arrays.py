@@ -10,10 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _IS_WHITE = np.isin(np.arange(256), list(WHITE_SPACE))
 _BASES = (0x9E3779B97F4A7C15 | 5, 0xC2B2AE3D27D4EB4F & ~7 | 5)
+LONG_WORD = 64
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 #: A random 64-bit value for every byte.
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,5 +93,12 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, whi
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word of a slice."""
-    return stretch_hashes(BYTE_VALUES[data], starts, ends)
+    """A 64-bit hash of each word of a slice.
+
+    Different long words of a certain pattern would share a sum of powers, so words over
+    `LONG_WORD` bytes are hashed by themselves.
+    """
+    hashes = stretch_hashes(BYTE_VALUES[data], starts, ends)
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[k] = xxhash.xxh3_64_intdigest(data[starts[k]:ends[k]].tobytes())
+    return hashes

@@ -32,4 +32,6 @@ def test_stages_accept_odd_and_no_rows(spark, tmp_dir):
     for texts in (odd_texts(), []):
         documents(spark, texts).withColumn("lang", F.lit(None).cast("string")).write.mode("overwrite").parquet(
             f"{tmp_dir}/documents.parquet")
-        assert corpus_pipeline.run(spark, tmp_dir).count() == 0
+        kept = {r["doc_id"] for r in corpus_pipeline.run(spark, tmp_dir).collect()}
+        assert bool(kept) == bool(texts)  # texts stay though no language is known
+        assert not kept & {2, 3, 4, 7} and {5, 6, 11} <= kept | {k for k in (5, 6, 11) if not texts}

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
 import strata.llm.suffix_collection as suffix_collection
+import xxhash
 from corpus import documents, odd_texts, words
 from strata.llm.components import connected_components
 from strata.llm.exact_dedup import group_equal_texts
@@ -123,3 +125,23 @@ def test_sorted_suffixes_group_equal_windows(monkeypatch, part):
         groups = suffix_collection.group_equal_windows(np.frombuffer(b"".join(texts), np.uint8), bounds, window)
         strings = [t[p:p + window] for t in texts for p in range(len(t) - window + 1)]
         assert len(set(zip(groups.tolist(), strings))) == len(set(strings)) == len(set(groups.tolist()))
+
+
+def test_long_words_of_two_letters_are_told_apart(spark):
+    # Made-up words that swap two letters in a pattern known to defeat sums of powers.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = words(random.Random(9), 49)
+    rows = remove_repeated_words(documents(spark, [(1, " ".join([one, *rest])), (2, " ".join([other, *rest]))]), window=50).collect()
+    assert [r["n_removed"] for r in rows] == [0, 0]
+
+
+def test_fingerprints_follow_their_definition():
+    rng = random.Random(12)
+    for n in (1, 2, 3, 4, 40, 400):
+        text = "  ".join(words(rng, n)) + " É\tB c"
+        own = re.sub("[A-Z]", lambda m: m[0].lower(), text)
+        own = re.findall("[^\x20\x09-\x0D]+", own)
+        shingles = [" ".join(own[k:k + 3]) for k in range(max(1, len(own) - 2))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        assert fingerprint(text.encode()) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
