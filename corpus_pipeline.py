@@ -23,10 +23,11 @@ from strata.session import fresh_path
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be determined because they hold no letter.
 
-    A low score is no reason to drop a document: it is mostly a matter of few words.
+    A low score is no reason to drop a document: it is mostly a matter of few words. Nor is a
+    language that stays unknown because no document is labelled.
     """
     found = docs.select(F.struct("*").alias("doc"), language_column(docs).alias("found"))
-    return found.where(F.col("found.lang") != UNDETERMINED).select("doc.*")
+    return found.where(~F.col("found.lang").eqNullSafe(UNDETERMINED)).select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_items(docs, read(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
+    """Drop documents that hold a benchmark item.
+
+    Items under 32 characters are common phrases, so they only count where they are the whole text.
+    """
+    found = find_benchmark_items(docs, read(spark, sf_dir, "benchmark"))
+    telling = (F.col("item_chars") >= 32) | (F.col("item_chars") == F.col("text_chars"))
+    leaks = found.where(telling).select(F.col("doc_id").alias("leaked")).distinct()
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaked"]), "left_anti")
 
 
