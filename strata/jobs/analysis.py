@@ -14,6 +14,7 @@ from strata.functions.text import identified_name_parts
 from strata.jobs.loads import landing_month, month_count, run_time
 from strata.operators.sets import except_distinct, intersect_distinct, union_tables
 from strata.plans import analysis as A
+from strata.plans import faunas
 from strata.plans import revised_diversity as D
 from strata.plans import revisions as R
 from strata.plans.models import Models
@@ -220,3 +221,14 @@ def turnover_rates(spark: SparkSession, folder: str) -> DataFrame:
 def diversity_age_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
     """Expected occurrences and genera per 10 Ma bin when ages are only known as ranges."""
     return D.diversity_age_uncertainty(read_raw(spark, folder, "occurrences"))
+
+
+# faunas and ranges ------------------------------------------------------------------------------
+def collection_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of sites with similar faunas in a 10 Ma bin."""
+    return faunas.collection_overlap(read_raw(spark, folder, "occurrences"))
+
+
+def genus_geographic_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each genus was spread over the ancient globe in each 10 Ma bin."""
+    return faunas.genus_geographic_ranges(Models(spark, folder).int_occurrences_enriched)

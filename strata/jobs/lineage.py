@@ -36,3 +36,13 @@ def reclassify_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_unlinked_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """Taxa for the occurrences that lack a taxon id, found by the name they were identified as."""
     return T.resolve_unlinked_occurrences(read_raw(spark, folder, "occurrences"), read_raw(spark, folder, "taxa"))
+
+
+def clade_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxa, occurrences, sites and age range of every taxon with all that is classified under it."""
+    return T.clade_totals(taxon_lineage(spark, folder), read_raw(spark, folder, "occurrences"))
+
+
+def find_misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxon names of a rank that differ by one slip of spelling."""
+    return T.find_misspelt_names(read_raw(spark, folder, "taxa"))

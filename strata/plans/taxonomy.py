@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.plans.enrich import range_midpoint
+
 RANKS = {"genus": 5, "family": 9, "order": 13, "class": 17, "phylum": 20}
 SPECIES, GENUS = 3, 5
 #: Words of an identified name that are remarks, not part of the name.
@@ -64,3 +66,45 @@ def resolve_unlinked_occurrences(occurrences: DataFrame, taxa: DataFrame) -> Dat
     return rows.join(found, rows["idn"] == found["_idn"]).select(
         F.col("oid").alias("occurrence_id"), F.col("idn").alias("identified_name"), "match_level", "candidates",
         F.when(F.col("candidates") == 1, F.col("_id")).alias("taxon_id"))
+
+
+def clade_totals(lineage: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Taxa, occurrences, sites and ages of every taxon together with all that is classified under it.
+
+    Occurrences are summed up per taxon and site before they are counted for the taxa above.
+    """
+    members = lineage.select(F.col("taxon_id").alias("member"), F.explode("path").alias("taxon_id")).distinct()
+    age = range_midpoint(F.col("eag"), F.col("lag"))
+    own = (occurrences.where(F.col("tid").isNotNull()).select("oid", F.col("tid").alias("member"), "cid", age.alias("age")).distinct()
+           .groupBy("member", "cid").agg(F.count("*").alias("n"), F.max("age").alias("oldest"), F.min("age").alias("youngest")))
+    sites = members.join(own, "member").groupBy("taxon_id", "cid").agg(
+        F.sum("n").alias("n"), F.max("oldest").alias("oldest"), F.min("youngest").alias("youngest"))
+    found = sites.groupBy("taxon_id").agg(F.sum("n").alias("n_occurrences"), F.count("cid").alias("n_collections"),
+                                          F.max("oldest").alias("first_appearance_ma"), F.min("youngest").alias("last_appearance_ma"))
+    return members.groupBy("taxon_id").agg(F.count("*").alias("n_taxa")).join(found, "taxon_id", "left").select(
+        "taxon_id", "n_taxa", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_occurrences", "n_collections")],
+        "first_appearance_ma", "last_appearance_ma")
+
+
+def find_misspelt_names(taxa: DataFrame) -> DataFrame:
+    """Pairs of names of a rank that one slip turns into each other: a character added, dropped, replaced or
+    swapped with its neighbour.
+
+    Such names become equal when the right character is taken out of one or both, so only names that share
+    such a shortened form are compared.
+    """
+    tidy = F.regexp_replace(F.regexp_replace(F.lower("nam"), "[ \\t\\r\\n]+", " "), "^ | $", "")
+    names = (taxa.where(F.col("nam").isNotNull() & F.col("rnk").isNotNull()).select("rnk", tidy.alias("name"), "oid").where("name <> ''")
+             .groupBy("rnk", "name").agg(F.count_distinct("oid").alias("taxa")))
+    size = F.char_length("name")
+    shorter = F.transform(F.sequence(F.lit(1), size), lambda k: F.struct(
+        F.concat(F.substring(F.col("name"), F.lit(1), k - 1), F.substring(F.col("name"), k + 1, size)).alias("form"), k.alias("at"),
+        F.substring(F.col("name"), k, F.lit(1)).alias("char")))
+    whole = F.array(F.struct(F.col("name").alias("form"), F.lit(0).alias("at"), F.lit("").alias("char")))
+    forms = names.select("rnk", "name", "taxa", F.inline(F.concat(whole, shorter)))
+    a, b = (forms.select("rnk", "form", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "taxa", "at", "char")]) for side in "ab")
+    dropped = (F.col("at_a") == 0) | (F.col("at_b") == 0)
+    swapped = (F.abs(F.col("at_a") - F.col("at_b")) == 1) & (F.col("char_a") == F.col("char_b"))
+    one_slip = dropped | (F.col("at_a") == F.col("at_b")) | swapped
+    return (a.join(b, ["rnk", "form"]).where((F.col("name_a") < F.col("name_b")) & one_slip)
+            .select(F.col("rnk").alias("rank_code"), "name_a", "name_b", "taxa_a", "taxa_b").distinct())
