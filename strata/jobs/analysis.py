@@ -14,7 +14,7 @@ from strata.functions.text import identified_name_parts
 from strata.jobs.loads import landing_month, month_count, run_time
 from strata.operators.sets import except_distinct, intersect_distinct, union_tables
 from strata.plans import analysis as A
-from strata.plans import faunas
+from strata.plans import faunas, provinces
 from strata.plans import revised_diversity as D
 from strata.plans import revisions as R
 from strata.plans.models import Models
@@ -232,3 +232,8 @@ def collection_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def genus_geographic_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """How far each genus was spread over the ancient globe in each 10 Ma bin."""
     return faunas.genus_geographic_ranges(Models(spark, folder).int_occurrences_enriched)
+
+
+def faunal_provinces(spark: SparkSession, folder: str) -> DataFrame:
+    """All sites and genera in provinces that share genera more than chance would have it."""
+    return provinces.faunal_provinces(spark, read_raw(spark, folder, "occurrences"))
