@@ -28,6 +28,11 @@ def genus_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return A.genus_ranges(Models(spark, folder).int_occurrences_enriched)
 
 
+def match_intervals_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrowest interval of every time scale that holds an occurrence's whole age range."""
+    return A.match_intervals_by_age(read_raw(spark, folder, "occurrences"), read_raw(spark, folder, "intervals"))
+
+
 def range_through_richness(spark: SparkSession, folder: str) -> DataFrame:
     """Per 10 Ma bin: genera whose known range spans it and genera confined to it."""
     return A.range_through_richness(A.genus_ranges(Models(spark, folder).int_occurrences_enriched))

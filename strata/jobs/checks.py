@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.models import build_models
 from strata.operators import quality as Q
+from strata.plans.enrich import ENRICHED_COLUMNS, occurrences_enriched
 from strata.plans.models import TABLE_MODELS, VIEW_MODELS, Models
 from strata.plans.quality_report import quality_report as run_report
 from strata.schemas import RAW_TABLES
@@ -122,6 +123,33 @@ def store_collection_link_failures(spark: SparkSession, folder: str) -> DataFram
                           Warehouse(spark))
 
 
+def quarantine_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched occurrences split into a clean table and a quarantine of those that fail row tests.
+
+    Values are kept as they are. Returns each occurrence with the table it went to and the tests it fails.
+    """
+    models, warehouse = Models(spark, folder), Warehouse(spark)
+    sites = models.stg_collections.dropDuplicates(["collection_id"])
+    enriched = occurrences_enriched(models.stg_occurrences.dropDuplicates(["occurrence_id"]), sites, models.stg_taxa)
+    known = sites.select(F.col("collection_id").alias("known_site"))
+    failed = Q.failed_tests({
+        **{c: Q.out_of_range(F.col(c), min_value=0) for c in ("early_age_ma", "latest_age_ma", "midpoint_age_ma")},
+        "age_order": F.col("early_age_ma") < F.col("latest_age_ma"),
+        "longitude": Q.out_of_range(F.col("longitude"), -180, 180),
+        "latitude": Q.out_of_range(F.col("latitude"), -90, 90),
+        "collection_id": F.col("collection_id").isNotNull() & F.col("known_site").isNull(),
+    })
+    tested = enriched.join(known, F.col("collection_id") == F.col("known_site"), "left").select(
+        *ENRICHED_COLUMNS, failed.alias("failed_tests"))
+    clean, quarantine = "clean_occurrences", "quarantined_occurrences"
+    warehouse.split_table(
+        tested.withColumn("table", F.when(F.size("failed_tests") == 0, clean).otherwise(quarantine)), "table",
+        {clean: ENRICHED_COLUMNS, quarantine: [*ENRICHED_COLUMNS, "failed_tests"]})
+    return warehouse.read(clean).select(
+        "occurrence_id", F.lit("clean").alias("destination"), F.array().cast("array<string>").alias("failed_tests")).unionByName(
+        warehouse.read(quarantine).select("occurrence_id", F.lit("quarantine").alias("destination"), "failed_tests"))
+
+
 def opinion_feed_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrence-selected opinions against taxonomic opinions, as multisets on four fields."""
     return Q.table_diff(read_raw(spark, folder, "occurrence_opinions"),

@@ -17,8 +17,12 @@ from strata.functions.dates import ntz
 from strata.operators import history as H
 from strata.operators import incremental as W
 from strata.operators.dedup import keep_first
+from strata.plans.enrich import occurrences_enriched
+from strata.plans.models import Models
+from strata.plans.staging import rename
 from strata.schemas import OCCURRENCE_FIELDS
 from strata.session import fresh_path
+from strata.sinks.edited_table import EditedTable
 from strata.sinks.history import StoredHistory
 from strata.sinks.warehouse import Warehouse
 from strata.sources.tables import read_raw
@@ -135,6 +139,33 @@ def microbatch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_slices(target, source, "dmd", "event_day", dt.date(2024, 5, 1), dt.date(2024, 6, 1))
 
 
+def update_occurrence_mart(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The occurrence mart at `location`, brought up to date with the edits landed since its last run.
+
+    A new mart is built from the occurrences first, in the shared folder when there is no location. Each
+    calendar month of landings is a run: only the latest record of every occurrence edited in it is
+    enriched. Months that the mart knows are skipped.
+    """
+    mart = EditedTable(spark, location or fresh_path(spark, "occurrence-mart"), "occurrence_id")
+    feed, models = read_raw(spark, folder, "occurrence_revisions"), Models(spark, folder)
+    if mart.last_run() < 0:
+        mart.take(models.mart_occurrences, 0)
+    month = (F.year("fetched_at") * 12 + F.month("fetched_at") - 1).alias("run")
+    since = mart.last_run()
+    runs = sorted(r.run for r in feed.select(month).distinct().collect() if r.run > since)
+    if runs:
+        path = fresh_path(spark, "kept-taxa")
+        models.stg_taxa.write.parquet(path)
+        taxa = spark.read.parquet(path)
+    for run in runs:
+        start, end = (ntz(dt.datetime(k // 12, k % 12 + 1, 1)) for k in (run, run + 1))
+        landed = feed.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+        latest = keep_first(landed, ["oid"], ["dmd", "fetched_at"])
+        edits = occurrences_enriched(rename(latest, "occurrences", keep=["dmd"]), models.stg_collections, taxa, carry=["dmd"])
+        mart.take(edits, run, edited_at="dmd")
+    return mart.read()
+
+
 # history ----------------------------------------------------------------------------------
 def run_time(run: Column) -> Column:
     """Timestamp of monthly run number `run` (0 is the first run)."""

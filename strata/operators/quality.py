@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,11 @@ def check_range(df: DataFrame, column: str, min_value=None, max_value=None, wher
     return scoped(df, where).where(out_of_range(F.col(column), min_value, max_value))
 
 
+def failed_tests(tests: Mapping[str, Column]) -> Column:
+    """The names of the tests whose condition for failure holds, sorted; a NULL condition passes."""
+    return F.array_compact(F.array(*[F.when(tests[name], F.lit(name)) for name in sorted(tests)]))
+
+
 def check_expression(df: DataFrame, expression: str | Column, where=None) -> DataFrame:
     """Rows where the predicate is false; a NULL predicate passes."""
     expr = F.expr(expression) if isinstance(expression, str) else expression

@@ -279,3 +279,32 @@ def taxon_range_check(taxa: DataFrame, enriched: DataFrame) -> DataFrame:
         F.coalesce(F.col("observed_youngest_ma") < F.col("stated_youngest_ma"), F.lit(False))
     return j.select("taxon_id", "taxon_name", "stated_oldest_ma", "stated_youngest_ma",
                     "observed_oldest_ma", "observed_youngest_ma", "n_dated", outside.alias("outside_range"))
+
+
+def _age_range(raw: DataFrame, *keep: str | Column) -> DataFrame:
+    """Rows with both ages, whichever way round they are stored: the columns in `keep`, young, old."""
+    return raw.where(F.col("eag").isNotNull() & F.col("lag").isNotNull()).select(
+        *keep, F.least("eag", "lag").alias("young"), F.greatest("eag", "lag").alias("old"))
+
+
+def _age_cell(age: Column) -> Column:
+    """Number of the 10 Ma cell of an age; all ages beyond the Earth's share the last cell of their side."""
+    return F.floor(F.greatest(F.least(age, F.lit(4600.0)), F.lit(-10.0)) / 10).cast("int")
+
+
+def match_intervals_by_age(occurrences: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per occurrence and time scale, the shortest interval that holds the occurrence's whole age range.
+
+    Of equally short intervals, the one with the older younger end is taken, then the smallest id.
+    Occurrences share few age ranges, so each range is matched once: with the intervals that reach
+    into the cell of its younger end. Intervals are a fixed list, spread over at most 462 cells each.
+    """
+    dated = _age_range(occurrences, F.col("oid").alias("occurrence_id")).distinct()
+    spans = _age_range(intervals.where(F.col("tsc").isNotNull()), "tsc", F.col("oid").alias("interval_id")).select(
+        "tsc", "interval_id", F.col("young").alias("from"), F.col("old").alias("to"),
+        F.explode(F.sequence(_age_cell(F.col("young")), _age_cell(F.col("old")))).alias("cell"))
+    best = F.min(F.struct(F.round(F.col("to") - F.col("from"), 6), -F.col("from"), F.col("interval_id").alias("interval_id")))
+    matched = (dated.select("young", "old").distinct().withColumn("cell", _age_cell(F.col("young")))
+               .join(spans, "cell").where((F.col("from") <= F.col("young")) & (F.col("old") <= F.col("to")))
+               .groupBy("young", "old", F.col("tsc").alias("timescale_id")).agg(best.alias("best")))
+    return dated.join(matched, ["young", "old"]).select("occurrence_id", "timescale_id", F.col("best.interval_id").alias("interval_id"))

@@ -8,6 +8,7 @@ lowest time scale id per interval id.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ def load_stamp(loaded_at: dt.datetime | Column | None) -> Column:
     return F.lit(loaded_at).cast("timestamp")
 
 
-def rename(raw: DataFrame, table: str, loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:
-    """The raw table's listed fields under their staged names, plus the load stamp."""
+def rename(raw: DataFrame, table: str, loaded_at=DEFAULT_LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw table's listed fields under their staged names, plus the load stamp and the fields in `keep`."""
     cols = [F.col(code).alias(name) for name, code in STAGE_RENAMES[table]]
-    return raw.select(*cols, load_stamp(loaded_at).alias(LOADED_AT))
+    return raw.select(*cols, load_stamp(loaded_at).alias(LOADED_AT), *keep)
 
 
 def stage_occurrences(raw: DataFrame, loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:

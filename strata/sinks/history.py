@@ -9,17 +9,16 @@ Histories have a single writer.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import history as H
+from strata.sinks.runs import RunRecord
 
 
-class StoredHistory:
+class StoredHistory(RunRecord):
     """The history of `key` at `path`, by column check, or by the time in `updated_at` if given.
 
     `run_time` gives the timestamp of run number 0, 1, 2, ...
@@ -27,23 +26,10 @@ class StoredHistory:
 
     def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], run_time: Callable[[Column], Column],
                  updated_at: str | None = None, **deletes: bool):
-        self.spark, self.path, self.key, self.run_time = spark, path.rstrip("/"), key, run_time
+        super().__init__(spark, path)
+        self.key, self.run_time = key, run_time
         self.updated_at, self.deletes = updated_at, deletes
 
-    def updates(self) -> list[dict]:
-        """The record of updates, oldest first: last_run, partition and columns of each."""
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/updates").orderBy("last_run").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return [r.asDict() for r in rows]
-
-    def last_run(self) -> int:
-        """The latest run taken in, or -1 for a new history."""
-        return max((u["last_run"] for u in self.updates()), default=-1)
-
     def take(self, snapshots: DataFrame, last_run: int, tracked: Sequence[str]) -> bool:
         """Take in all runs up to `last_run` that the history doesn't know yet, in one pass.
 
@@ -61,12 +47,10 @@ class StoredHistory:
         else:
             versions = H.history_by_check(new, self.key, tracked, lambda run: self.run_time(run + since + 1),
                                           last_run - since - 1, open_versions=before, **self.deletes)
-        part = f"{last_run}-{uuid.uuid4().hex[:8]}"
+        part = self.new_part(last_run)
         versions.withColumn("is_open", F.col(H.VALID_TO).isNull()).write.partitionBy("is_open") \
             .parquet(f"{self.path}/versions/part={part}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in versions.schema.fields)
-        self.spark.createDataFrame([(last_run, part, columns)], "last_run long, part string, columns string") \
-            .coalesce(1).write.mode("append").parquet(f"{self.path}/updates")
+        self.add(last_run, part, versions)
         return True
 
     def _versions(self, updates: list[dict], is_open: bool) -> DataFrame:

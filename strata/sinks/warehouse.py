@@ -82,6 +82,20 @@ class Warehouse:
         self._register(name, path, partition_by, kind, df.schema)
         return self.read(name)
 
+    def split_table(self, df: DataFrame, by: str, tables: dict[str, Sequence[str]]) -> None:
+        """Rebuild several tables in full from one pass over `df`.
+
+        Column `by` names the table that a row belongs to; `tables` gives the columns of each. A table
+        without rows becomes empty.
+        """
+        path = f"{self.root}/{'-'.join(tables)}/{uuid.uuid4().hex}"
+        df.write.partitionBy(by).parquet(path)
+        for name, columns in tables.items():
+            schema = df.select(*columns).schema
+            if self.kind(name) == "view":
+                raise ValueError(f"{name} is a view")
+            self._register(name, f"{path}/{by}={name}", (), self.kind(name), schema)
+
     def add_columns(self, name: str, fields: Sequence[T.StructField]) -> DataFrame:
         """Add columns at the end of a table, NULL in its present rows; nothing is rewritten."""
         if fields:
