@@ -91,7 +91,8 @@ def find_misspelt_names(taxa: DataFrame) -> DataFrame:
     swapped with its neighbour.
 
     Such names become equal when the right character is taken out of one or both, so only names that share
-    such a shortened form are compared.
+    such a shortened form are compared. There are many more forms than names, which Spark's size estimate
+    doesn't see, so the join is told to shuffle them rather than to send them all to every task.
     """
     tidy = F.regexp_replace(F.regexp_replace(F.lower("nam"), "[ \\t\\r\\n]+", " "), "^ | $", "")
     names = (taxa.where(F.col("nam").isNotNull() & F.col("rnk").isNotNull()).select("rnk", tidy.alias("name"), "oid").where("name <> ''")
@@ -106,5 +107,5 @@ def find_misspelt_names(taxa: DataFrame) -> DataFrame:
     dropped = (F.col("at_a") == 0) | (F.col("at_b") == 0)
     swapped = (F.abs(F.col("at_a") - F.col("at_b")) == 1) & (F.col("char_a") == F.col("char_b"))
     one_slip = dropped | (F.col("at_a") == F.col("at_b")) | swapped
-    return (a.join(b, ["rnk", "form"]).where((F.col("name_a") < F.col("name_b")) & one_slip)
+    return (a.hint("merge").join(b, ["rnk", "form"]).where((F.col("name_a") < F.col("name_b")) & one_slip)
             .select(F.col("rnk").alias("rank_code"), "name_a", "name_b", "taxa_a", "taxa_b").distinct())

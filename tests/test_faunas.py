@@ -46,6 +46,15 @@ def test_similar_sites_with_a_common_genus(spark):
     assert set(got) == expected and len(got) == len(expected) > 300
 
 
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_keys_of_a_few_rows_are_not_sent_to_every_task(spark):
+    taxa = spark.createDataFrame([("t1", "Aba", 5), ("t2", "Abb", 5)], "oid string, nam string, rnk long").coalesce(1)
+    assert "Broadcast" not in _plan(find_misspelt_names(taxa))
+
+
 def _distance(a, b):
     (x, y), (u, v) = [[math.radians(d) for d in p] for p in (a, b)]
     points = [(math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la)) for lo, la in ((x, y), (u, v))]
