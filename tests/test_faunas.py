@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from strata.jobs import analysis, lineage
+from strata.plans import faunas
 from strata.plans.faunas import collection_overlap, genus_geographic_ranges
 from strata.plans.taxonomy import find_misspelt_names
 from tests.test_revised_diversity import _genus, _midpoint, _occurrences
@@ -46,6 +47,20 @@ def test_similar_sites_with_a_common_genus(spark):
     assert set(got) == expected and len(got) == len(expected) > 300
 
 
+def test_similar_sites_with_long_lists(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = []  # made-up sites around a few common lists, short and long ones
+    for site in range(120):
+        genera = {f"G{(site % 6) * 3 + k}" for k in range(2 + site % 9)} - {f"G{rng.randrange(30)}" for _ in range(3)}
+        rows += [(f"o{len(rows) + k}", f"c{site}", f"{genus} x", 5.0, None) for k, genus in enumerate(sorted(genera))]
+    table = spark.createDataFrame(rows, "oid string, cid string, tna string, eag double, lag double")
+    expected = _similar(dict(zip(("oid", "cid", "tna", "eag", "lag"), r)) for r in rows)
+    for paired in (0, 4, 7, 24):
+        monkeypatch.setattr(faunas, "PAIRED_GENERA", paired)
+        got = [tuple(r) for r in collection_overlap(table).collect()]
+        assert set(got) == expected and len(got) == len(expected) > 500
+
+
 def _plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
