@@ -139,7 +139,7 @@ def quarantine_occurrences(spark: SparkSession, folder: str) -> DataFrame:
         "latitude": Q.out_of_range(F.col("latitude"), -90, 90),
         "collection_id": F.col("collection_id").isNotNull() & F.col("known_site").isNull(),
     })
-    tested = enriched.join(known, F.col("collection_id") == F.col("known_site"), "left").select(
+    tested = enriched.join(known.hint("shuffle_hash"), F.col("collection_id") == F.col("known_site"), "left").select(
         *ENRICHED_COLUMNS, failed.alias("failed_tests"))
     clean, quarantine = "clean_occurrences", "quarantined_occurrences"
     warehouse.split_table(

@@ -1,7 +1,7 @@
 """Fetching a paged JSON API on the executors, landing one row per page.
 
-`PagedApiSource` is a Spark Python data source: each input partition is one page request
-(endpoint, run and offset), fetched on an executor through a transport. `fetch_runs` reads
+`PagedApiSource` is a Spark Python data source: each input partition is a share of the page requests
+(endpoint, run and offset), fetched on an executor one after another through a transport. `fetch_runs` reads
 several runs side by side in waves of page requests, appends each wave to a landing folder,
 and closes a run after the first wave holding a short, empty or failed page of it; the run
 walk in `api_pages` then discards pages beyond the end. Landing first means later steps never
@@ -38,6 +38,8 @@ from strata.sources.api_pages import broken_page, page_index
 
 SOURCE_NAME = "strata_api_pages"
 PAGE_SCHEMA = RAW_SCHEMAS["api_pages"]
+#: Fetching tasks per core: starting one takes longer than most pages do, so a task fetches many.
+FETCHES_PER_CORE = 4
 
 
 def page_file(root: str, endpoint: str, offset: int, run_id: str | None = None) -> str:
@@ -78,10 +80,9 @@ def fetch_http(base_url: str, endpoint: str, offset: int, page_size: int, params
     return status, body
 
 
-class PageRequest(InputPartition):
-    def __init__(self, endpoint: str, run_id: str, page_size: int, offset: int, params: dict):
-        self.endpoint, self.run_id, self.page_size, self.offset = endpoint, run_id, page_size, offset
-        self.params = params
+class PageRequests(InputPartition):
+    def __init__(self, requests: list[dict]):
+        self.requests = requests
 
 
 class PagedApiReader(DataSourceReader):
@@ -89,24 +90,25 @@ class PagedApiReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        return [PageRequest(r["endpoint"], r["run_id"], int(r["page_size"]), int(r["offset"]), r.get("params") or {})
-                for r in json.loads(self.options["requests"])]
+        requests = json.loads(self.options["requests"])
+        tasks = min(len(requests), int(self.options.get("tasks", len(requests))))
+        return [PageRequests(requests[k::tasks]) for k in range(tasks)]
 
-    def read(self, partition: PageRequest):
+    def read(self, partition: PageRequests):
         o = self.options
-        if o.get("transport", "files") == "files":
-            status, body = fetch_file(o["root"], partition.endpoint, partition.offset,
-                                      partition.run_id if o.get("by_run", "true") == "true" else None)
-        else:
-            status, body = fetch_http(o["base_url"], partition.endpoint, partition.offset,
-                                      partition.page_size, partition.params)
-        yield (partition.run_id, partition.endpoint, partition.offset, partition.page_size, status, body,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        for r in partition.requests:
+            endpoint, run_id, page_size, offset = r["endpoint"], r["run_id"], int(r["page_size"]), int(r["offset"])
+            if o.get("transport", "files") == "files":
+                status, body = fetch_file(o["root"], endpoint, offset, run_id if o.get("by_run", "true") == "true" else None)
+            else:
+                status, body = fetch_http(o["base_url"], endpoint, offset, page_size, r.get("params") or {})
+            yield (run_id, endpoint, offset, page_size, status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 class PagedApiSource(DataSource):
     """Spark data source: one row per requested page (option `requests`, a JSON list of
-    endpoint, run_id, page_size, offset and optionally params)."""
+    endpoint, run_id, page_size, offset and optionally params). Option `tasks` is the greatest
+    number of tasks to share them; by default each page has its own."""
 
     @classmethod
     def name(cls):
@@ -156,7 +158,7 @@ def fetch_runs(spark: SparkSession, runs: list[dict], transport: dict, wave: int
             r["next"] = offsets[-1] + r["page_size"] if offsets else r["next"]
         if not requests:
             break
-        reader = spark.read.format(SOURCE_NAME).option("requests", json.dumps(requests))
+        reader = spark.read.format(SOURCE_NAME).option("requests", json.dumps(requests)).option("tasks", FETCHES_PER_CORE * spark.sparkContext.defaultParallelism)
         for k, v in options.items():
             reader = reader.option(k, v)
         waves.append(f"{landing.rstrip('/')}/wave-{uuid.uuid4().hex[:12]}")

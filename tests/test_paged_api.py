@@ -64,3 +64,11 @@ def test_server_errors_are_retried_and_client_errors_are_not(requests):
 def test_every_endpoint_selects_its_records():
     assert set(ENDPOINT_PARAMS) == {endpoint for endpoint, _ in ENDPOINT_TABLES}
     assert all("all_records" in p or "all_taxa" in p for p in ENDPOINT_PARAMS.values())
+
+
+def test_few_tasks_share_many_pages():
+    requests = [{"endpoint": "occs/list", "run_id": "r", "page_size": 5, "offset": 5 * k} for k in range(50)]
+    shares = paged_api.PagedApiReader({"requests": json.dumps(requests), "tasks": "8"}).partitions()
+    assert len(shares) == 8 and max(len(s.requests) for s in shares) == 7
+    assert sorted(r["offset"] for s in shares for r in s.requests) == [5 * k for k in range(50)]
+    assert not paged_api.PagedApiReader({"requests": "[]"}).partitions()
