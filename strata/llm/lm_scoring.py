@@ -4,9 +4,9 @@ The model predicts each token from the two before it. The 2015 most frequent wor
 have a vector each; all other words share one with words of the same ending, and are told apart by their
 counts in the whole training corpus, which Spark collects in a table and joins. The vectors of the two
 tokens before are weighted and added up to a prediction, whose product with a token's vector scores that token.
-Training uses noise-contrastive estimation, which needs no sums over the vocabulary. The scores of both
-positions add up, so one matrix product gives the sum over all vectors for every pair of tokens, and
-each task gets normalised probabilities at the cost of three look-ups a token.
+The scores of both positions add up. So training needs only to know how often each pair of classes occurs,
+which Spark counts over the whole training corpus, and one matrix product gives the sum over all vectors for
+every pair of tokens. Each task gets normalised probabilities at the cost of three look-ups a token.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +29,6 @@ END = 0
 #: Token counts sent to every task: at most this many, the most frequent ones. Others are joined.
 CARRIED = 1 << 18
 DIMENSIONS = 32
-#: About how many steps (a token and the two before it) training draws from all texts, evenly.
-TRAINING_STEPS = 2_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -117,19 +114,30 @@ def contexts(classes: np.ndarray, limits: np.ndarray) -> np.ndarray:
     return one.astype(np.int64) * CLASSES + two
 
 
-def draw_steps(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """About `TRAINING_STEPS` steps drawn evenly from all texts: context * CLASSES + class."""
-    share = min(1.0, TRAINING_STEPS / max(vocabulary.total, 1))
+def pairs_of(context: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The three pairs in each step (a class and the two before it): near and class, far and class, near and far.
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(TaskContext.get().partitionId())  # a repeated task draws the same
+    They are numbered as places of an array with one table for each kind of pair.
+    """
+    near, far = np.divmod(context, CLASSES)
+    return np.concatenate([near * CLASSES + classes, (CLASSES + far) * CLASSES + classes, 2 * CLASSES ** 2 + context])
+
+
+def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Counts of the pairs in every step of all texts: pair, n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(3 * CLASSES ** 2, np.int64)
         for batch in batches:
             for _, tokens, endings, limits in tokens_of(batch["text"]):
                 classes = vocabulary.classes(tokens, endings)
-                steps = contexts(classes, limits) * CLASSES + classes
-                yield pa.RecordBatch.from_arrays([pa.array(steps[rng.random(len(steps)) < share])], ["step"])
+                np.add.at(counts, pairs_of(contexts(classes, limits), classes), 1)
+        pairs = np.flatnonzero(counts)
+        for start in range(0, len(pairs), 1 << 18):
+            part = pairs[start:start + (1 << 18)]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["pair", "n"])
 
-    return texts.mapInArrow(draw, "step long")
+    return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -155,56 +163,58 @@ def log_probabilities(tables: tuple[np.ndarray, np.ndarray, np.ndarray], context
     return (one[near, classes] + two[far, classes] - total[near, far]).astype(np.float64) / np.log(10)
 
 
-def train(steps: np.ndarray, weights: np.ndarray, updates: int = 2000, batch: int = 1024, noise: int = 64,
-          rate: float = 0.01, seed: int = 11) -> Model:
-    """Fit the log-bilinear model to drawn steps; `weights` says how often each class occurs in the corpus.
+def fit(counts: np.ndarray, weights: np.ndarray, updates: int = 40, rate: float = 0.2, seed: int = 11) -> Model:
+    """Fit the log-bilinear model to all steps whose pairs were counted; `weights` says how often each class occurs.
 
-    Each update tells the classes of `batch` steps from `noise` classes drawn by their overall frequency.
-    Both tokens before share one set of vectors, weighted by position. The products are small, so they
-    are left to `einsum`, which stays on one core.
+    The scores of both positions add up, so the likelihood of a corpus depends on nothing but these counts.
+    Each update follows its exact gradient. Vectors are held near zero as if drawn from a normal distribution,
+    which matters only for rare classes. Both tokens before share one set of vectors, weighted by position.
     """
     rng = np.random.default_rng(seed)
-    often = weights / weights.sum()
     before, after = (rng.standard_normal((2, CLASSES, DIMENSIONS)) * 0.1).astype(np.float32)
     maps = np.repeat(np.array([[1], [0.5]], np.float32), DIMENSIONS, axis=1)
-    bias = np.log(often).astype(np.float32)
-    odds = (bias + np.log(noise)).astype(np.float32)
+    bias = np.log(weights / weights.sum()).astype(np.float32)
     params = [before, after, maps, bias]
     means, squares = [np.zeros_like(w) for w in params], [np.zeros_like(w) for w in params]
-    for update in range(1, updates + 1 if len(steps) else 1):
-        context, target = np.divmod(steps[rng.integers(0, len(steps), batch)], CLASSES)
-        near, far = np.divmod(context, CLASSES)
-        other = rng.choice(CLASSES, noise, p=often)
-        prediction = before[near] * maps[0] + before[far] * maps[1]
-        right = 1 / (1 + np.exp((prediction * after[target]).sum(axis=1) + bias[target] - odds[target]))
-        wrong = 1 / (1 + np.exp(odds[other] - np.einsum("bd,kd->bk", prediction, after[other]) - bias[other]))
-        back = np.einsum("bk,kd->bd", wrong, after[other]) - right[:, None] * after[target]
-        pulls = [np.zeros_like(w) for w in params]
-        np.add.at(pulls[0], near, back * maps[0])
-        np.add.at(pulls[0], far, back * maps[1])
-        np.add.at(pulls[1], target, -right[:, None] * prediction)
-        np.add.at(pulls[1], other, np.einsum("bk,bd->kd", wrong, prediction))
-        pulls[2][:] = (before[near] * back).sum(axis=0), (before[far] * back).sum(axis=0)
-        np.add.at(pulls[3], target, -right)
-        np.add.at(pulls[3], other, wrong.sum(axis=0))
+    near, far = (np.flatnonzero(counts[2].any(axis=k)) for k in (1, 0))  # classes that stand before others
+    after_near, after_far, both = (x.astype(np.float32) for x in (counts[0][near], counts[1][far], counts[2][np.ix_(near, far)]))
+    for update in range(1, updates + 1 if len(near) else 1):
+        one, two = (before[near] * maps[0]) @ after.T + bias, (before[far] * maps[1]) @ after.T
+        one, two = (np.exp(x - x.max(axis=1, keepdims=True)) for x in (one, two))
+        share = both / (one @ two.T)
+        # Expected less counted pairs
+        one, two = one * (share @ two) - after_near, two * (share.T @ one) - after_far
+        back_one, back_two = one @ after, two @ after
+        pulls = [before.copy(), after + one.T @ (before[near] * maps[0]) + two.T @ (before[far] * maps[1]),
+                 np.stack([(before[near] * back_one).sum(axis=0), (before[far] * back_two).sum(axis=0)]), one.sum(axis=0)]
+        pulls[0][near] += back_one * maps[0]
+        pulls[0][far] += back_two * maps[1]
         pace = rate * (1 - update / (updates + 1))
         for w, g, m, v in zip(params, pulls, means, squares):
-            m += 0.1 * (g / batch - m)
-            v += 0.01 * ((g / batch) ** 2 - v)
+            m += 0.1 * (g - m)
+            v += 0.01 * (g ** 2 - v)
             w -= pace * (m / (1 - 0.9 ** update)) / (np.sqrt(v / (1 - 0.99 ** update)) + 1e-6)
     return Model(before * maps[0], before * maps[1], after, bias)
 
 
+def train(steps: np.ndarray, weights: np.ndarray, updates: int = 40) -> Model:
+    """Fit the model to steps held in memory, each as context * CLASSES + class."""
+    counts = np.bincount(pairs_of(*np.divmod(steps, CLASSES)), minlength=3 * CLASSES ** 2)
+    return fit(counts.reshape(3, CLASSES, CLASSES), weights, updates)
+
+
 def learn(texts: DataFrame, vocabulary: Vocabulary) -> Model:
-    """The model of some texts. One task trains it, from a number of steps that doesn't grow with the texts."""
+    """The model of all steps of some texts. One task fits it, to counts that are no more for larger corpora."""
 
-    def fit(steps: pa.Table) -> pa.Table:
-        model = train(np.sort(steps["step"].to_numpy()), vocabulary.weights)
+    def fit_all(pairs: pa.Table) -> pa.Table:
+        counts = np.zeros(3 * CLASSES ** 2, np.int64)
+        counts[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+        model = fit(counts.reshape(3, CLASSES, CLASSES), vocabulary.weights)
         columns = [pa.array(list(x)) for x in (model.near, model.far, model.after)]
         return pa.Table.from_arrays([pa.array(np.arange(CLASSES)), *columns, pa.array(model.bias)], ["class", "near", "far", "after", "bias"])
 
-    vectors = draw_steps(texts, vocabulary).groupBy().applyInArrow(
-        fit, "class long, near array<float>, far array<float>, after array<float>, bias float").toPandas().sort_values("class")
+    vectors = count_pairs(texts, vocabulary).groupBy().applyInArrow(
+        fit_all, "class long, near array<float>, far array<float>, after array<float>, bias float").toPandas().sort_values("class")
     if vectors.empty:
         return train(np.empty(0, np.int64), vocabulary.weights)
     return Model(*(np.stack(vectors[c]) for c in ("near", "far", "after")), vectors["bias"].to_numpy())

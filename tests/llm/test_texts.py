@@ -177,6 +177,15 @@ def test_model_learns_and_is_normalised():
     assert after_5[:2].min() > 0.35 and after_9[2] > 0.9
 
 
+def test_every_step_of_every_text_is_learned_from(spark):
+    texts = documents(spark, [(k, "a b c a b") for k in range(3000)] + [(-1, "a c")]).repartition(3)
+    vocabulary = lm_scoring.Vocabulary.of(lm_scoring.count_tokens(texts))
+    pairs = lm_scoring.count_pairs(texts, vocabulary).collect()
+    size = lm_scoring.CLASSES ** 2
+    assert [sum(r["n"] for r in pairs if r["pair"] // size == kind) for kind in range(3)] == [3000 * 6 + 3] * 3
+    assert sorted(r["n"] for r in pairs if r["pair"] // size == 0) == [1, 1, 3000, 3000, 3000, 3001, 6000]
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, sf_mid):
     table = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))
     learned = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
