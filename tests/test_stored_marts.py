@@ -9,6 +9,7 @@ from strata.jobs import analysis, checks, loads, models
 from strata.operators.dedup import keep_first
 from strata.operators.quality import table_diff
 from strata.plans.analysis import match_intervals_by_age
+from strata.plans.enrich import occurrences_enriched
 from strata.plans.models import Models
 from strata.schemas import OCCURRENCE_FIELDS
 from strata.sinks.edited_table import EditedTable
@@ -33,6 +34,13 @@ def test_updated_mart_equals_a_rebuilt_one(spark, sf_small, odd_dir, tmp_dir):
     assert table_diff(again, rebuilt).count() == 0
 
 
+def test_edits_of_all_new_runs_are_enriched_at_once(spark, odd_dir, monkeypatch):
+    calls = []
+    monkeypatch.setattr(loads, "occurrences_enriched", lambda *a, **k: calls.append(k) or occurrences_enriched(*a, **k))
+    loads.update_occurrence_mart(spark, odd_dir)
+    assert len(calls) == 1
+
+
 def test_late_and_repeated_edits(spark, tmp_dir):
     def rows(*values):
         return spark.createDataFrame(values, "k string, v string" + ", at timestamp_ntz" * (len(values[0]) == 3))
