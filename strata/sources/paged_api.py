@@ -2,10 +2,10 @@
 
 `PagedApiSource` is a Spark Python data source: each input partition is a share of the page requests
 (endpoint, run and offset), fetched on an executor one after another through a transport. `fetch_runs` reads
-several runs side by side in waves of page requests, appends each wave to a landing folder,
-and closes a run after the first wave holding a short, empty or failed page of it; the run
-walk in `api_pages` then discards pages beyond the end. Landing first means later steps never
-fetch a page again.
+several runs side by side in rounds of page requests, which grow with what a run has given so far,
+lands each round in a folder, and closes a run after the first round holding a short, empty or failed page
+of it; the run walk in `api_pages` then discards pages beyond the end. Landing first means later steps
+never fetch a page again.
 
 Transports:
 - `files`: pages stored as `<root>/<run id, URL-quoted>/<endpoint with '/' as '__'>/<offset>.json`
@@ -34,7 +34,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from strata.schemas import ENDPOINT_PARAMS, RAW_SCHEMAS
 from strata.session import fresh_path
-from strata.sources.api_pages import broken_page, page_index
+from strata.sources.api_pages import broken_page, parse_pages
 
 SOURCE_NAME = "strata_api_pages"
 PAGE_SCHEMA = RAW_SCHEMAS["api_pages"]
@@ -91,24 +91,34 @@ class PagedApiReader(DataSourceReader):
 
     def partitions(self):
         requests = json.loads(self.options["requests"])
-        tasks = min(len(requests), int(self.options.get("tasks", len(requests))))
-        return [PageRequests(requests[k::tasks]) for k in range(tasks)]
+        total = sum(r.get("pages", 1) for r in requests)
+        tasks = min(total, int(self.options.get("tasks", total)))
+        shares: list[list[dict]] = [[] for _ in range(tasks)]
+        seen = 0
+        for r in requests:  # pages are dealt in turn, so a task gets every so many pages of a run
+            pages, size = r.get("pages", 1), int(r["page_size"])
+            for k in range(min(pages, tasks)):
+                shares[(seen + k) % tasks].append({**r, "offset": int(r["offset"]) + k * size, "pages": len(range(k, pages, tasks)),
+                                                   "step": tasks * size})
+            seen += pages
+        return [PageRequests(share) for share in shares]
 
     def read(self, partition: PageRequests):
         o = self.options
         for r in partition.requests:
-            endpoint, run_id, page_size, offset = r["endpoint"], r["run_id"], int(r["page_size"]), int(r["offset"])
-            if o.get("transport", "files") == "files":
-                status, body = fetch_file(o["root"], endpoint, offset, run_id if o.get("by_run", "true") == "true" else None)
-            else:
-                status, body = fetch_http(o["base_url"], endpoint, offset, page_size, r.get("params") or {})
-            yield (run_id, endpoint, offset, page_size, status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            endpoint, run_id, page_size = r["endpoint"], r["run_id"], int(r["page_size"])
+            for offset in (r["offset"] + k * r["step"] for k in range(r["pages"])):
+                if o.get("transport", "files") == "files":
+                    status, body = fetch_file(o["root"], endpoint, offset, run_id if o.get("by_run", "true") == "true" else None)
+                else:
+                    status, body = fetch_http(o["base_url"], endpoint, offset, page_size, r.get("params") or {})
+                yield (run_id, endpoint, offset, page_size, status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 class PagedApiSource(DataSource):
     """Spark data source: one row per requested page (option `requests`, a JSON list of
-    endpoint, run_id, page_size, offset and optionally params). Option `tasks` is the greatest
-    number of tasks to share them; by default each page has its own."""
+    endpoint, run_id, page_size, offset and optionally params and the number of `pages` from there on).
+    Option `tasks` is the greatest number of tasks to share them; by default each page has its own."""
 
     @classmethod
     def name(cls):
@@ -131,9 +141,12 @@ def fetch_runs(spark: SparkSession, runs: list[dict], transport: dict, wave: int
 
     Each run is a dict with endpoint, page_size and optionally run_id, params (selectors and
     field blocks), start (default 0) and limit (a bounded window of records from start). Every
-    wave requests the next `wave` pages of each run still open, all in one read, and lands them
-    in a folder of its own; a run closes after a wave holding one of its short, empty or failed
+    round requests the next pages of each run still open, all in one read, and lands them
+    in a folder of its own; a run closes after a round holding one of its short, empty or failed
     pages, or when its window is covered.
+
+    A round asks for `wave` pages of a run, or for half as many waves as the run has given, so a long run
+    takes few rounds. Pages after the wave with the run's end aren't returned.
     """
     register(spark)
     landing = landing or fresh_path(spark, "landed-pages")
@@ -142,34 +155,43 @@ def fetch_runs(spark: SparkSession, runs: list[dict], transport: dict, wave: int
         start = int(r.get("start", 0))
         limit = r.get("limit")
         todo.append({"endpoint": r["endpoint"], "run_id": r.get("run_id") or f"run:{uuid.uuid4().hex[:12]}",
-                     "page_size": int(r["page_size"]), "next": start,
+                     "page_size": int(r["page_size"]), "start": start, "next": start,
                      "params": r.get("params", ENDPOINT_PARAMS.get(r["endpoint"], {})),
                      "end": None if limit is None else start + int(limit)})
     options = {k: (v if isinstance(v, str) else json.dumps(v)) for k, v in transport.items()}
-    waves: list[str] = []
+    rounds: list[str] = []
+    ends: list[tuple] = []
     while todo:
         requests = []
         for r in todo:
-            offsets = [r["next"] + i * r["page_size"] for i in range(wave)]
-            if r["end"] is not None:
-                offsets = [x for x in offsets if x < r["end"]]
-            requests += [{"endpoint": r["endpoint"], "run_id": r["run_id"], "page_size": r["page_size"],
-                          "offset": x, "params": r["params"]} for x in offsets]
-            r["next"] = offsets[-1] + r["page_size"] if offsets else r["next"]
+            size, waves = r["page_size"], max(1, (r["next"] - r["start"]) // r["page_size"] // wave // 2)
+            pages = waves * wave if r["end"] is None else min(waves * wave, len(range(r["next"], r["end"], size)))
+            if pages:
+                requests.append({"endpoint": r["endpoint"], "run_id": r["run_id"], "page_size": size,
+                                 "offset": r["next"], "pages": pages, "params": r["params"]})
+            r["next"] += pages * size
         if not requests:
             break
         reader = spark.read.format(SOURCE_NAME).option("requests", json.dumps(requests)).option("tasks", FETCHES_PER_CORE * spark.sparkContext.defaultParallelism)
         for k, v in options.items():
             reader = reader.option(k, v)
-        waves.append(f"{landing.rstrip('/')}/wave-{uuid.uuid4().hex[:12]}")
-        reader.load().write.parquet(waves[-1])
-        this_wave = spark.read.schema(PAGE_SCHEMA).parquet(waves[-1])
+        rounds.append(f"{landing.rstrip('/')}/wave-{uuid.uuid4().hex[:12]}")
+        reader.load().write.parquet(rounds[-1])
+        landed = parse_pages(spark.read.schema(PAGE_SCHEMA).parquet(rounds[-1]), distinct=False)
         terminal = broken_page() | (F.col("n_records") < F.col("page_size"))
-        ended = {(r["endpoint"], r["run_id"]) for r in page_index(this_wave).where(terminal)
-                 .select("endpoint", "run_id").distinct().collect()}
+        ended = {(r["endpoint"], r["run_id"]): r["offset"] for r in landed.where(terminal)
+                 .groupBy("endpoint", "run_id").agg(F.min("offset").alias("offset")).collect()}
+        for r in todo:
+            if (last := ended.get((r["endpoint"], r["run_id"]))) is not None:
+                span = wave * r["page_size"]
+                ends.append((r["endpoint"], r["run_id"], r["start"] + ((last - r["start"]) // span + 1) * span))
         todo = [r for r in todo if (r["endpoint"], r["run_id"]) not in ended
                 and (r["end"] is None or r["next"] < r["end"])]
-    return spark.read.schema(PAGE_SCHEMA).parquet(*waves) if waves else spark.createDataFrame([], PAGE_SCHEMA)
+    if not rounds:
+        return spark.createDataFrame([], PAGE_SCHEMA)
+    kept = spark.createDataFrame(ends, "endpoint string, run_id string, _end long").groupBy("endpoint", "run_id").agg(F.max("_end").alias("_end"))
+    return (spark.read.schema(PAGE_SCHEMA).parquet(*rounds).join(F.broadcast(kept), ["endpoint", "run_id"], "left")
+            .where(F.col("_end").isNull() | (F.col("offset") < F.col("_end"))).select(*PAGE_SCHEMA.names))
 
 
 def fetch_run(spark: SparkSession, endpoint: str, page_size: int, transport: dict,

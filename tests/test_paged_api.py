@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import json
+import os
 import urllib.error
 import urllib.parse
 
@@ -72,3 +74,15 @@ def test_few_tasks_share_many_pages():
     assert len(shares) == 8 and max(len(s.requests) for s in shares) == 7
     assert sorted(r["offset"] for s in shares for r in s.requests) == [5 * k for k in range(50)]
     assert not paged_api.PagedApiReader({"requests": "[]"}).partitions()
+
+
+def test_long_runs_take_few_rounds(spark, tmp_dir):
+    for offset in range(0, 202, 2):  # made-up pages: a hundred full ones and a short last one
+        path = paged_api.page_file(f"{tmp_dir}/pages", "refs/list.json", offset, "r")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as page:
+            json.dump({"records": [{"oid": str(offset)}] * (1 if offset == 200 else 2)}, page)
+    got = paged_api.fetch_run(spark, "refs/list.json", 2, {"transport": "files", "root": f"{tmp_dir}/pages"}, wave=4,
+                              run_id="r", landing=f"{tmp_dir}/landed").collect()
+    assert sorted((r.offset, r.status) for r in got) == [(k, 200 if k <= 200 else 404) for k in range(0, 208, 2)]
+    assert len(os.listdir(f"{tmp_dir}/landed")) < 12
