@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.models import build_models
 from strata.operators import quality as Q
-from strata.plans.enrich import ENRICHED_COLUMNS, occurrences_enriched
+from strata.plans.enrich import ENRICHED_COLUMNS, join_tasks, occurrences_enriched
 from strata.plans.models import TABLE_MODELS, VIEW_MODELS, Models
 from strata.plans.quality_report import quality_report as run_report
 from strata.schemas import RAW_TABLES
@@ -130,8 +130,9 @@ def quarantine_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """
     models, warehouse = Models(spark, folder), Warehouse(spark)
     sites = models.stg_collections.dropDuplicates(["collection_id"])
-    enriched = occurrences_enriched(models.stg_occurrences.dropDuplicates(["occurrence_id"]), sites, models.stg_taxa)
-    known = sites.select(F.col("collection_id").alias("known_site"))
+    staged = models.stg_occurrences
+    once = staged.repartition(join_tasks(staged.count()), "occurrence_id").dropDuplicates(["occurrence_id"])
+    enriched = occurrences_enriched(once, sites, models.stg_taxa, carry=["known_site"], named_in=staged)
     failed = Q.failed_tests({
         **{c: Q.out_of_range(F.col(c), min_value=0) for c in ("early_age_ma", "latest_age_ma", "midpoint_age_ma")},
         "age_order": F.col("early_age_ma") < F.col("latest_age_ma"),
@@ -139,11 +140,11 @@ def quarantine_occurrences(spark: SparkSession, folder: str) -> DataFrame:
         "latitude": Q.out_of_range(F.col("latitude"), -90, 90),
         "collection_id": F.col("collection_id").isNotNull() & F.col("known_site").isNull(),
     })
-    tested = enriched.join(known.hint("shuffle_hash"), F.col("collection_id") == F.col("known_site"), "left").select(
-        *ENRICHED_COLUMNS, failed.alias("failed_tests"))
+    tested = enriched.select(*ENRICHED_COLUMNS, failed.alias("failed_tests"))
     clean, quarantine = "clean_occurrences", "quarantined_occurrences"
     warehouse.split_table(
-        tested.withColumn("table", F.when(F.size("failed_tests") == 0, clean).otherwise(quarantine)), "table",
+        tested.withColumn("table", F.when(F.size("failed_tests") == 0, clean).otherwise(quarantine))
+        .sortWithinPartitions("table", "collection_id", "taxon_id"), "table",
         {clean: ENRICHED_COLUMNS, quarantine: [*ENRICHED_COLUMNS, "failed_tests"]})
     return warehouse.read(clean).select(
         "occurrence_id", F.lit("clean").alias("destination"), F.array().cast("array<string>").alias("failed_tests")).unionByName(

@@ -101,9 +101,8 @@ def build_models(models: Models, warehouse: Warehouse) -> DataFrame:
     """Build every model in dependency order, storing the marts; one row count per model.
 
     Marts that do not depend on each other are written concurrently (Spark runs jobs from
-    several threads side by side). The enriched occurrences feed three marts, so
-    mart_occurrences is stored first and the other two read it back instead of recomputing
-    both joins.
+    several threads side by side). The diversity curve reads the stored mart_occurrences. The extended
+    mart joins the raw occurrences anew, since those are narrower to move than the stored rows.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -116,8 +115,8 @@ def build_models(models: Models, warehouse: Warehouse) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(first)) as pool:
         built = dict(zip(first, pool.map(lambda n: warehouse.replace_table(models.model(n), n), first)))
     second = {
-        "mart_occurrences_extended": lambda: marts.mart_occurrences_extended(
-            built["mart_occurrences"], built["mart_references"], built["mart_geologic_time"]),
+        "mart_occurrences_extended": lambda: models.extended_with(
+            built["mart_references"], built["mart_geologic_time"]),
         "mart_diversity_through_time": lambda: marts.diversity_through_time(built["mart_occurrences"]),
     }
     with ThreadPoolExecutor(max_workers=len(second)) as pool:

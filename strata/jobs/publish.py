@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.jobs.checks import report_over
 from strata.jobs.ingest import refresh_raw_tables
+from strata.plans.enrich import occurrences_enriched, range_midpoint, task_of, time_bin_start
 from strata.plans.marts import diversity_through_time
 from strata.plans.models import Models
 from strata.plans.quality_report import REPORT_COLUMNS
@@ -58,9 +60,16 @@ def publish_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Store enriched occurrences in bin-range partitions; rows per partition."""
-    stored = S.publish_partitioned(Warehouse(spark), Models(spark, folder).int_occurrences_enriched,
-                                   "occurrences_by_bin_range", "time_bin_start", 0, 4000, 100,
-                                   ["phylum", "family", "genus"])
+    bins, models = (0, 4000, 100), Models(spark, folder)
+    age_bin = time_bin_start(range_midpoint(F.col("early_age_ma"), F.col("latest_age_ma")))
+
+    def together(tasks: int) -> Column:
+        """A partition's rows go to a share of the tasks, those of a site to one."""
+        return task_of(tasks, S.range_partition_key(age_bin, *bins), task_of(1 + tasks // 8, F.coalesce("collection_id", "occurrence_id")))
+
+    enriched = occurrences_enriched(models.stg_occurrences, models.stg_collections, models.stg_taxa, together=together)
+    stored = S.publish_partitioned(Warehouse(spark), enriched, "occurrences_by_bin_range", "time_bin_start", *bins,
+                                   ["phylum", "family", "genus"], gathered=True)
     return S.partition_row_counts(stored)
 
 

@@ -1,14 +1,14 @@
 """The intermediate occurrence model: each occurrence with its site and its accepted taxon.
 
-Both lookups are left outer equi-joins on text ids. The site and taxon tables grow with the data, so
-they are always looked up by a shuffle, with a hash table of the part that a task needs: the wide
-occurrence rows aren't sorted. One taxon holds about a tenth of all occurrences, and many have none.
-Every taxon is therefore sent to several tasks, and each occurrence to one of these.
+Both lookups are left outer equi-joins on text ids. An occurrence is much wider than its ids, so it moves
+between tasks only once, by default to the task of its site. Sites, taxa and other lookups are then sent to
+the tasks whose occurrences name them, once to each. So a taxon that many occurrences share doesn't fill a
+task, and the number of tasks grows with the occurrences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,28 @@ from pyspark.sql import functions as F
 from strata.schemas import LOADED_AT
 
 NULL_TOKEN = "__null__"
-#: Number of tasks that the occurrences of one taxon are spread over.
-TAXON_SHARES = 4
+#: Occurrences that a task joins, about. Small tables get smaller tasks, but no more than `FEW_TASKS`.
+ROWS_PER_TASK, SMALL_TASK, FEW_TASKS = 250_000, 20_000, 24
+
+
+def join_tasks(rows: int) -> int:
+    """The number of tasks that join so many occurrences."""
+    return max(1, min(FEW_TASKS, rows // SMALL_TASK), rows // ROWS_PER_TASK)
+
+
+def task_of(tasks: int, *cols: Column) -> Column:
+    """One of `tasks` tasks, the same for equal values."""
+    return F.pmod(F.xxhash64(*cols), F.lit(tasks)).cast("int")
+
+
+def sent_to_tasks(lookup: DataFrame, key: str, needs: DataFrame, wanted: str, tasks: int) -> DataFrame:
+    """The rows of `lookup`, once in each task (column `<key>_task`) that names their `key`.
+
+    `needs` has a row for each time that a task (column `_task`) names a key in its column `wanted`.
+    """
+    named = needs.groupBy(F.col(wanted).alias("_wanted")).agg(F.collect_set("_task").alias("_tasks"))
+    sent = lookup.join(named, F.col(key) == F.col("_wanted")).select(*lookup.columns, F.explode("_tasks").alias(f"{key}_task"))
+    return sent.repartitionById(tasks, F.col(f"{key}_task")).hint("shuffle_hash")
 
 
 def surrogate_key(cols: Sequence[str]) -> Column:
@@ -55,14 +75,22 @@ ENRICHED_COLUMNS = [
 
 
 def occurrences_enriched(occurrences: DataFrame, collections: DataFrame, taxa: DataFrame,
-                         bin_width: int = 10, carry: Sequence[str] = ()) -> DataFrame:
+                         bin_width: int = 10, carry: Sequence[str] = (), named_in: DataFrame | None = None,
+                         together: Callable[[int], Column] | None = None,
+                         publications: DataFrame | None = None) -> DataFrame:
     """Join staged occurrences to staged sites and kept taxa; derive ages, bins and coordinates.
 
-    Columns named in `carry` are passed through from the occurrence rows after the others.
+    Columns named in `carry` are passed through after the others: those of the occurrence rows, or
+    `known_site`, the site's id if there is such a site. Then come the columns of `publications`, looked up by its
+    `r_reference_id`. `named_in` holds all occurrences, and maybe more, where that is cheaper to read twice.
+    `together` gives an occurrence's task out of so many, if not that of its site.
     """
-    o = occurrences.alias("o")
+    source = occurrences if named_in is None else named_in
+    tasks = join_tasks(source.count())
+    task = together(tasks) if together else task_of(tasks, F.coalesce("collection_id", "occurrence_id"))
+    needs = source.select(task.alias("_task"), "collection_id", "taxon_id", "reference_id")
     c = collections.select(
-        F.col("collection_id").alias("c_collection_id"),
+        F.col("collection_id").alias("known_site"),
         *[F.col(x).alias(f"c_{x}") for x in (
             "longitude", "latitude", "paleo_longitude", "paleo_latitude", "paleo_model",
             "geoplate_id", "collection_name", "country_code", "state_province", "county",
@@ -74,12 +102,14 @@ def occurrences_enriched(occurrences: DataFrame, collections: DataFrame, taxa: D
             "phylum", "taxon_class", "taxon_order", "family", "genus",
             "first_appearance_early_ma", "first_appearance_late_ma",
             "last_appearance_early_ma", "last_appearance_late_ma")],
-        F.explode(F.array(*[F.lit(k) for k in range(TAXON_SHARES)])).alias("t_share"),
     )
-    share = F.pmod(F.xxhash64("o.occurrence_id"), F.lit(TAXON_SHARES)).cast("int")
-    # Sites come last, since they add more to a row than taxa do.
-    joined = (o.join(t.hint("shuffle_hash"), (F.col("o.taxon_id") == F.col("t_taxon_id")) & (share == F.col("t_share")), "left")
-               .join(c.hint("shuffle_hash"), F.col("o.collection_id") == F.col("c_collection_id"), "left"))
+    joined = occurrences.withColumn("_task", task).repartitionById(tasks, F.col("_task")).alias("o")
+    lookups = [(t, "t_taxon_id", "taxon_id"), (c, "known_site", "collection_id")]
+    if publications is not None:
+        lookups.append((publications, "r_reference_id", "reference_id"))
+    for lookup, key, wanted in lookups:
+        joined = joined.join(sent_to_tasks(lookup, key, needs, wanted, tasks),
+                             (F.col("o._task") == F.col(f"{key}_task")) & (F.col(f"o.{wanted}") == F.col(key)), "left")
     mid = range_midpoint(F.col("o.early_age_ma"), F.col("o.latest_age_ma"))
     return joined.select(
         surrogate_key(["o.occurrence_id"]).alias("occurrence_surrogate_key"),
@@ -103,5 +133,6 @@ def occurrences_enriched(occurrences: DataFrame, collections: DataFrame, taxa: D
             "strat_group", "strat_member", "environment")],
         F.col("o.record_flags"),
         F.col(f"o.{LOADED_AT}"),
-        *[F.col(f"o.{c}") for c in carry],
-    )
+        *[F.col(x if x == "known_site" else f"o.{x}") for x in carry],
+        *[F.col(x) for x in (publications.columns if publications is not None else ()) if x != "r_reference_id"],
+    ).sortWithinPartitions("collection_id", "taxon_id")  # columns of a site repeat, and so take little room

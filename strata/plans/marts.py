@@ -62,25 +62,26 @@ EXTENDED_EXTRA = [
 ]
 
 
-def mart_occurrences_extended(enriched: DataFrame, references: DataFrame,
-                              geologic_time: DataFrame) -> DataFrame:
-    """Enriched occurrences with publication details and interval and scale names."""
-    r = references.select(
+def publication_details(references: DataFrame) -> DataFrame:
+    """What the wide occurrence table tells of a publication, by `r_reference_id`."""
+    return references.select(
         F.col("reference_id").alias("r_reference_id"), "publication_type", "reference_title",
         "publication_year", "author1_first_initial", "author1_last_name", "publication_name",
         F.col("volume").alias("reference_volume"), F.col("page_first").alias("reference_page_first"),
         F.col("page_last").alias("reference_page_last"), F.col("language").alias("reference_language"),
     )
+
+
+def mart_occurrences_extended(enriched: DataFrame, geologic_time: DataFrame) -> DataFrame:
+    """Enriched occurrences that have their publication details, with interval and scale names."""
     g = geologic_time.select(
         F.col("interval_id").alias("g_interval_id"), "interval_name", "interval_type",
         F.col("abbreviation").alias("interval_abbreviation"),
         F.col("early_age_ma").alias("interval_early_age_ma"),
         F.col("latest_age_ma").alias("interval_latest_age_ma"), "timescale_name", "timescale_scope",
     )
-    e = enriched.alias("e")
-    joined = (e.join(r, F.col("e.reference_id") == F.col("r_reference_id"), "left")
-               .join(F.broadcast(g), F.col("e.interval_id") == F.col("g_interval_id"), "left"))
-    return joined.select(*[F.col(f"e.{c}") for c in ENRICHED_COLUMNS], *EXTENDED_EXTRA)
+    return enriched.join(F.broadcast(g), enriched["interval_id"] == F.col("g_interval_id"), "left").select(
+        *[enriched[c] for c in ENRICHED_COLUMNS], *EXTENDED_EXTRA)
 
 
 OPINION_MART_COLUMNS = [

@@ -82,8 +82,13 @@ class Models:
 
     @cached_property
     def mart_occurrences_extended(self) -> DataFrame:
-        return marts.mart_occurrences_extended(
-            self.int_occurrences_enriched, self.mart_references, self.mart_geologic_time)
+        return self.extended_with(self.mart_references, self.mart_geologic_time)
+
+    def extended_with(self, references: DataFrame, geologic_time: DataFrame) -> DataFrame:
+        """The wide occurrence table from these publications and intervals, which may be stored ones."""
+        enriched = occurrences_enriched(self.stg_occurrences, self.stg_collections, self.stg_taxa,
+                                        publications=marts.publication_details(references))
+        return marts.mart_occurrences_extended(enriched, geologic_time)
 
     @cached_property
     def mart_taxonomic_opinions(self) -> DataFrame:

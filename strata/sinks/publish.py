@@ -62,19 +62,22 @@ def time_partition_key(value, granularity: str = "day"):
 def publish_partitioned(warehouse: Warehouse, df: DataFrame, name: str, range_col: str,
                         start: int = 0, end: int = 0, interval: int = 1,
                         cluster_by: Sequence[str] = (), partition_col: str = "partition_key",
-                        granularity: str | None = None) -> DataFrame:
+                        granularity: str | None = None, gathered: bool = False) -> DataFrame:
     """Store `df` partitioned on `range_col` and clustered by `cluster_by` inside each partition;
     returns the stored table.
 
     Partitions are integer ranges [start, end) of width `interval`, or, with `granularity`
     ('hour', 'day', 'month' or 'year'), calendar periods of a date or timestamp column. Rows
     are shuffled once by partition, then sorted by the clustering columns; Spark splits a large
-    partition between several tasks, each writing a file of it.
+    partition between several tasks, each writing a file of it. Rows that are `gathered` by partition
+    already, each partition in a few tasks, aren't shuffled.
     """
     key = (time_partition_key(range_col, granularity) if granularity
            else range_partition_key(range_col, start, end, interval))
-    laid_out = df.withColumn(partition_col, key).hint("rebalance", partition_col)
-    return warehouse.replace_table(laid_out, name, partition_by=[partition_col], sort_within=list(cluster_by))
+    laid_out = df.withColumn(partition_col, key)
+    if not gathered:
+        laid_out = laid_out.hint("rebalance", partition_col)
+    return warehouse.replace_table(laid_out, name, partition_by=[partition_col], sort_within=[partition_col, *cluster_by])
 
 
 def partition_row_counts(stored: DataFrame, partition_col: str = "partition_key") -> DataFrame:

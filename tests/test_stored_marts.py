@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from strata.jobs import analysis, checks, loads, models
+from strata.jobs import analysis, checks, loads, models, publish
 from strata.operators.dedup import keep_first
 from strata.operators.quality import table_diff
+from strata.plans import enrich
 from strata.plans.analysis import match_intervals_by_age
 from strata.plans.enrich import occurrences_enriched
 from strata.plans.models import Models
@@ -118,3 +119,29 @@ def test_intervals_at_odd_ages(spark):
     got = match_intervals_by_age(spark.createDataFrame(occurrences * 2, "oid string, eag double, lag double"),
                                  spark.createDataFrame(intervals, "oid string, eag double, lag double, tsc string")).collect()
     assert {tuple(r) for r in got} == _plain_intervals(occurrences, intervals) and len(got) == len({r[:2] for r in got})
+
+
+def test_number_of_joining_tasks_grows_with_the_occurrences(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(enrich, "SMALL_TASK", 100)
+    tasks = enrich.join_tasks(read_raw(spark, sf_small, "occurrences").count())
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = Models(spark, sf_small)
+    assert found.int_occurrences_enriched.rdd.getNumPartitions() == tasks
+    assert found.mart_occurrences_extended.rdd.getNumPartitions() == tasks
+    assert enrich.join_tasks(78_000_000) == 312
+
+
+def test_quarantine_is_written_by_the_joining_tasks(spark, sf_small, monkeypatch):
+    written, split = [], Warehouse.split_table
+    monkeypatch.setattr(enrich, "SMALL_TASK", 100)
+    monkeypatch.setattr(Warehouse, "split_table", lambda self, df, *a: written.append(df.rdd.getNumPartitions()) or split(self, df, *a))
+    checks.quarantine_occurrences(spark, sf_small)
+    assert written == [enrich.join_tasks(read_raw(spark, sf_small, "occurrences").count())]
+
+
+def test_partitioned_occurrences_are_not_moved_again(spark, sf_small, monkeypatch):
+    written, replace = [], Warehouse.replace_table
+    monkeypatch.setattr(Warehouse, "replace_table", lambda self, df, *a, **k: written.append(df) or replace(self, df, *a, **k))
+    counts = publish.publish_partitioned(spark, sf_small)
+    assert "Rebalance" not in written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(r.row_count for r in counts.collect()) == models.occurrences_enriched(spark, sf_small).count()
