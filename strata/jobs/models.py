@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.quality import check_unique
 from strata.plans.models import TABLE_MODELS, VIEW_MODELS, Models
 from strata.sinks.warehouse import Warehouse
 
@@ -101,8 +102,10 @@ def build_models(models: Models, warehouse: Warehouse) -> DataFrame:
     """Build every model in dependency order, storing the marts; one row count per model.
 
     Marts that do not depend on each other are written concurrently (Spark runs jobs from
-    several threads side by side). The diversity curve reads the stored mart_occurrences. The extended
-    mart joins the raw occurrences anew, since those are narrower to move than the stored rows.
+    several threads side by side). The extended mart holds the enriched rows with more columns, so
+    the occurrences are joined once for it and mart_occurrences takes its columns from there. Only if a
+    publication id is repeated, and with it occurrences, are they joined anew. The diversity curve reads
+    mart_occurrences.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -110,17 +113,17 @@ def build_models(models: Models, warehouse: Warehouse) -> DataFrame:
 
     for name in VIEW_MODELS:
         warehouse.replace_view(models.model(name), name, full_refresh=True)
-    first = ["mart_references", "mart_geologic_time", "mart_occurrences",
-             "mart_taxonomic_opinions", "mart_occurrence_opinions"]
+    first = ["mart_references", "mart_geologic_time", "mart_taxonomic_opinions", "mart_occurrence_opinions"]
     with ThreadPoolExecutor(max_workers=len(first)) as pool:
         built = dict(zip(first, pool.map(lambda n: warehouse.replace_table(models.model(n), n), first)))
-    second = {
-        "mart_occurrences_extended": lambda: models.extended_with(
-            built["mart_references"], built["mart_geologic_time"]),
-        "mart_diversity_through_time": lambda: marts.diversity_through_time(built["mart_occurrences"]),
-    }
-    with ThreadPoolExecutor(max_workers=len(second)) as pool:
-        built.update(zip(second, pool.map(lambda n: warehouse.replace_table(second[n](), n), second)))
+    extended = warehouse.replace_table(
+        models.extended_with(built["mart_references"], built["mart_geologic_time"]), "mart_occurrences_extended")
+    repeated = not check_unique(built["mart_references"], "reference_id").isEmpty()
+    occurrences = warehouse.replace_table(
+        models.mart_occurrences if repeated else marts.mart_occurrences(extended), "mart_occurrences")
+    built |= {"mart_occurrences_extended": extended, "mart_occurrences": occurrences,
+              "mart_diversity_through_time": warehouse.replace_table(
+                  marts.diversity_through_time(occurrences), "mart_diversity_through_time")}
     # The enriched view holds exactly the rows of the stored mart_occurrences; count those.
     counts = [(name, "view", built["mart_occurrences"] if name == "int_occurrences_enriched"
                else models.model(name)) for name in VIEW_MODELS] + \

@@ -145,3 +145,13 @@ def test_partitioned_occurrences_are_not_moved_again(spark, sf_small, monkeypatc
     counts = publish.publish_partitioned(spark, sf_small)
     assert "Rebalance" not in written[0]._jdf.queryExecution().optimizedPlan().toString()
     assert sum(r.row_count for r in counts.collect()) == models.occurrences_enriched(spark, sf_small).count()
+
+
+def test_both_occurrence_marts_come_from_one_join(spark, sf_small, monkeypatch):
+    written, replace = {}, Warehouse.replace_table
+    monkeypatch.setattr(Warehouse, "replace_table", lambda self, df, name, *a, **k: written.update({name: df}) or replace(self, df, name, *a, **k))
+    references = read_raw(spark, sf_small, "refs")
+    for raw, once in ((references, True), (references.unionByName(references.limit(3)), False)):
+        models.build_models(Models(spark, sf_small, raw={"refs": raw}), Warehouse(spark))
+        assert ("Join" not in written["mart_occurrences"]._jdf.queryExecution().optimizedPlan().toString()) == once
+        assert table_diff(Warehouse(spark).read("mart_occurrences"), models.occurrences_enriched(spark, sf_small)).count() == 0
