@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from strata.jobs.checks import report_over
 from strata.jobs.ingest import refresh_raw_tables
-from strata.plans.enrich import occurrences_enriched, range_midpoint, task_of, time_bin_start
+from strata.plans.enrich import occurrences_enriched, range_midpoint, task_by_size, time_bin_start
 from strata.plans.marts import diversity_through_time
 from strata.plans.models import Models
 from strata.plans.quality_report import REPORT_COLUMNS
@@ -61,11 +61,12 @@ def publish_table(spark: SparkSession, folder: str) -> DataFrame:
 def publish_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Store enriched occurrences in bin-range partitions; rows per partition."""
     bins, models = (0, 4000, 100), Models(spark, folder)
-    age_bin = time_bin_start(range_midpoint(F.col("early_age_ma"), F.col("latest_age_ma")))
+    partition = S.range_partition_key(time_bin_start(range_midpoint(F.col("early_age_ma"), F.col("latest_age_ma"))), *bins)
+    sizes = {r["_partition"]: r["count"] for r in models.stg_occurrences.groupBy(partition.alias("_partition")).count().collect()}
 
     def together(tasks: int) -> Column:
-        """A partition's rows go to a share of the tasks, those of a site to one."""
-        return task_of(tasks, S.range_partition_key(age_bin, *bins), task_of(1 + tasks // 8, F.coalesce("collection_id", "occurrence_id")))
+        """A partition's rows go to as many tasks as its size needs, those of a site to one."""
+        return task_by_size(tasks, partition, sizes, F.coalesce("collection_id", "occurrence_id")) if sizes else F.lit(0)
 
     enriched = occurrences_enriched(models.stg_occurrences, models.stg_collections, models.stg_taxa, together=together)
     stored = S.publish_partitioned(Warehouse(spark), enriched, "occurrences_by_bin_range", "time_bin_start", *bins,

@@ -8,7 +8,8 @@ task, and the number of tasks grows with the occurrences.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,18 @@ def task_of(tasks: int, *cols: Column) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(tasks)).cast("int")
 
 
+def task_by_size(tasks: int, group: Column, sizes: Mapping[str, int], *within: Column) -> Column:
+    """One of `tasks` tasks, so that all get about as many rows: a large group's tasks follow each other, small groups share one.
+
+    `sizes` has the number of rows of each `group`; rows of a group with equal values `within` stay together.
+    """
+    ends = dict(zip(sizes, accumulate(sizes.values()), strict=True))
+    first, size = (F.create_map(*[F.lit(x) for pair in found.items() for x in pair])[group]
+                   for found in ({k: float(ends[k] - n) for k, n in sizes.items()}, sizes))
+    share = task_of(1 << 20, *within) / F.lit(float(1 << 20))
+    return F.least(F.floor((first + size * share) * F.lit(tasks / sum(sizes.values()))), F.lit(tasks - 1)).cast("int")
+
+
 def sent_to_tasks(lookup: DataFrame, key: str, needs: DataFrame, wanted: str, tasks: int) -> DataFrame:
     """The rows of `lookup`, once in each task (column `<key>_task`) that names their `key`.
 

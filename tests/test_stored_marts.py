@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from strata.jobs import analysis, checks, loads, models, publish
 from strata.operators.dedup import keep_first
 from strata.operators.quality import table_diff
@@ -155,3 +157,18 @@ def test_both_occurrence_marts_come_from_one_join(spark, sf_small, monkeypatch):
         models.build_models(Models(spark, sf_small, raw={"refs": raw}), Warehouse(spark))
         assert ("Join" not in written["mart_occurrences"]._jdf.queryExecution().optimizedPlan().toString()) == once
         assert table_diff(Warehouse(spark).read("mart_occurrences"), models.occurrences_enriched(spark, sf_small)).count() == 0
+
+
+def test_tasks_write_about_as_much_of_a_large_partition(spark, tmp_dir, monkeypatch):
+    written, replace = [], Warehouse.replace_table
+    monkeypatch.setattr(enrich, "SMALL_TASK", 500)
+    monkeypatch.setattr(Warehouse, "replace_table", lambda self, df, *a, **k: written.append(df) or replace(self, df, *a, **k))
+    # Made-up ages: nine tenths of the occurrences lie in one partition, the others in two and in none.
+    rows = [(f"occ:{k}", None if k % 40 == 0 else 50.0 if k % 10 else 100.0 + 100 * (k % 20 == 0)) for k in range(8000)]
+    spark.createDataFrame(rows, "oid string, eag double").write.parquet(f"{tmp_dir}/occurrences.parquet")
+    for table in ("collections", "taxa"):
+        spark.createDataFrame([("x",)], "oid string").write.parquet(f"{tmp_dir}/{table}.parquet")
+    counts = publish.publish_partitioned(spark, tmp_dir).collect()
+    assert {r.partition_key: r.row_count for r in counts} == {"0": 7200, "100": 400, "200": 200, "__NULL__": 200}
+    by_task = written[0].groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) == 16 and max(r["count"] for r in by_task) < 700
