@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from strata.session import work_dir
 
+#: Keys are text without repeats, often hashes, which Parquet's default codec hardly makes smaller.
+CODEC = "zstd"
+
 
 class Warehouse:
     """Named tables and views in the session catalog, stored under `root`."""
@@ -75,7 +78,7 @@ class Warehouse:
             ])
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer = writer_df.write.format("parquet").mode("errorifexists")
+        writer = writer_df.write.format("parquet").option("compression", CODEC).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
@@ -89,7 +92,7 @@ class Warehouse:
         without rows becomes empty.
         """
         path = f"{self.root}/{'-'.join(tables)}/{uuid.uuid4().hex}"
-        df.write.partitionBy(by).parquet(path)
+        df.write.partitionBy(by).parquet(path, compression=CODEC)
         for name, columns in tables.items():
             schema = df.select(*columns).schema
             if self.kind(name) == "view":
@@ -142,7 +145,7 @@ class Warehouse:
         """Append rows to an existing table, or create it."""
         if not self.exists(name):
             return self.replace_table(df, name)
-        df.write.format("parquet").mode("append").save(self.location(name))
+        df.write.format("parquet").option("compression", CODEC).mode("append").save(self.location(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 

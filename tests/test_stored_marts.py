@@ -172,3 +172,7 @@ def test_tasks_write_about_as_much_of_a_large_partition(spark, tmp_dir, monkeypa
     assert {r.partition_key: r.row_count for r in counts} == {"0": 7200, "100": 400, "200": 200, "__NULL__": 200}
     by_task = written[0].groupBy(F.spark_partition_id()).count().collect()
     assert len(by_task) == 16 and max(r["count"] for r in by_task) < 700
+
+
+def test_stored_tables_are_packed(spark, sf_small):
+    assert all(".zstd." in name for name in models.mart_occurrences(spark, sf_small).inputFiles())
