@@ -81,7 +81,7 @@ def mart_occurrences_extended(enriched: DataFrame, geologic_time: DataFrame) ->
         F.col("latest_age_ma").alias("interval_latest_age_ma"), "timescale_name", "timescale_scope",
     )
     return enriched.join(F.broadcast(g), enriched["interval_id"] == F.col("g_interval_id"), "left").select(
-        *[enriched[c] for c in ENRICHED_COLUMNS], *EXTENDED_EXTRA)
+        *[enriched[c] for c in ENRICHED_COLUMNS], *EXTENDED_EXTRA).sortWithinPartitions("collection_id", "taxon_id")  # a join undoes the order
 
 
 OPINION_MART_COLUMNS = [
@@ -139,21 +139,16 @@ def diversity_through_time(enriched: DataFrame, width: int = 10,
     """Per non-NULL bin: occurrences and exact distinct counts of each rank and of marine and
     non-marine genera, ordered by bin.
 
-    The rows are first reduced to one row per bin and distinct combination of names and
-    environment class, with a row count. That aggregate combines on the map side, so the
-    eight-way distinct aggregation that follows (which expands every input row nine times)
-    only sees the reduced rows.
+    Spark counts the distinct values of all columns in one aggregate. What moves between tasks is each
+    task's distinct values per bin, column by column: less than the distinct combinations of all names.
     """
     binned = enriched.where(F.col("time_bin_start").isNotNull()).select(
         F.col("time_bin_start").alias("bin_start"), "genus", "family", "taxon_order",
         "taxon_class", "phylum", "taxon_name",
         environment_class(F.col("environment"), marine_pattern).alias("env_class"),
     )
-    reduced = binned.groupBy(
-        "bin_start", "genus", "family", "taxon_order", "taxon_class", "phylum", "taxon_name",
-        "env_class").agg(F.count(F.lit(1)).alias("n"))
-    curve = reduced.groupBy("bin_start").agg(
-        F.sum("n").cast("long").alias("total_occurrences"),
+    curve = binned.groupBy("bin_start").agg(
+        F.count(F.lit(1)).alias("total_occurrences"),
         F.count_distinct("genus").alias("genus_richness"),
         F.count_distinct("family").alias("family_richness"),
         F.count_distinct("taxon_order").alias("order_richness"),

@@ -13,6 +13,7 @@ from strata.operators.quality import table_diff
 from strata.plans import enrich
 from strata.plans.analysis import match_intervals_by_age
 from strata.plans.enrich import occurrences_enriched
+from strata.plans.marts import diversity_through_time
 from strata.plans.models import Models
 from strata.schemas import OCCURRENCE_FIELDS
 from strata.sinks.edited_table import EditedTable
@@ -176,3 +177,15 @@ def test_tasks_write_about_as_much_of_a_large_partition(spark, tmp_dir, monkeypa
 
 def test_stored_tables_are_packed(spark, sf_small):
     assert all(".zstd." in name for name in models.mart_occurrences(spark, sf_small).inputFiles())
+
+
+def test_extended_mart_keeps_sites_together(spark, sf_small):
+    for name in models.mart_occurrences_extended(spark, sf_small).inputFiles():
+        sites = [r.collection_id or "" for r in spark.read.parquet(name).coalesce(1).select("collection_id").collect()]
+        assert sites == sorted(sites)
+
+
+def test_curve_moves_names_once(spark, sf_small):
+    rows = models.mart_occurrences(spark, sf_small)
+    plan = diversity_through_time(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the distinct values, then the counts of each bin
