@@ -100,7 +100,8 @@ def occurrences_enriched(occurrences: DataFrame, collections: DataFrame, taxa: D
     """
     source = occurrences if named_in is None else named_in
     tasks = join_tasks(source.count())
-    task = together(tasks) if together else task_of(tasks, F.coalesce("collection_id", "occurrence_id"))
+    siteless = F.when(F.col("collection_id").isNull(), F.xxhash64("taxon_id", "early_age_ma", "latest_age_ma"))
+    task = together(tasks) if together else task_of(tasks, F.col("collection_id"), siteless)
     needs = source.select(task.alias("_task"), "collection_id", "taxon_id", "reference_id")
     c = collections.select(
         F.col("collection_id").alias("known_site"),
