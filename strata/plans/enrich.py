@@ -22,8 +22,8 @@ ROWS_PER_TASK, SMALL_TASK, FEW_TASKS = 250_000, 20_000, 24
 
 
 def join_tasks(rows: int) -> int:
-    """The number of tasks that join so many occurrences."""
-    return max(1, min(FEW_TASKS, rows // SMALL_TASK), rows // ROWS_PER_TASK)
+    """The number of tasks that join so many occurrences; two at least, so that plans are alike for all sizes."""
+    return max(2, min(FEW_TASKS, rows // SMALL_TASK), rows // ROWS_PER_TASK)
 
 
 def task_of(tasks: int, *cols: Column) -> Column:
